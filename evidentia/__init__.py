@@ -16,3 +16,12 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python code that runs inside tasks (pandas UDFs, mapInPandas functions) is
+# shipped with the task by value, so executors need no installed copy of the
+# package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
