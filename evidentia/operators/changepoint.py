@@ -25,10 +25,13 @@ FAMILIES = ("bernoulli", "poisson", "normal")
 
 
 def bucket_stats(df: DataFrame, by: list[str], bucket: Column, x: Column, family: str) -> DataFrame:
-    """Sufficient statistics of ``x`` per group and bucket for one family."""
+    """Sufficient statistics of ``x`` per group and bucket for one family.
+
+    Rows without a bucket (no timestamp) cannot be placed in time and are skipped.
+    """
     if family not in FAMILIES:
         raise ValueError(f"family must be one of {FAMILIES}")
-    base = df.select(*by, bucket.alias("bucket"), x.alias("x"))
+    base = df.select(*by, bucket.alias("bucket"), x.alias("x")).filter(F.col("bucket").isNotNull())
     if family == "bernoulli":
         aggs = [F.count("x").alias("n"), F.sum(F.col("x").cast("double")).alias("s")]
     elif family == "poisson":

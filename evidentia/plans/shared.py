@@ -60,7 +60,7 @@ def daily_event_count_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = _read(spark, data_dir, "events").select("user_id", "ts")
     day = utc_day(events, "ts")
-    with_day = events.filter(F.col("user_id").isNotNull()).withColumn("day", day)
+    with_day = events.filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).withColumn("day", day)
     span = events.select(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
     if span is None or span["lo"] is None:
         return spark.createDataFrame([], "user_id bigint, n_days bigint, events bigint, log_evidence double")
