@@ -1,24 +1,23 @@
 """Live experiment readout from a stream of trial records.
 
 Trial records can be redelivered and corrected: the latest receipt of a
-trial is its truth.  A per-trial state remembers the receipt currently
-counted; a newer receipt emits a retraction of the old contribution and the
-new one, so downstream counts are replaced rather than added to.  Each
-micro-batch folds its signed changes into the per-arm statistics table (one
-small row per arm) and rewrites the readout from it.  Both tables are kept
-as batch-keyed versions, so a replayed batch recomputes the same version.
-
-The state of a trial is dropped once the arrival-time watermark is more than
-``correction_horizon`` past its last receipt.
+trial is its truth.  A streaming aggregate keyed by trial_id keeps, in the
+JVM state store, the receipts seen for each trial (a short list: the
+original and its corrections), each tagged with the time of the micro-batch
+that brought it.  For every trial touched by a micro-batch the sink compares
+the latest receipt before the batch with the latest receipt after it and
+emits a retraction of the old contribution and the new one, so per-arm
+counts are replaced rather than added to.  The signed changes are folded
+into the per-arm statistics table (one small row per arm) and the readout is
+rewritten from it.  Both tables are kept as batch-keyed versions, so a
+replayed batch recomputes the same version.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from evidentia.plans.experiments import readout_from_stats
 from evidentia.sources.schemas import TRIALS
@@ -26,20 +25,6 @@ from evidentia.sources.tables import broadcast_if_small, run_dir, table_path
 from evidentia.sources.trials import clean_text, planned_arms
 from evidentia.streaming.readings import split_source
 
-_DELTA = T.StructType([
-    T.StructField("experiment_id", T.LongType()),
-    T.StructField("arm", T.StringType()),
-    T.StructField("dn", T.LongType()),
-    T.StructField("ds", T.LongType()),
-])
-# The receipt of a trial that is currently counted.
-_STATE = T.StructType([
-    T.StructField("received_ms", T.LongType()),
-    T.StructField("experiment_id", T.LongType()),
-    T.StructField("arm", T.StringType()),
-    T.StructField("counted", T.BooleanType()),
-    T.StructField("converted", T.LongType()),
-])
 STATS_SCHEMA = T.StructType([
     T.StructField("experiment_id", T.LongType()),
     T.StructField("arm", T.StringType()),
@@ -48,32 +33,6 @@ STATS_SCHEMA = T.StructType([
 ])
 
 
-def _latest_changes(horizon_ms: int):
-    def update(key, frames, state: GroupState):
-        if state.hasTimedOut:
-            state.remove()
-            yield pd.DataFrame([], columns=[f.name for f in _DELTA])
-            return
-        rows = pd.concat(list(frames), ignore_index=True)
-        rows["_ms"] = rows["received_ts"].astype("int64") // 1000
-        newest = rows.sort_values("_ms").iloc[-1]
-        old = state.get if state.exists else None
-        out = []
-        if old is None or int(newest["_ms"]) > old[0]:
-            if old is not None and old[3]:
-                out.append((old[1], old[2], -1, -int(old[4])))
-            counted = bool(newest["_valid"])
-            conv = int(newest["converted"]) if counted else 0
-            if counted:
-                out.append((int(newest["experiment_id"]), newest["arm"], 1, conv))
-            state.update((int(newest["_ms"]), int(newest["experiment_id"]) if pd.notna(newest["experiment_id"]) else None,
-                          newest["arm"], counted, conv))
-            state.setTimeoutTimestamp(int(newest["_ms"]) + horizon_ms)
-        yield pd.DataFrame(out, columns=[f.name for f in _DELTA])
-
-    return update
-
-
 def trial_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(TRIALS)
     if max_files_per_trigger:
@@ -84,45 +43,77 @@ def trial_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(folder)
 
 
-def _interval_ms(text: str) -> int:
-    number, unit = text.split()
-    scale = {"hour": 3_600_000, "hours": 3_600_000, "day": 86_400_000, "days": 86_400_000}[unit]
-    return int(float(number) * scale)
+def _latest(versions: Column) -> Column:
+    """The receipt with the largest receipt time (struct ordering starts with it)."""
+    return F.array_max(versions)
+
+
+def signed_changes(batch: DataFrame) -> DataFrame:
+    """Per touched trial: retract the receipt counted before this batch, add the current one."""
+    now = batch.agg(F.max(F.array_max(F.transform("versions", lambda v: v["batch_ts"])))).first()[0]
+    before = F.filter("versions", lambda v: v["batch_ts"] < F.lit(now))
+    t = batch.select(_latest(before).alias("old"), _latest(F.col("versions")).alias("new"))
+    changed = t.filter(F.col("old").isNull() | (F.col("old.received_ts") != F.col("new.received_ts")))
+    retract = changed.filter(F.col("old.counted")).select(
+        F.col("old.experiment_id").alias("experiment_id"), F.col("old.arm").alias("arm"),
+        F.lit(-1).cast("long").alias("dn"), (-F.col("old.converted")).cast("long").alias("ds"))
+    add = changed.filter(F.col("new.counted")).select(
+        F.col("new.experiment_id").alias("experiment_id"), F.col("new.arm").alias("arm"),
+        F.lit(1).cast("long").alias("dn"), F.col("new.converted").cast("long").alias("ds"))
+    return retract.unionByName(add)
 
 
 def readout_stream(spark: SparkSession, source: str, experiments_path: str, out_dir: str,
-                   correction_horizon: str = "14 days", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the experiment readout current from streamed trial records; returns the current readout."""
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the experiment readout current from streamed trial records; returns the current readout.
+
+    The per-trial state holds one short list per trial (kept in the state
+    store, which should be the RocksDB provider at scale).
+    """
     experiments = spark.read.parquet(experiments_path)
     plan = planned_arms(experiments)
     valid_arms = broadcast_if_small(plan.select("experiment_id", "arm", F.lit(True).alias("_planned")))
-    priors = plan.groupBy("experiment_id").agg(F.first("prior_a").alias("a"), F.first("prior_b").alias("b"))
+    priors = broadcast_if_small(
+        plan.groupBy("experiment_id").agg(F.first("prior_a").alias("a"), F.first("prior_b").alias("b")))
     t = trial_stream(spark, source, max_files_per_trigger).select(
         "trial_id", "experiment_id", clean_text(F.col("arm")).alias("arm"), "received_ts", "converted")
-    tagged = t.join(valid_arms, ["experiment_id", "arm"], "left").withColumn(
-        "_valid", F.coalesce(F.col("_planned"), F.lit(False)) & F.col("converted").isin(0, 1))
-    tagged = tagged.select("trial_id", "experiment_id", "arm", "received_ts", "converted",
-                           F.coalesce(F.col("_valid"), F.lit(False)).alias("_valid"))
-    changes = tagged.withWatermark("received_ts", correction_horizon).groupBy("trial_id").applyInPandasWithState(
-        _latest_changes(_interval_ms(correction_horizon)), _DELTA, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    tagged = t.join(valid_arms, ["experiment_id", "arm"], "left")
+    counted = F.coalesce(F.col("_planned"), F.lit(False)) & F.coalesce(F.col("converted").isin(0, 1), F.lit(False))
+    receipts = tagged.select(
+        "trial_id",
+        F.struct(
+            F.col("received_ts").alias("received_ts"),
+            F.current_timestamp().alias("batch_ts"),
+            F.col("experiment_id").alias("experiment_id"),
+            F.col("arm").alias("arm"),
+            counted.alias("counted"),
+            F.when(counted, F.col("converted")).otherwise(F.lit(0)).alias("converted"),
+        ).alias("receipt"),
+    )
+    per_trial = receipts.groupBy("trial_id").agg(F.collect_set("receipt").alias("versions"))
     stats_path, readout_path = f"{out_dir}/arm_stats", f"{out_dir}/readout"
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        previous = _versions_before(session, stats_path, batch_id)
-        delta = batch.groupBy("experiment_id", "arm").agg(
-            F.sum("dn").alias("n"), F.sum("ds").alias("conversions"))
-        if previous is not None:
-            base = session.read.schema(STATS_SCHEMA).parquet(f"{stats_path}/batch_id={previous}")
-            delta = base.unionByName(delta).groupBy("experiment_id", "arm").agg(
-                F.sum("n").alias("n"), F.sum("conversions").alias("conversions"))
-        stats = delta.filter(F.col("n") > 0)
-        stats.write.mode("overwrite").parquet(f"{stats_path}/batch_id={batch_id}")
-        current = session.read.schema(STATS_SCHEMA).parquet(f"{stats_path}/batch_id={batch_id}")
-        readout = readout_from_stats(current.join(priors, "experiment_id"))
-        readout.write.mode("overwrite").parquet(f"{readout_path}/batch_id={batch_id}")
-
-    q = (changes.writeStream.outputMode("append").foreachBatch(fold)
+        batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            delta = signed_changes(batch).groupBy("experiment_id", "arm").agg(
+                F.sum("dn").alias("n"), F.sum("ds").alias("conversions"))
+            previous = _versions_before(session, stats_path, batch_id)
+            if previous is not None:
+                base = session.read.schema(STATS_SCHEMA).parquet(f"{stats_path}/batch_id={previous}")
+                delta = base.unionByName(delta).groupBy("experiment_id", "arm").agg(
+                    F.sum("n").alias("n"), F.sum("conversions").alias("conversions"))
+            delta.filter(F.col("n") > 0).write.mode("overwrite").parquet(f"{stats_path}/batch_id={batch_id}")
+            current = session.read.schema(STATS_SCHEMA).parquet(f"{stats_path}/batch_id={batch_id}")
+            readout = readout_from_stats(current.join(priors, "experiment_id"))
+            readout.write.mode("overwrite").parquet(f"{readout_path}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    q = (per_trial.writeStream.outputMode("update").foreachBatch(fold)
          .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
     latest = _versions_before(spark, readout_path, None)
