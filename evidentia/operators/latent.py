@@ -108,30 +108,28 @@ def _e_step(batches: Iterator[pd.DataFrame], group: str, vec: str, dim: int, par
     yield pd.DataFrame(rows, columns=[group, "k", "comp", "nk", "sx", "sxx", "ll"])
 
 
-def _merge_partials(pdf: pd.DataFrame) -> pd.DataFrame:
-    out = pdf.iloc[:1][["k", "comp"]].copy()
-    out.insert(0, pdf.columns[0], pdf.iloc[0, 0])
-    out["nk"] = float(pdf["nk"].sum())
-    out["sx"] = [np.sum(np.vstack(pdf["sx"].to_numpy()), axis=0).tolist()]
-    out["sxx"] = [np.sum(np.vstack(pdf["sxx"].to_numpy()), axis=0).tolist()]
-    out["ll"] = float(pdf["ll"].sum())
-    return out
-
-
 def gaussian_mixture_bic(vectors: DataFrame, group: str, vec: str, dim: int, ks: list[int],
-                         seed: int = 7, max_iter: int = 200, tol: float = 1e-7, reg: float = 1e-9) -> DataFrame:
+                         seed: int = 7, max_iter: int = 100, tol: float = 1e-3, reg: float = 1e-9) -> DataFrame:
     """Per group and K: the best log-likelihood found for a K-component full-covariance mixture, and BIC.
 
     K = 1 is the exact maximum (sample mean, population covariance).  Larger
     K start from K distinct rows of the group chosen by a seeded hash, with the
-    group covariance, and run EM to convergence.  A K-component mixture can
-    always reproduce the single Gaussian, so the reported log_lik is never
-    below the K = 1 value.
+    group covariance, and run EM until the log-likelihood gains less than
+    ``tol``.  A K-component mixture can always reproduce the single Gaussian,
+    so the reported log_lik is never below the K = 1 value.
+
+    Each EM step is one distributed pass; its partial sums (one row per
+    partition, group and component, independent of the row count) are merged
+    on the driver, which also holds the mixture parameters.
     """
     from evidentia.operators.gram import vector_moments
 
     spark = vectors.sparkSession
-    rows = vectors.select(group, vec, F.xxhash64(vec, F.lit(seed)).alias("_h")).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = vectors.select(group, vec, F.xxhash64(vec, F.lit(seed)).alias("_h"))
+    parallelism = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < parallelism:
+        rows = rows.repartition(parallelism)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         moments = {r[group]: (int(r["n"]), np.asarray(r["mean"]), np.asarray(r["cov"]).reshape(dim, dim))
                    for r in vector_moments(rows.select(group, vec), [group], vec, dim).collect()}
@@ -161,26 +159,30 @@ def gaussian_mixture_bic(vectors: DataFrame, group: str, vec: str, dim: int, ks:
             current = {g: {k: c for k, c in ks_.items() if (g, k) in active} for g, ks_ in params.items()}
             current = {g: v for g, v in current.items() if v}
             partial = rows.select(group, vec).mapInPandas(
-                lambda it, p=current: _e_step(it, group, vec, dim, p), schema=schema)
-            merged = partial.groupBy(group, "k", "comp").applyInPandas(_merge_partials, schema=schema).collect()
+                lambda it, p=current: _e_step(it, group, vec, dim, p), schema=schema).collect()
             stats: dict = {}
-            for r in merged:
-                stats.setdefault((r[group], r["k"]), {})[r["comp"]] = r
+            for r in partial:
+                comp = stats.setdefault((r[group], r["k"]), {}).setdefault(
+                    r["comp"], [0.0, np.zeros(dim), np.zeros(dim * dim), 0.0])
+                comp[0] += r["nk"]
+                comp[1] += np.asarray(r["sx"])
+                comp[2] += np.asarray(r["sxx"])
+                comp[3] += r["ll"]
             for (g, k), comps in stats.items():
-                ll = sum(c["ll"] for c in comps.values())
+                ll = sum(c[3] for c in comps.values())
                 n = moments[g][0]
                 new = []
                 for j in range(k):
-                    c = comps[j]
-                    nk = max(c["nk"], 1e-12)
-                    mean = np.asarray(c["sx"]) / nk
-                    cov = np.asarray(c["sxx"]).reshape(dim, dim) / nk - np.outer(mean, mean)
+                    nk_raw, sx, sxx, _ = comps.get(j, [0.0, np.zeros(dim), np.zeros(dim * dim), 0.0])
+                    nk = max(nk_raw, 1e-12)
+                    mean = sx / nk
+                    cov = sxx.reshape(dim, dim) / nk - np.outer(mean, mean)
                     cov = (cov + cov.T) / 2.0 + reg * max(np.trace(cov) / dim, 1e-12) * np.eye(dim)
-                    new.append((nk / n, mean, cov))
-                improved = ll - best_ll[(g, k)]
+                    new.append((max(nk_raw / n, 1e-300), mean, cov))
+                gain = ll - best_ll[(g, k)]
                 best_ll[(g, k)] = max(best_ll[(g, k)], ll)
                 params[g][k] = new
-                if improved < tol * abs(ll):
+                if gain < tol:
                     active.discard((g, k))
     finally:
         rows.unpersist()

@@ -1,12 +1,12 @@
 """Laplace-approximate evidence of Bayesian logistic regressions, fitted on Spark.
 
-Each Newton step is one aggregate over the (persisted) rows: per group and
-candidate, the gradient and Hessian of the log posterior and the
-log-likelihood at the current weights.  All candidates of all groups are
-updated in the same pass.  The weights table (one row per group, a few
-numbers per candidate) is joined to the rows, checkpointed after every step
-to keep the lineage short, and only a single convergence number comes back
-to the driver per step.
+Each Newton step is one aggregate over the persisted rows: per group and
+candidate, the gradient and Hessian of the log-likelihood and its value at
+the current weights, for all candidates of all groups in the same pass.  The
+aggregate is a few dozen numbers per group and candidate, whatever the row
+count; the d-by-d Newton solve runs on the driver on that summary (as Spark
+ML's own solvers do), and the new weights go back to the executors as a
+small broadcast table.
 
 Prior N(0, I/lam).  At the posterior mode w:
     log evidence = L(w) - lam w'w/2 + d ln(lam)/2 - logdet(H)/2,
@@ -16,17 +16,16 @@ Prior N(0, I/lam).  At the posterior mode w:
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from evidentia.operators.linear import INTERCEPT
-from evidentia.sources.tables import broadcast_if_small, shared_root
+
+MAX_GROUPS = 100_000
 
 
 def _softplus(z: Column) -> Column:
@@ -67,7 +66,8 @@ def logistic_evidence(df: DataFrame, by: list[str], label: str, candidates: dict
 
     ``df`` holds the rows to fit (label 0/1 and the feature columns, already
     standardised if wanted); ``candidates`` maps a name to its design
-    columns, '1' being the intercept.
+    columns, '1' being the intercept.  The number of groups is checked
+    against ``MAX_GROUPS`` because each step's summary comes to the driver.
     """
     if not lam > 0:
         raise ValueError("lam must be positive")
@@ -75,67 +75,50 @@ def logistic_evidence(df: DataFrame, by: list[str], label: str, candidates: dict
         one = logistic_evidence(df.withColumn("_all", F.lit(0)), ["_all"], label, candidates, lam, max_iter, tol)
         return one.drop("_all")
     spark = df.sparkSession
-    shared_root(spark)
     feats = sorted({c for cols in candidates.values() for c in cols if c != INTERCEPT})
     rows = df.select(*by, F.col(label).cast("double").alias(label), *[F.col(c).cast("double") for c in feats])
+    parallelism = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < parallelism:
+        rows = rows.repartition(parallelism)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     names = list(candidates)
     key_fields = [rows.schema[c] for c in by]
-
-    counts = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
-    weights = counts.select(*by, "n", *[F.array_repeat(F.lit(0.0), len(candidates[c])).alias(f"w_{c}") for c in names])
-    weights = weights.checkpoint()
-
-    step_fields = [T.StructField(f"w_{c}", T.ArrayType(T.DoubleType())) for c in names] + [
-        T.StructField("_step", T.DoubleType()),
-        T.StructField("n", T.LongType()),
-    ] + [T.StructField(f"ev_{c}", T.DoubleType()) for c in names]
-
-    def newton(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in it:
-            out = []
-            for rec in pdf.to_dict("records"):
-                res = {k: rec[k] for k in by}
-                res["n"] = int(rec["n"])
-                biggest = 0.0
+    weight_schema = T.StructType(key_fields + [T.StructField(f"w_{c}", T.ArrayType(T.DoubleType())) for c in names])
+    try:
+        counts = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).collect()
+        if len(counts) > MAX_GROUPS:
+            raise ValueError(f"too many groups for one logistic fit: {len(counts)}")
+        keys = [tuple(r[c] for c in by) for r in counts]
+        n_of = {tuple(r[c] for c in by): int(r["n"]) for r in counts}
+        w = {k: {c: np.zeros(len(candidates[c])) for c in names} for k in keys}
+        evidence: dict = {}
+        for _ in range(max_iter):
+            table = spark.createDataFrame([list(k) + [w[k][c].tolist() for c in names] for k in keys], weight_schema)
+            stats = rows.join(F.broadcast(table), by).groupBy(*by).agg(*_step_aggregates(candidates, label)).collect()
+            biggest = 0.0
+            for r in stats:
+                k = tuple(r[c] for c in by)
                 for c in names:
                     d = len(candidates[c])
-                    w = np.asarray(rec[f"w_{c}"], float)
-                    g = np.asarray(rec[f"g_{c}"], float) - lam * w
-                    H = np.asarray(rec[f"h_{c}"], float).reshape(d, d) + lam * np.eye(d)
+                    wk = w[k][c]
+                    g = np.asarray(r[f"g_{c}"], float) - lam * wk
+                    H = np.asarray(r[f"h_{c}"], float).reshape(d, d) + lam * np.eye(d)
                     chol = np.linalg.cholesky(H)
-                    res[f"ev_{c}"] = (float(rec[f"L_{c}"]) - lam * float(w @ w) / 2.0 + d * math.log(lam) / 2.0
-                                      - float(np.sum(np.log(np.diag(chol)))))
+                    evidence[(k, c)] = (float(r[f"L_{c}"]) - lam * float(wk @ wk) / 2.0 + d * math.log(lam) / 2.0
+                                        - float(np.sum(np.log(np.diag(chol)))), wk.copy())
                     step = np.linalg.solve(H, g)
-                    res[f"w_{c}"] = (w + step).tolist()
-                    biggest = max(biggest, float(np.max(np.abs(step))) if d else 0.0)
-                res["_step"] = biggest
-                out.append(res)
-            yield pd.DataFrame(out, columns=by + [f.name for f in step_fields])
-
-    schema = T.StructType(key_fields + step_fields)
-    try:
-        for _ in range(max_iter):
-            joined = rows.join(broadcast_if_small(weights), by)
-            agg = joined.groupBy(*by).agg(F.first("n").alias("n"),
-                                          *[F.first(f"w_{c}").alias(f"w_{c}") for c in names],
-                                          *_step_aggregates(candidates, label))
-            stepped = agg.mapInPandas(newton, schema=schema).checkpoint()
-            biggest = stepped.agg(F.max("_step")).first()[0]
-            # Evidence is evaluated at the weights the step started from, so
-            # keep the pre-step weights with it once the steps are negligible.
-            if biggest is None or biggest < tol:
-                final = agg.select(*by, "n", *[F.col(f"w_{c}") for c in names]).join(
-                    stepped.select(*by, *[F.col(f"ev_{c}") for c in names]), by)
+                    w[k][c] = wk + step
+                    biggest = max(biggest, float(np.max(np.abs(step))))
+            # Evidence is taken at the weights the last step started from,
+            # which are at the mode once the step is negligible.
+            if biggest < tol:
                 break
-            weights = stepped.select(*by, "n", *[F.col(f"w_{c}") for c in names])
         else:
             raise RuntimeError("logistic fit did not converge")
-        final = final.checkpoint()
     finally:
         rows.unpersist()
-    stacked = F.array(*[
-        F.struct(F.lit(c).alias("model"), F.col(f"w_{c}").alias("weights"), F.col(f"ev_{c}").alias("log_evidence"))
-        for c in names
-    ])
-    return final.select(*by, "n", F.inline(stacked)).select(*by, "model", "n", "weights", "log_evidence")
+    out = [list(k) + [c, n_of[k], ev_w[1].tolist(), ev_w[0]] for (k, c), ev_w in evidence.items()]
+    schema = T.StructType(key_fields + [
+        T.StructField("model", T.StringType()), T.StructField("n", T.LongType()),
+        T.StructField("weights", T.ArrayType(T.DoubleType())), T.StructField("log_evidence", T.DoubleType())])
+    return spark.createDataFrame(out, schema)
