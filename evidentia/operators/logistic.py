@@ -46,20 +46,52 @@ def _eta(cand: str, cols: tuple[str, ...]) -> Column:
     return out
 
 
+def _linear_predictors(candidates: dict[str, tuple[str, ...]], label: str) -> list[Column]:
+    """Per candidate: the fitted probability p and the row's log-likelihood term."""
+    cols = []
+    for cand, cols_ in candidates.items():
+        eta = _eta(cand, cols_)
+        cols.append(eta.alias(f"eta_{cand}"))
+    return cols
+
+
 def _step_aggregates(candidates: dict[str, tuple[str, ...]], label: str) -> list[Column]:
+    """Per candidate: log-likelihood, gradient and Hessian (upper triangle) sums."""
     aggs: list[Column] = []
     for cand, cols in candidates.items():
-        eta = _eta(cand, cols)
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
-        wgt = p * (F.lit(1.0) - p)
+        eta = F.col(f"eta_{cand}")
+        p = F.col(f"p_{cand}")
+        wgt = F.col(f"v_{cand}")
         resid = F.col(label) - p
         d = len(cols)
         aggs.append(F.sum(F.col(label) * eta - _softplus(eta)).alias(f"L_{cand}"))
         aggs.append(F.array(*[F.sum(resid * _x(cols[j])) for j in range(d)]).alias(f"g_{cand}"))
-        aggs.append(F.array(*[F.sum(wgt * _x(cols[j]) * _x(cols[k])) for j in range(d) for k in range(d)]).alias(f"h_{cand}"))
+        aggs.append(F.array(*[F.sum(wgt * _x(cols[j]) * _x(cols[k])) for j in range(d) for k in range(j, d)])
+                    .alias(f"h_{cand}"))
     return aggs
 
 
+def _probability_columns(candidates: dict[str, tuple[str, ...]], label: str) -> list[list[Column]]:
+    """Three projection steps adding eta, p and p(1-p) per candidate (built once, reused every step)."""
+    etas = _linear_predictors(candidates, label)
+    probs = [(F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col(f"eta_{c}")))).alias(f"p_{c}") for c in candidates]
+    weights = [(F.col(f"p_{c}") * (F.lit(1.0) - F.col(f"p_{c}"))).alias(f"v_{c}") for c in candidates]
+    return [etas, probs, weights]
+
+
+def _with_probabilities(joined: DataFrame, steps: list[list[Column]]) -> DataFrame:
+    out = joined
+    for cols in steps:
+        out = out.select("*", *cols)
+    return out
+
+
+def _unpack_upper(values: np.ndarray, d: int) -> np.ndarray:
+    H = np.zeros((d, d))
+    H[np.triu_indices(d)] = values
+    return H + np.triu(H, 1).T
+
+
 def logistic_evidence(df: DataFrame, by: list[str], label: str, candidates: dict[str, tuple[str, ...]],
                       lam: float = 1.0, max_iter: int = 50, tol: float = 1e-10) -> DataFrame:
     """One row per group and candidate: n, weights at the mode and log_evidence.
@@ -92,9 +124,12 @@ def logistic_evidence(df: DataFrame, by: list[str], label: str, candidates: dict
         n_of = {tuple(r[c] for c in by): int(r["n"]) for r in counts}
         w = {k: {c: np.zeros(len(candidates[c])) for c in names} for k in keys}
         evidence: dict = {}
+        steps = _probability_columns(candidates, label)
+        aggregates = _step_aggregates(candidates, label)
         for _ in range(max_iter):
             table = spark.createDataFrame([list(k) + [w[k][c].tolist() for c in names] for k in keys], weight_schema)
-            stats = rows.join(F.broadcast(table), by).groupBy(*by).agg(*_step_aggregates(candidates, label)).collect()
+            joined = _with_probabilities(rows.join(F.broadcast(table), by), steps)
+            stats = joined.groupBy(*by).agg(*aggregates).collect()
             biggest = 0.0
             for r in stats:
                 k = tuple(r[c] for c in by)
@@ -102,7 +137,7 @@ def logistic_evidence(df: DataFrame, by: list[str], label: str, candidates: dict
                     d = len(candidates[c])
                     wk = w[k][c]
                     g = np.asarray(r[f"g_{c}"], float) - lam * wk
-                    H = np.asarray(r[f"h_{c}"], float).reshape(d, d) + lam * np.eye(d)
+                    H = _unpack_upper(np.asarray(r[f"h_{c}"], float), d) + lam * np.eye(d)
                     chol = np.linalg.cholesky(H)
                     evidence[(k, c)] = (float(r[f"L_{c}"]) - lam * float(wk @ wk) / 2.0 + d * math.log(lam) / 2.0
                                         - float(np.sum(np.log(np.diag(chol)))), wk.copy())
