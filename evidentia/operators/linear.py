@@ -132,6 +132,7 @@ def least_squares_fits(moments: DataFrame, by: list[str], candidates: list[Candi
 
     Fits with an intercept work on centred covariances (exactly equivalent
     and better conditioned).  k counts the columns plus the noise variance.
+    A group with no more rows than design columns gets a null log_lik.
     """
 
     def fit(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -159,8 +160,12 @@ def least_squares_fits(moments: DataFrame, by: list[str], candidates: list[Candi
                         xtx, xty, yty = _gram(n, names, mean, cov, cand.columns, y)
                         beta = np.linalg.lstsq(xtx, xty, rcond=None)[0]
                         rss = yty - 2 * beta @ xty + beta @ xtx @ beta
-                    sigma2 = max(float(rss), 0.0) / n
-                    log_lik = -n * (math.log(2 * math.pi * sigma2) + 1.0) / 2.0 if sigma2 > 0 else float("inf")
+                    sigma2 = float(rss) / n
+                    # With no more rows than columns the fit interpolates the
+                    # data, the noise variance estimate is zero and the
+                    # likelihood is unbounded: no finite value exists.
+                    degenerate = n <= len(cand.columns) or not sigma2 > 0
+                    log_lik = None if degenerate else -n * (math.log(2 * math.pi * sigma2) + 1.0) / 2.0
                     rows.append({**{k: rec[k] for k in by}, "model": cand.name, "n": n,
                                  "k": len(cand.columns) + 1, "log_lik": log_lik})
             yield pd.DataFrame(rows, columns=by + [f.name for f in LS_FIELDS])
