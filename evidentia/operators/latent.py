@@ -71,7 +71,11 @@ def pca_rank_table(moments: DataFrame, by: list[str], dim: int) -> DataFrame:
 
 def _log_gauss(x: np.ndarray, mean: np.ndarray, cov: np.ndarray) -> np.ndarray:
     d = x.shape[1]
-    chol = np.linalg.cholesky(cov)
+    try:
+        chol = np.linalg.cholesky(cov)
+    except np.linalg.LinAlgError:
+        jitter = 1e-9 * max(float(np.trace(cov)) / d, 1e-300)
+        chol = np.linalg.cholesky(cov + jitter * np.eye(d))
     z = np.linalg.solve(chol, (x - mean).T)
     return -0.5 * (d * math.log(2 * math.pi) + 2.0 * np.sum(np.log(np.diag(chol))) + np.sum(z * z, axis=0))
 
@@ -108,14 +112,29 @@ def _e_step(batches: Iterator[pd.DataFrame], group: str, vec: str, dim: int, par
     yield pd.DataFrame(rows, columns=[group, "k", "comp", "nk", "sx", "sxx", "ll"])
 
 
+def _farthest_first(pool: list[np.ndarray], k: int) -> list[np.ndarray]:
+    """k starting means: the first pooled row, then repeatedly the row farthest from those chosen."""
+    if not pool:
+        return []
+    chosen = [pool[0]]
+    dist = np.array([np.sum((p - pool[0]) ** 2) for p in pool])
+    while len(chosen) < min(k, len(pool)):
+        i = int(np.argmax(dist))
+        chosen.append(pool[i])
+        dist = np.minimum(dist, np.array([np.sum((p - pool[i]) ** 2) for p in pool]))
+    return chosen
+
+
 def gaussian_mixture_bic(vectors: DataFrame, group: str, vec: str, dim: int, ks: list[int],
-                         seed: int = 7, max_iter: int = 100, tol: float = 1e-3, reg: float = 1e-9) -> DataFrame:
+                         seed: int = 7, max_iter: int = 100, tol: float = 1e-3, reg: float = 1e-6) -> DataFrame:
     """Per group and K: the best log-likelihood found for a K-component full-covariance mixture, and BIC.
 
     K = 1 is the exact maximum (sample mean, population covariance).  Larger
-    K start from K distinct rows of the group chosen by a seeded hash, with the
-    group covariance, and run EM until the log-likelihood gains less than
-    ``tol``.  A K-component mixture can always reproduce the single Gaussian,
+    K start from K rows of the group spread out by farthest-first traversal of
+    a seeded-hash sample of its rows, with the group covariance, and run EM until the log-likelihood gains less than
+    ``tol``.  Component covariances get ``reg`` times the group's mean
+    variance added to their diagonal, so a component left with fewer rows
+    than dimensions stays non-singular.  A K-component mixture can always reproduce the single Gaussian,
     so the reported log_lik is never below the K = 1 value.
 
     Each EM step is one distributed pass; its partial sums (one row per
@@ -134,19 +153,25 @@ def gaussian_mixture_bic(vectors: DataFrame, group: str, vec: str, dim: int, ks:
         moments = {r[group]: (int(r["n"]), np.asarray(r["mean"]), np.asarray(r["cov"]).reshape(dim, dim))
                    for r in vector_moments(rows.select(group, vec), [group], vec, dim).collect()}
         kmax = max(ks)
+        pool_size = max(16 * kmax, 64)
         pick = Window.partitionBy(group).orderBy("_h")
-        seeds: dict = {}
-        for r in rows.withColumn("_r", F.row_number().over(pick)).filter(F.col("_r") <= kmax).collect():
-            seeds.setdefault(r[group], []).append((r["_r"], np.asarray(r[vec], float)))
+        pools: dict = {}
+        for r in rows.withColumn("_r", F.row_number().over(pick)).filter(F.col("_r") <= pool_size).collect():
+            pools.setdefault(r[group], []).append((r["_r"], np.asarray(r[vec], float)))
+        seeds = {g: _farthest_first([v for _, v in sorted(p, key=lambda t: t[0])], kmax) for g, p in pools.items()}
         params: dict = {}
         single: dict = {}
+        floor: dict = {}
         for g, (n, mean, cov) in moments.items():
+            floor[g] = reg * max(float(np.trace(cov)) / dim, 1e-12)
             sign, logdet = np.linalg.slogdet(cov)
-            single[g] = -n / 2.0 * (dim * math.log(2 * math.pi) + logdet + dim) if sign > 0 else -math.inf
-            cov = cov + reg * np.trace(cov) / dim * np.eye(dim)
-            starts = [v for _, v in sorted(seeds.get(g, []), key=lambda t: t[0])]
+            # A singular sample covariance (for instance n <= dim) makes the
+            # likelihood unbounded; such groups get a null log_lik.
+            single[g] = -n / 2.0 * (dim * math.log(2 * math.pi) + logdet + dim) if sign > 0 and n > dim else None
+            cov = cov + floor[g] * np.eye(dim)
+            starts = seeds.get(g, [])
             params[g] = {k: [(1.0 / k, starts[j], cov.copy()) for j in range(k)]
-                         for k in ks if k >= 2 and len(starts) >= k}
+                         for k in ks if k >= 2 and len(starts) >= k and single[g] is not None}
         best_ll = {(g, k): -math.inf for g in params for k in params[g]}
         active = {(g, k) for g in params for k in params[g]}
         schema = T.StructType([vectors.schema[group], T.StructField("k", T.IntegerType()),
@@ -177,7 +202,7 @@ def gaussian_mixture_bic(vectors: DataFrame, group: str, vec: str, dim: int, ks:
                     nk = max(nk_raw, 1e-12)
                     mean = sx / nk
                     cov = sxx.reshape(dim, dim) / nk - np.outer(mean, mean)
-                    cov = (cov + cov.T) / 2.0 + reg * max(np.trace(cov) / dim, 1e-12) * np.eye(dim)
+                    cov = (cov + cov.T) / 2.0 + floor[g] * np.eye(dim)
                     new.append((max(nk_raw / n, 1e-300), mean, cov))
                 gain = ll - best_ll[(g, k)]
                 best_ll[(g, k)] = max(best_ll[(g, k)], ll)
@@ -189,12 +214,15 @@ def gaussian_mixture_bic(vectors: DataFrame, group: str, vec: str, dim: int, ks:
     out = []
     for g, (n, _, _) in moments.items():
         for k in ks:
-            ll = single[g] if k == 1 else max(best_ll.get((g, k), -math.inf), single[g])
             n_params = k - 1 + k * dim + k * dim * (dim + 1) // 2
+            if single[g] is None:
+                out.append((g, int(k), int(n), None, int(n_params), None))
+                continue
+            ll = single[g] if k == 1 else max(best_ll.get((g, k), -math.inf), single[g])
             out.append((g, int(k), int(n), float(ll), int(n_params), float(n_params * math.log(n) - 2.0 * ll)))
     result = spark.createDataFrame(out, T.StructType([
         vectors.schema[group], T.StructField("k", T.IntegerType()), T.StructField("n", T.LongType()),
         T.StructField("log_lik", T.DoubleType()), T.StructField("n_params", T.IntegerType()),
         T.StructField("bic", T.DoubleType())]))
-    best = Window.partitionBy(group).orderBy(F.col("bic").asc(), F.col("k").asc())
-    return result.withColumn("chosen", F.row_number().over(best) == 1)
+    best = Window.partitionBy(group).orderBy(F.col("bic").asc_nulls_last(), F.col("k").asc())
+    return result.withColumn("chosen", (F.row_number().over(best) == 1) & F.col("bic").isNotNull())
