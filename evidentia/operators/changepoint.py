@@ -95,23 +95,18 @@ def change_point(stats: DataFrame, by: list[str], family: str) -> DataFrame:
     s = s.withColumn("_first", first).withColumn("_n_total", n_total)
     n_splits = F.col("n_buckets") - F.lit(1)
     log_half = math.log(0.5)
-    rows = s.filter(F.col("_first")).select(
+    # Each bucket row yields one candidate: the group's first bucket carries
+    # "no change", every later bucket the split just before it.  One
+    # projection over the windowed rows, so the partitioning by group is kept.
+    allrows = s.select(
         *by,
         "n_buckets",
         F.col("_n_total").alias("n"),
-        F.lit(None).cast(stats.schema["bucket"].dataType).alias("change_bucket"),
-        no_change.alias("score"),
-        F.lit(log_half).alias("log_prior"),
+        F.when(~F.col("_first"), F.col("bucket")).alias("change_bucket"),
+        F.when(F.col("_first"), no_change).otherwise(split).alias("score"),
+        F.when(F.col("_first"), F.lit(log_half))
+        .otherwise(F.lit(log_half) - F.log(n_splits.cast("double"))).alias("log_prior"),
     )
-    splits = s.filter(~F.col("_first")).select(
-        *by,
-        "n_buckets",
-        F.col("_n_total").alias("n"),
-        F.col("bucket").alias("change_bucket"),
-        split.alias("score"),
-        (F.lit(log_half) - F.log(n_splits.cast("double"))).alias("log_prior"),
-    )
-    allrows = rows.unionByName(splits)
     u = F.col("score") + F.col("log_prior")
     w = Window.partitionBy(*by)
     return (
