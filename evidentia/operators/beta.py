@@ -75,16 +75,47 @@ def beta_cdf(x: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return out
 
 
-def beta_ppf(q: float, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Quantile of Beta(a, b) by bisection on the incomplete beta (to ~1e-15)."""
+def beta_ppf(q: float, a: np.ndarray, b: np.ndarray, steps: int = 60) -> np.ndarray:
+    """Quantile of Beta(a, b): safeguarded Newton on the incomplete beta.
+
+    Starts from the normal approximation, keeps a bracket [lo, hi] that
+    always contains the root and falls back to bisection when a Newton step
+    leaves it.  Converges in a handful of steps, so each step's continued
+    fraction (longer for large a, b) is evaluated only a few times.
+    """
     a, b = np.asarray(a, float), np.asarray(b, float)
     lo, hi = np.zeros_like(a), np.ones_like(a)
-    for _ in range(80):
-        mid = 0.5 * (lo + hi)
-        below = beta_cdf(mid, a, b) < q
-        lo = np.where(below, mid, lo)
-        hi = np.where(below, hi, mid)
-    return 0.5 * (lo + hi)
+    mean = a / (a + b)
+    sd = np.sqrt(a * b / ((a + b) ** 2 * (a + b + 1)))
+    z = math.sqrt(2.0) * _erfinv(2.0 * q - 1.0)
+    x = np.clip(mean + z * sd, 1e-300, 1 - 1e-16)
+    lbeta = _lbeta(a, b)
+    for _ in range(steps):
+        f = beta_cdf(x, a, b) - q
+        lo = np.where(f < 0, x, lo)
+        hi = np.where(f >= 0, x, hi)
+        with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+            logpdf = (a - 1) * np.log(x) + (b - 1) * np.log1p(-x) - lbeta
+            step = f / np.exp(logpdf)
+            nxt = x - step
+        bad = ~np.isfinite(nxt) | (nxt <= lo) | (nxt >= hi)
+        nxt = np.where(bad, 0.5 * (lo + hi), nxt)
+        if np.all(np.abs(nxt - x) <= 1e-15 * np.maximum(np.abs(x), 1e-300)):
+            x = nxt
+            break
+        x = nxt
+    return x
+
+
+def _erfinv(y: float) -> float:
+    """Inverse error function by Newton on math.erf (scalar)."""
+    x = 0.0
+    for _ in range(60):
+        err = math.erf(x) - y
+        x -= err / (2.0 / math.sqrt(math.pi) * math.exp(-x * x))
+        if abs(err) < 1e-16:
+            break
+    return x
 
 
 def prob_greater(a1: np.ndarray, b1: np.ndarray, a2: np.ndarray, b2: np.ndarray, points: int = 4001) -> np.ndarray:
