@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -514,21 +515,29 @@ def trial_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return write_table(trial_rejects_frame(spark, data_dir), out_dir or run_dir(spark, "trial_quarantine"))
 
 
-def ingest_trials(spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = 16) -> DataFrame:
+def ingest_trials(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate raw trials, quarantine rejects and write the clean trial table.
 
     The clean table holds the latest receipt of every valid trial and is
-    partitioned by experiment.  Rows are spread over ``buckets`` files per
-    experiment by a hash of trial_id, so a hot experiment is written by
-    several tasks.  Both tables are overwritten, so a rerun on the same input
-    gives the same tables.
+    partitioned by experiment.  Rows are range-partitioned on (experiment_id,
+    trial_id) before the write: each task writes a contiguous slice, so an
+    experiment spans few files, and a hot experiment is split across several
+    tasks instead of landing in one.  Both tables are overwritten, so a rerun
+    on the same input gives the same tables.
     """
     base = out_dir or run_dir(spark, "ingest_trials")
     v = validated_trials(read_table(spark, data_dir, "trials"), read_table(spark, data_dir, "experiments"))
-    write_table(
-        v.filter(F.col("reason").isNotNull()).select("trial_id", "experiment_id", "raw_arm", "reason"),
-        f"{base}/quarantine",
-    )
-    clean = v.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
-    spread = clean.repartition("experiment_id", F.pmod(F.xxhash64("trial_id"), F.lit(buckets)))
-    return write_table(spread, f"{base}/trials", partition_by=["experiment_id"]).select(*CLEAN_COLUMNS)
+    # Both outputs and the range sampling read the validated rows: keep them
+    # so the deduplication shuffle runs once.
+    v = v.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(
+            v.filter(F.col("reason").isNotNull()).select("trial_id", "experiment_id", "raw_arm", "reason"),
+            f"{base}/quarantine",
+        )
+        clean = v.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
+        spread = clean.repartitionByRange("experiment_id", "trial_id")
+        written = write_table(spread, f"{base}/trials", partition_by=["experiment_id"])
+    finally:
+        v.unpersist()
+    return written.select(*CLEAN_COLUMNS)
