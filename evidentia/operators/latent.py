@@ -23,6 +23,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Mixture parameters of every group live on the driver between EM steps.
+MAX_GROUPS = 10_000
+
 PCA_FIELDS = [
     T.StructField("rank", T.IntegerType()),
     T.StructField("n", T.LongType()),
@@ -150,8 +153,12 @@ def gaussian_mixture_bic(vectors: DataFrame, group: str, vec: str, dim: int, ks:
         rows = rows.repartition(parallelism)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        summary = vector_moments(rows.select(group, vec), [group], vec, dim)
+        n_groups = summary.count()
+        if n_groups > MAX_GROUPS:
+            raise ValueError(f"too many groups for one mixture fit: {n_groups}")
         moments = {r[group]: (int(r["n"]), np.asarray(r["mean"]), np.asarray(r["cov"]).reshape(dim, dim))
-                   for r in vector_moments(rows.select(group, vec), [group], vec, dim).collect()}
+                   for r in summary.collect()}
         kmax = max(ks)
         pool_size = max(16 * kmax, 64)
         pick = Window.partitionBy(group).orderBy("_h")

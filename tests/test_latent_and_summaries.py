@@ -156,3 +156,34 @@ def test_reading_value_quantiles(spark, data_root, scale):
             hi = np.searchsorted(vals, row[col], side="right")
             assert row[col] in vals
             assert min(abs(lo - q * n), abs(hi - q * n)) <= 0.01 * n + 1
+
+
+def _winner(x):
+    n = len(x)
+    mean, m2 = x.mean(), ((x - x.mean()) ** 2).sum()
+    a_n = 1 + n / 2
+    b_n = 1 + m2 / 2 + n * mean * mean / (2 * (1 + n))
+    ev_n = math.lgamma(a_n) - a_n * math.log(b_n) - n * math.log(2 * math.pi) / 2 + math.log(1 / (1 + n)) / 2
+    if x.min() < 0:
+        return "normal"
+    ev_e = math.lgamma(1 + n) - (1 + n) * math.log(1 + x.sum())
+    return "normal" if ev_n > ev_e else "exponential"
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_sensor_family_drift(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
+    r = pd.read_parquet(f"{data_dir}/readings.parquet").drop_duplicates("reading_id")
+    known = set(pd.read_parquet(f"{data_dir}/sensors.parquet")["sensor_id"])
+    r = r[r["sensor_id"].isin(known) & r["value"].notna()]
+    day = r["ts"].dt.tz_convert("UTC").dt.tz_localize(None).dt.normalize()
+    r = r.assign(week=(day - pd.to_timedelta(day.dt.weekday, unit="D")).dt.date)
+    got = {(x["sensor_id"], x["week"]): x for x in sensors.sensor_family_drift(spark, data_dir).collect()}
+    assert len(got) == r.groupby(["sensor_id", "week"]).ngroups
+    for sid, sub in r.groupby("sensor_id"):
+        overall = _winner(sub["value"].to_numpy(float))
+        for week, wk in sub.groupby("week"):
+            row = got[(sid, week)]
+            assert row["n"] == len(wk)
+            assert row["overall_winner"] == overall
+            assert row["week_winner"] == _winner(wk["value"].to_numpy(float))
