@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from evidentia.functions.evidence import gamma_exponential, gamma_poisson, normal_gamma
 from evidentia.functions.special import log_factorial
 from evidentia.sources.schemas import READINGS
-from evidentia.sources.tables import read_table, run_dir, table_path
+from evidentia.sources.tables import run_dir, table_path
 from evidentia.sources.trials import clean_text
 from evidentia.streaming.sinks import read_appended, read_latest, run_available
 
