@@ -39,17 +39,28 @@ PCA_SCHEMA_NO_GROUP = T.StructType(PCA_FIELDS)
 
 
 def pca_ranks(n: int, eig: np.ndarray) -> list[dict]:
-    """BIC of probabilistic PCA for ranks 0..d-1 from descending covariance eigenvalues."""
+    """BIC of probabilistic PCA for ranks 0..d-1 from descending covariance eigenvalues.
+
+    A rank whose retained eigenvalues or mean discarded eigenvalue is zero
+    (fewer rows than dimensions, or exact collinearity) has an unbounded
+    likelihood and gets null log_lik and bic; chosen picks the lowest
+    non-null bic.
+    """
     d = len(eig)
+    tiny = max(float(eig[0]), 0.0) * d * np.finfo(float).eps if d else 0.0
     rows = []
     for k in range(d):
         v = float(np.mean(eig[k:]))
+        n_params = d * k - k * (k - 1) // 2 + d + 1
+        if v <= tiny or (k and float(eig[k - 1]) <= tiny):
+            rows.append({"rank": k, "n": n, "dim": d, "log_lik": None, "n_params": n_params, "bic": None})
+            continue
         head = float(np.sum(np.log(eig[:k]))) if k else 0.0
         log_lik = -n * (d * math.log(2 * math.pi) + head + (d - k) * math.log(v) + d) / 2.0
-        n_params = d * k - k * (k - 1) // 2 + d + 1
         rows.append({"rank": k, "n": n, "dim": d, "log_lik": log_lik, "n_params": n_params,
                      "bic": n_params * math.log(n) - 2.0 * log_lik})
-    best = min(range(d), key=lambda k: (rows[k]["bic"], k))
+    scored = [k for k in range(d) if rows[k]["bic"] is not None]
+    best = min(scored, key=lambda k: (rows[k]["bic"], k)) if scored else None
     for k in range(d):
         rows[k]["chosen"] = k == best
     return rows
