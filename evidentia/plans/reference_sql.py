@@ -662,6 +662,29 @@ SELECT study, model, waic, bic, posterior,
 FROM j
 """
 
+# Normal against exponential winner from count, sum, mean, var_pop and min columns.
+_WINNER = """
+CASE WHEN {lo} < 0 OR
+  lgamma(1 + {n} / 2) - (1 + {n} / 2) * ln(1 + {n} * {v} / 2 + {n} * {m} * {m} / (2 * (1 + {n})))
+  - {n} * ln(2 * pi()) / 2 + ln(1 / (1 + {n})) / 2 > lgamma(1 + {n}) - (1 + {n}) * ln(1 + {s})
+THEN 'normal' ELSE 'exponential' END"""
+
+SENSOR_FAMILY_DRIFT = READING_CTES + """
+, w AS (
+    SELECT sensor_id, CAST(date_trunc('week', CAST(ts AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS week,
+           count(*) AS n, sum(value) AS s, avg(value) AS m, var_pop(value) AS v, min(value) AS lo
+    FROM rv GROUP BY ALL
+),
+o AS (SELECT sensor_id, count(*) AS n, sum(value) AS s, avg(value) AS m, var_pop(value) AS v, min(value) AS lo FROM rv GROUP BY ALL),
+j AS (
+    SELECT w.sensor_id, w.week, w.n,
+           """ + _WINNER.format(n="w.n", s="w.s", m="w.m", v="w.v", lo="w.lo") + """ AS week_winner,
+           """ + _WINNER.format(n="o.n", s="o.s", m="o.m", v="o.v", lo="o.lo") + """ AS overall_winner
+    FROM w JOIN o USING (sensor_id)
+)
+SELECT sensor_id, week, n::BIGINT AS n, week_winner, overall_winner, week_winner <> overall_winner AS differs FROM j
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "conversion_evidence": CONVERSION_EVIDENCE,
     "channel_categorical_evidence": CHANNEL_CATEGORICAL_EVIDENCE,
@@ -711,4 +734,5 @@ REFERENCE_SQL: dict[str, str] = {
     "document_language_evidence": DOCUMENT_LANGUAGE_EVIDENCE,
     "quality_pooling_by_language": QUALITY_POOLING_BY_LANGUAGE,
     "study_selection_report": STUDY_SELECTION_REPORT,
+    "sensor_family_drift": SENSOR_FAMILY_DRIFT,
 }
