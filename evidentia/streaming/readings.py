@@ -267,7 +267,12 @@ def _day_winner(n: int, mean: float, m2: float, vmin: float) -> tuple[str, float
 
 
 def _winner_changes(key, frames, state: GroupState):
-    """Fold new readings into open days; close days the watermark has passed; emit winner changes."""
+    """Fold new readings into open days; close days the watermark has passed; emit winner changes.
+
+    Each incoming frame is first reduced to per-day moments with pandas, then
+    merged into the open days with the parallel-variance formula, so a busy
+    sensor costs one vectorised group-by per frame.
+    """
     if state.exists:
         days, ns, means, m2s, mins, last_day, last_winner = state.get
         book = {d: [n, mu, m2, mn] for d, n, mu, m2, mn in zip(days, ns, means, m2s, mins)}
@@ -275,17 +280,21 @@ def _winner_changes(key, frames, state: GroupState):
         book, last_day, last_winner = {}, None, None
     if not state.hasTimedOut:
         for pdf in frames:
-            day = (pdf["ts"].astype("int64") // 10**6 // _DAY_MS).to_numpy() if len(pdf) else []
-            for d, x in zip(day, pdf["value"].to_numpy(float)):
+            if pdf.empty:
+                continue
+            days = pdf.assign(_day=pdf["ts"].astype("int64") // 10**6 // _DAY_MS).groupby("_day")["value"]
+            summary = days.agg(["count", "mean", "min"]).join(days.var(ddof=0).rename("var"))
+            for d, row in summary.iterrows():
+                n_b, mu_b, mn_b = int(row["count"]), float(row["mean"]), float(row["min"])
+                m2_b = float(row["var"]) * n_b if n_b > 1 else 0.0
                 d = int(d)
                 if d in book:
-                    n, mu, m2, mn = book[d]
-                    n += 1
-                    delta = x - mu
-                    mu += delta / n
-                    book[d] = [n, mu, m2 + delta * (x - mu), min(mn, x)]
+                    n_a, mu_a, m2_a, mn_a = book[d]
+                    n = n_a + n_b
+                    delta = mu_b - mu_a
+                    book[d] = [n, mu_a + delta * n_b / n, m2_a + m2_b + delta * delta * n_a * n_b / n, min(mn_a, mn_b)]
                 else:
-                    book[d] = [1, float(x), 0.0, float(x)]
+                    book[d] = [n_b, mu_b, m2_b, mn_b]
     watermark_day = state.getCurrentWatermarkMs() // _DAY_MS
     out = []
     for d in sorted(k for k in book if k + 1 <= watermark_day):
