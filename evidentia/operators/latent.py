@@ -25,6 +25,9 @@ from pyspark.sql import types as T
 
 # Mixture parameters of every group live on the driver between EM steps.
 MAX_GROUPS = 10_000
+# Partial EM sums (partitions x components rows) merged on the driver as they
+# are; beyond this they are first summed per component on the executors.
+MAX_DRIVER_PARTIALS = 200_000
 
 PCA_FIELDS = [
     T.StructField("rank", T.IntegerType()),
@@ -151,9 +154,11 @@ def gaussian_mixture_bic(vectors: DataFrame, group: str, vec: str, dim: int, ks:
     than dimensions stays non-singular.  A K-component mixture can always reproduce the single Gaussian,
     so the reported log_lik is never below the K = 1 value.
 
-    Each EM step is one distributed pass; its partial sums (one row per
-    partition, group and component, independent of the row count) are merged
-    on the driver, which also holds the mixture parameters.
+    Each EM step is one distributed pass emitting partial sums per partition,
+    group and component.  While those are at most ``MAX_DRIVER_PARTIALS``
+    rows they are merged on the driver, which holds the mixture parameters;
+    beyond that they are first merged per group and component on the
+    executors, so the driver receives one row per component.
     """
     from evidentia.operators.gram import vector_moments
 
@@ -202,7 +207,17 @@ def gaussian_mixture_bic(vectors: DataFrame, group: str, vec: str, dim: int, ks:
             current = {g: {k: c for k, c in ks_.items() if (g, k) in active} for g, ks_ in params.items()}
             current = {g: v for g, v in current.items() if v}
             partial = rows.select(group, vec).mapInPandas(
-                lambda it, p=current: _e_step(it, group, vec, dim, p), schema=schema).collect()
+                lambda it, p=current: _e_step(it, group, vec, dim, p), schema=schema)
+            n_comps = sum(k for ks_ in current.values() for k in ks_)
+            if rows.rdd.getNumPartitions() * n_comps > MAX_DRIVER_PARTIALS:
+                # Many partitions: merge their sums per group and component on
+                # the executors, so the driver receives one row per component.
+                partial = partial.groupBy(group, "k", "comp").agg(
+                    F.sum("nk").alias("nk"),
+                    F.array(*[F.sum(F.col("sx")[i]) for i in range(dim)]).alias("sx"),
+                    F.array(*[F.sum(F.col("sxx")[i]) for i in range(dim * dim)]).alias("sxx"),
+                    F.sum("ll").alias("ll"))
+            partial = partial.collect()
             stats: dict = {}
             for r in partial:
                 comp = stats.setdefault((r[group], r["k"]), {}).setdefault(

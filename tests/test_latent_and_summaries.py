@@ -74,6 +74,22 @@ def test_mixture_finds_planted_clusters(spark):
     assert [k for k, r in got.items() if r["chosen"]] == [3]
 
 
+def test_mixture_executor_merge_matches_driver_merge(spark, monkeypatch):
+    from evidentia.operators import latent
+
+    rng = np.random.default_rng(5)
+    rows = [(b, (rng.normal(size=4) + (6.0 if i % 2 else 0.0)).tolist())
+            for b in ["a", "b"] for i in range(200)]
+    df = spark.createDataFrame(rows, "batch string, emb array<float>").repartition(6)
+    on_driver = {(r["batch"], r["k"]): r for r in latent.gaussian_mixture_bic(df, "batch", "emb", 4, [1, 2, 3]).collect()}
+    monkeypatch.setattr(latent, "MAX_DRIVER_PARTIALS", 0)
+    merged = {(r["batch"], r["k"]): r for r in latent.gaussian_mixture_bic(df, "batch", "emb", 4, [1, 2, 3]).collect()}
+    assert on_driver.keys() == merged.keys()
+    for key, r in on_driver.items():
+        assert merged[key]["log_lik"] == pytest.approx(r["log_lik"], rel=1e-6)
+        assert merged[key]["chosen"] == r["chosen"]
+
+
 def test_beta_cdf_against_integration():
     for a, b, x in [(2.0, 3.0, 0.3), (50.0, 950.0, 0.06), (0.5, 0.5, 0.2), (301.0, 20.0, 0.95)]:
         grid = np.linspace(0, x, 200001)[1:]
