@@ -93,6 +93,6 @@ def exact_duplicates(docs: DataFrame, bits_per_row: int = 16, max_filter_mb: int
     single = looked_up.filter(~F.col("shared")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256")
     rest = looked_up.filter("shared").drop("shared")
-    groups = rest.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = write_table(rest.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")), f"{base}/groups")
     return single.unionByName(rest.join(groups, "text_sha256").select(
         "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"))

@@ -9,9 +9,11 @@ or span of ids can be read without unpacking what comes before.
 
 from __future__ import annotations
 
+import sys
 import zlib
 from collections.abc import Iterator
-from itertools import chain, repeat
+from itertools import repeat
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +66,7 @@ class WordEncoder:
     punctuation, so that a word's ids don't depend on its neighbours.
     """
 
-    def __init__(self, tokenizer: Tokenizer, most_words: int = 1_000_000):
+    def __init__(self, tokenizer: Tokenizer, most_words: int = 500_000):
         self.tokenizer, self.most_words = tokenizer, most_words
         self.specials = sorted({t.content[:2] for t in tokenizer.get_added_tokens_decoder().values()})
         self.forget()
@@ -81,13 +83,15 @@ class WordEncoder:
         stop = {mark: self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in ".,"}
         of = lambda which: words.filter(pa.array(which)).to_pylist()
         for which, ids in (
-            (letters, [[t.id for t in tokenize(w)] for w in of(letters)]),
-            (stopped, [[t.id for t in tokenize(w[:-1])] + stop[w[-1]] for w in of(stopped)]),
-            (rest := ~(letters | stopped), [e.ids for e in self.tokenizer.encode_batch_fast(of(rest), add_special_tokens=False)]),
+            (letters, ([t.id for t in tokenize(w)] for w in of(letters))),
+            (stopped, ([t.id for t in tokenize(w[:-1])] + stop[w[-1]] for w in of(stopped))),
+            (rest := ~(letters | stopped), (e.ids for e in self.tokenizer.encode_batch_fast(of(rest), add_special_tokens=False))),
         ):
-            self.place.update(zip(hashes[which].tolist(), range(len(self.place), len(self.place) + len(ids)), strict=True))
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))])
+            lengths: list[int] = []
+            flat = (i for own in ids if lengths.append(len(own)) is None for i in own)
+            self.ids = np.concatenate([self.ids, np.fromiter(flat, np.uint32)])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths, dtype=np.int64)])
+            self.place.update(zip(hashes[which].tolist(), range(len(self.place), len(self.place) + len(lengths)), strict=True))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Token ids of each text; none for a null or empty one."""
@@ -110,6 +114,18 @@ class WordEncoder:
         return out
 
 
+def worker_encoder(saved: str) -> WordEncoder:
+    """The encoder that all tasks of a Python worker share.
+
+    Functions reach a worker as copies that live for one task, so the encoder
+    is kept in a module of the worker's own.
+    """
+    kept = sys.modules.setdefault("evidentia_worker", ModuleType("evidentia_worker")).__dict__
+    if kept.get("tokenizer_json") != saved:
+        kept["encoder"], kept["tokenizer_json"] = WordEncoder(Tokenizer.from_str(saved)), saved
+    return kept["encoder"]
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, by_word: bool = False) -> DataFrame:
     """Encode ``docs`` (doc_id, text) in ascending order of doc_id and write the blocks to ``path``.
 
@@ -123,9 +139,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         saved = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(saved.value)
+        words = worker_encoder(saved.value)
+        tokenizer = words.tokenizer
         bits = max(tokenizer.get_vocab_size() - 1, end_id).bit_length()
-        words = WordEncoder(tokenizer)
         whole = lambda texts: [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch(
             texts.fill_null("").to_pylist(), add_special_tokens=False)]
         shard, number, first, waiting, size = TaskContext.get().partitionId(), 0, 0, [], 0
@@ -137,7 +153,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types, strict=True)], BLOCKS.replace(",", "").split()[::2])
 
         for batch in batches:
-            for part in text_slices(batch, most=4 << 20):
+            for part in text_slices(batch, most=1 << 20):
                 for row in zip(part["doc_id"].to_pylist(), (words.encode if by_word else whole)(part["text"]), strict=True):
                     waiting.append(row)
                     size += len(row[1]) + 1
