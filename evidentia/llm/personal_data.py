@@ -148,6 +148,13 @@ def labelled_runs(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[li
     return out
 
 
+def side_by_side(examples: list[tuple[list[str], list[int]]], seed: int) -> list[tuple[list[str], list[int]]]:
+    """Runs joined in pairs: patterns can't label data that touches, but the field should know it."""
+    held = [e for e in examples if any(e[1])]
+    order = np.random.default_rng(seed).permutation(len(held))
+    return [(held[a][0] + held[b][0], held[a][1] + held[b][1]) for a, b in zip(order[:-1], order[1:], strict=True)]
+
+
 def train_field(examples: list[tuple[list[str], list[int]]], rounds: int = 150, rate: float = 0.2, decay: float = 1e-3) -> Field:
     """Maximise the likelihood of the labels by gradient ascent with a step size for each weight."""
     names = {f: i for i, f in enumerate(dict.fromkeys(f for words, _ in examples for own in features(words) for f in own))}
@@ -248,7 +255,7 @@ def find_personal_data(docs: DataFrame, labelled: DataFrame | None = None, sampl
 
     learned = examples.mapInArrow(label, "words array<string>, labels array<int>").filter(F.size("words") <= 12).toPandas()
     examples = sorted((list(w), [int(k) for k in y]) for w, y in zip(learned["words"], learned["labels"], strict=True))
-    trained = train_field(examples) if examples else Field({}, np.zeros((0, LABELS)), np.zeros((LABELS, LABELS)))
+    trained = train_field(examples + side_by_side(examples, seed)) if examples else Field({}, np.zeros((0, LABELS)), np.zeros((LABELS, LABELS)))
     saved = spark.sparkContext.broadcast(tuple(trained))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
