@@ -174,18 +174,16 @@ def least_squares_fits(moments: DataFrame, by: list[str], candidates: list[Candi
     return moments.mapInPandas(fit, schema=schema)
 
 
-def _centred_rank(c: np.ndarray, n: int) -> int:
-    """Numerical rank of a centred design from its covariance (scale-free)."""
+def _has_full_rank(c: np.ndarray, n: int) -> bool:
+    """Whether a centred design of n rows has full rank, from its covariance.
+
+    Eigenvalues of the correlation matrix don't depend on the features' scales.
+    Rounding leaves those of a dependent design near zero, whatever n is.
+    """
     sd = np.sqrt(np.clip(np.diag(c), 0.0, None))
-    if np.any(sd == 0):
-        keep = sd > 0
-        if not keep.any():
-            return 0
-        return _centred_rank(c[np.ix_(keep, keep)], n)
-    corr = c / np.outer(sd, sd)
-    sing = np.sqrt(np.clip(np.linalg.eigvalsh(corr), 0.0, None))
-    tol = sing.max() * max(n, c.shape[0]) * np.finfo(float).eps
-    return int(np.sum(sing > tol))
+    if len(c) > n - 1 or np.any(sd == 0):
+        return False
+    return float(np.linalg.eigvalsh(c / np.outer(sd, sd))[0]) > 100 * len(c) * np.finfo(float).eps
 
 
 SUBSET_FIELDS = [
@@ -226,7 +224,7 @@ def subset_bayes_factors(moments: DataFrame, by: list[str], features: list[str],
                         else:
                             idx = [pos[f] for f in subset]
                             c_ff = cov[np.ix_(idx, idx)]
-                            if _centred_rank(c_ff, n) < p:
+                            if not _has_full_rank(c_ff, n):
                                 continue
                             c_fy = cov[idx, yi]
                             beta = np.linalg.solve(c_ff, c_fy)

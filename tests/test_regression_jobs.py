@@ -93,29 +93,42 @@ def test_linear_information_criteria(spark, data_root, scale):
         assert r["bic"] == pytest.approx(r["k"] * math.log(n) - 2 * L, rel=1e-6)
 
 
-def test_subset_bayes_factors_and_inclusion(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.001")
+def has_full_rank(X):
+    """By singular values of the centred columns, each scaled to length one."""
+    X = X - X.mean(axis=0)
+    length = np.sqrt((X**2).sum(axis=0))
+    return len(X) > X.shape[1] and (length > 0).all() and np.linalg.svd(X / length, compute_uv=False)[-1] > 1e-6
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_subset_bayes_factors_and_inclusion(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
     raw = complete(samples(data_dir), ["y", *FEATURES])
     got = {(r["dataset"], tuple(r["features"])): r for r in jobs.subset_bayes_factors(spark, data_dir).collect()}
+    kept = set()
     for ds, sub in raw.groupby("dataset"):
         n = len(sub)
         y = sub["y"].to_numpy(float)
         for p in range(9):
             for subset in itertools.combinations(FEATURES, p):
-                r = got.get((ds, subset))
-                if r is None:
+                X = sub[list(subset)].to_numpy(float)
+                if p and not has_full_rank(X):
                     continue
-                r2 = r_squared(sub[list(subset)].to_numpy(float), y) if p else 0.0
+                kept.add((ds, subset))
+                r = got[(ds, subset)]
+                r2 = r_squared(X, y) if p else 0.0
                 bf = ((n - 1 - p) * math.log(1 + n) - (n - 1) * math.log(1 + n * (1 - r2))) / 2
                 assert r["r2"] == pytest.approx(r2, abs=1e-7)
                 assert r["log_bf"] == pytest.approx(bf, rel=1e-6, abs=1e-5)
         total = sum(r["posterior"] for (d, _), r in got.items() if d == ds)
         assert total == pytest.approx(1.0)
+    assert set(got) == kept
     incl = jobs.feature_inclusion(spark, data_dir).collect()
     for r in incl:
         expect = sum(v["posterior"] for (d, f), v in got.items() if d == r["dataset"] and r["feature"] in f)
         assert r["inclusion"] == pytest.approx(expect, abs=1e-9)
-        assert 0.0 <= r["inclusion"] <= 1.0
+        own = {f: v["posterior"] for (d, f), v in got.items() if d == r["dataset"]}
+        assert own[tuple(r["best_subset"])] == pytest.approx(max(own.values()))
 
 
 def test_relevance_regression_is_a_fixed_point(spark, data_root):
