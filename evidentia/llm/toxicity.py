@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,13 +74,19 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 5000, seed:
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], part["toxic"], pa.ListArray.from_arrays(cuts, bucket.astype(np.int32))], ["doc_id", "toxic", "buckets"])
 
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", F.col("toxic").cast("int"), "text")
-            .mapInArrow(describe, "doc_id long, toxic int, buckets array<int>").toPandas().sort_values(["doc_id", "toxic"]))
-    if rows.empty:
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["doc_id", "toxic"])
+        weights, bias = train_ftrl(rows["buckets"].tolist(), rows["toxic"].to_numpy(), seed=seed)
+        used = np.flatnonzero(weights)
+        return pd.DataFrame({"bucket": [*used, -1], "weight": [*weights[used], bias]})
+
+    # The sample is bounded, so one task can train on it, and the driver sees the weights only.
+    model = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", F.col("toxic").cast("int"), "text")
+             .mapInArrow(describe, "doc_id long, toxic int, buckets array<int>").withColumn("all", F.lit(0))
+             .groupBy("all").applyInPandas(fit, "bucket long, weight double").toPandas().sort_values("bucket"))
+    if model.empty:
         return np.zeros(0, np.int64), np.zeros(0, np.float32), -30.0
-    weights, bias = train_ftrl(rows["buckets"].tolist(), rows["toxic"].to_numpy(), seed=seed)
-    used = np.flatnonzero(weights)
-    return used, weights[used], bias
+    return model["bucket"].to_numpy()[1:], model["weight"].to_numpy(np.float32)[1:], float(model["weight"].iloc[0])
 
 
 def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
