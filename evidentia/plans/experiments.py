@@ -31,7 +31,7 @@ from evidentia.operators.changepoint import bucket_stats, change_point
 from evidentia.operators.crossval import cv_additive, cv_normal
 from evidentia.operators.moments import real_moments
 from evidentia.operators.pooling import pooling_test
-from evidentia.sources.tables import broadcast_if_small, read_table, run_dir, write_table
+from evidentia.sources.tables import read_table, run_dir, write_table
 from evidentia.sources.trials import (
     clean_text,
     clean_trials,
@@ -362,7 +362,7 @@ def sample_ratio_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     experiments = read_table(spark, data_dir, "experiments")
     t = clean_trials(read_table(spark, data_dir, "trials"), experiments)
     counts = t.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("c"))
-    plan = broadcast_if_small(planned_arms(experiments))
+    plan = planned_arms(experiments)
     full = plan.join(counts, KEYS, "left").fillna(0, ["c"])
     g = full.groupBy("experiment_id").agg(
         F.sum("c").alias("n"),
@@ -492,7 +492,7 @@ def validated_trials(trials: DataFrame, experiments: DataFrame) -> DataFrame:
     """Latest receipt per trial with its cleaned arm, raw arm and first broken rule (null when valid)."""
     latest = latest_receipt(trials.drop("props"))
     plan = experiments.select("experiment_id", F.col("arms").alias("_arms"), F.lit(True).alias("_known"))
-    j = latest.join(broadcast_if_small(plan), "experiment_id", "left")
+    j = latest.join(plan, "experiment_id", "left")
     cleaned = clean_text(F.col("arm"))
     planned = F.coalesce(F.array_contains(F.col("_arms"), cleaned), F.lit(False))
     reason = rejection_reason(planned, F.coalesce(F.col("_known"), F.lit(False)))

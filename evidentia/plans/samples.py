@@ -26,7 +26,7 @@ from evidentia.operators.linear import (
     subset_bayes_factors as subset_operator,
 )
 from evidentia.operators.logistic import logistic_evidence as logistic_operator
-from evidentia.sources.tables import broadcast_if_small, read_table, run_dir, write_table
+from evidentia.sources.tables import read_table, run_dir, write_table
 
 FEATURES = [f"x{i}" for i in range(1, 9)]
 
@@ -96,7 +96,7 @@ def _predict(samples: DataFrame, fits: DataFrame) -> DataFrame:
         design = (F.when(is_cand, design_array(cand.columns, values)) if design is None
                   else design.when(is_cand, design_array(cand.columns, values)))
         needs = F.when(is_cand, complete) if needs is None else needs.when(is_cand, complete)
-    joined = samples.join(broadcast_if_small(fits.select("dataset", "model", "mean", "cov", "a_n", "b_n")), "dataset")
+    joined = samples.join(fits.select("dataset", "model", "mean", "cov", "a_n", "b_n"), "dataset")
     joined = joined.filter(needs).withColumn("_x", design)
     pred = student_t_prediction(F.col("_x"), F.col("mean"), F.col("cov"), F.col("a_n"), F.col("b_n"))
     return joined.select("sample_id", "dataset", "model", *[c.alias(k) for k, c in pred.items()])
@@ -104,15 +104,17 @@ def _predict(samples: DataFrame, fits: DataFrame) -> DataFrame:
 
 def linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posterior predictive Student-t of every sample under each fitted candidate of its dataset."""
-    return _predict(samples_of(spark, data_dir), linear_fit_frame(spark, data_dir))
+    fits = write_table(linear_fit_frame(spark, data_dir), run_dir(spark, "linear_predictions"))
+    return _predict(samples_of(spark, data_dir), fits)
 
 
 def linear_model_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-averaged predictive mean and variance per sample over the candidate regressions."""
     fits = compare_models(linear_fit_frame(spark, data_dir), ["dataset"]).select(
         "dataset", "model", "mean", "cov", "a_n", "b_n", F.col("posterior").alias("w"))
+    fits = write_table(fits, run_dir(spark, "linear_model_average"))
     samples = _complete(samples_of(spark, data_dir), FEATURES)
-    pred = _predict(samples, fits).join(broadcast_if_small(fits.select("dataset", "model", "w")), ["dataset", "model"])
+    pred = _predict(samples, fits).join(fits.select("dataset", "model", "w"), ["dataset", "model"])
     w = Window.partitionBy("sample_id", "dataset")
     m = pred.withColumn("_mean", F.sum(F.col("w") * F.col("location")).over(w))
     g = m.groupBy("sample_id", "dataset").agg(
@@ -196,7 +198,6 @@ def _standardised(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     used = _complete(samples, ["label", *FEATURES])
     scale = used.groupBy("dataset").agg(
         *[F.avg(c).alias(f"mu_{c}") for c in FEATURES], *[F.stddev_pop(c).alias(f"sd_{c}") for c in FEATURES])
-    scale = broadcast_if_small(scale)
     std = used.join(scale, "dataset").select(
         "dataset", "label", *[((F.col(c) - F.col(f"mu_{c}")) / F.col(f"sd_{c}")).alias(c) for c in FEATURES])
     return std, scale
@@ -217,7 +218,7 @@ def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label probability of every sample under its dataset's highest-evidence logistic model."""
     fits = logistic_fit_frame(spark, data_dir).filter(F.col("rank") == 1).select("dataset", "model", "weights")
     _, scale = _standardised(spark, data_dir)
-    samples = samples_of(spark, data_dir).join(broadcast_if_small(fits), "dataset").join(scale, "dataset")
+    samples = samples_of(spark, data_dir).join(fits, "dataset").join(scale, "dataset")
     z = {c: (F.col(c) - F.col(f"mu_{c}")) / F.col(f"sd_{c}") for c in FEATURES}
     eta = None
     needs = None

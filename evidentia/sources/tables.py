@@ -14,7 +14,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from evidentia.sources.schemas import SCHEMAS
 
@@ -71,14 +70,3 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Broadcast hint for a side whose row count is checked to be small.
-
-    The count is a cheap job over a dimension-sized table.  Above the limit
-    the frame is returned unchanged and Spark plans a shuffle join.
-    """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from evidentia.sources.tables import broadcast_if_small
 
 # Leading and trailing white space, including tabs and no-break spaces.
 _EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
@@ -71,7 +70,7 @@ def clean_trials(trials: DataFrame, experiments: DataFrame, arm_info: bool = Fal
     plan = planned_arms(experiments)
     if not arm_info:
         plan = plan.select("experiment_id", "arm")
-    return latest.join(broadcast_if_small(plan), ["experiment_id", "arm"], "inner")
+    return latest.join(plan, ["experiment_id", "arm"], "inner")
 
 
 def valid_converted(col: Column | None = None) -> Column:

@@ -282,7 +282,7 @@ def _winner_changes(key, frames, state: GroupState):
         for pdf in frames:
             if pdf.empty:
                 continue
-            days = pdf.assign(_day=pdf["ts"].astype("int64") // 10**6 // _DAY_MS).groupby("_day")["value"]
+            days = pdf.groupby("day")["value"]
             summary = days.agg(["count", "mean", "min"]).join(days.var(ddof=0).rename("var"))
             for d, row in summary.iterrows():
                 n_b, mu_b, mn_b = int(row["count"]), float(row["mean"]), float(row["min"])
@@ -324,7 +324,8 @@ def monitor_winner_changes_stream(spark: SparkSession, source: str, sensors_path
     the watermark delay's worth.  Returns all alerts written so far.
     """
     r = _monitored(spark, source, sensors_path, watermark, max_files_per_trigger)
-    values = r.filter(F.col("value").isNotNull() & ~F.isnan("value")).select("sensor_id", "ts", "value")
+    values = r.filter(F.col("value").isNotNull() & ~F.isnan("value")).select(
+        "sensor_id", "ts", F.floor(F.unix_millis("ts") / _DAY_MS).alias("day"), "value")  # the UTC day, in any session
     alerts = values.groupBy("sensor_id").applyInPandasWithState(
         _winner_changes, ALERT_SCHEMA, _ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     run_available(alerts, f"{out_dir}/_checkpoint", f"{out_dir}/alerts", "append")

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from evidentia.plans.experiments import readout_from_stats
 from evidentia.sources.schemas import TRIALS
-from evidentia.sources.tables import broadcast_if_small, run_dir, table_path
+from evidentia.sources.tables import run_dir, table_path
 from evidentia.sources.trials import clean_text, planned_arms
 from evidentia.streaming.readings import split_source
 
@@ -72,9 +72,8 @@ def readout_stream(spark: SparkSession, source: str, experiments_path: str, out_
     """
     experiments = spark.read.parquet(experiments_path)
     plan = planned_arms(experiments)
-    valid_arms = broadcast_if_small(plan.select("experiment_id", "arm", F.lit(True).alias("_planned")))
-    priors = broadcast_if_small(
-        plan.groupBy("experiment_id").agg(F.first("prior_a").alias("a"), F.first("prior_b").alias("b")))
+    valid_arms = plan.select("experiment_id", "arm", F.lit(True).alias("_planned"))
+    priors = plan.groupBy("experiment_id").agg(F.first("prior_a").alias("a"), F.first("prior_b").alias("b"))
     t = trial_stream(spark, source, max_files_per_trigger).select(
         "trial_id", "experiment_id", clean_text(F.col("arm")).alias("arm"), "received_ts", "converted")
     tagged = t.join(valid_arms, ["experiment_id", "arm"], "left")
