@@ -1,9 +1,9 @@
 """Dirichlet-categorical evidence and the Bayesian test of independence.
 
 Counts are computed with a grouped count (partial aggregation, one row per
-group and category); per-group sums then run on those counts.  Category
-vocabularies stay as rows until the final per-group step, where a group's
-row or column totals of a contingency table are combined in one row.
+group and category); per-group sums then run on those counts.  Categories and
+the row and column totals of a contingency table stay rows throughout, so a
+vocabulary can be as large as the data.
 """
 
 from __future__ import annotations
@@ -72,30 +72,26 @@ def independence_test(
         F.sum("_n").alias("n"),
         F.sum(lgamma(F.col("_n").cast("double") + F.lit(alpha)) - F.lit(math.lgamma(alpha))).alias("_cell_terms"),
     )
-    row_tot = (
-        cells.groupBy(*by, "_r").agg(F.sum("_n").alias("_t"))
-        .groupBy(*by).agg(F.count(F.lit(1)).cast("int").alias("n_rows"), F.collect_list("_t").alias("_rt"))
+    row_tot = cells.groupBy(*by, "_r").agg(F.sum("_n").alias("_t"))
+    col_tot = cells.groupBy(*by, "_c").agg(F.sum("_n").alias("_t"))
+    sizes = (
+        cell_sum.join(row_tot.groupBy(*by).agg(F.count(F.lit(1)).cast("int").alias("n_rows")), by)
+        .join(col_tot.groupBy(*by).agg(F.count(F.lit(1)).cast("int").alias("_seen_cols")), by)
     )
-    col_tot = (
-        cells.groupBy(*by, "_c").agg(F.sum("_n").alias("_t"))
-        .groupBy(*by).agg(F.count(F.lit(1)).cast("int").alias("_seen_cols"), F.collect_list("_t").alias("_ct"))
-    )
-    joined = cell_sum.join(row_tot, by).join(col_tot, by)
     r = F.col("n_rows").cast("double")
     c = F.col("_seen_cols").cast("double") if n_cols is None else F.lit(float(n_cols))
     n = F.col("n").cast("double")
 
-    def margin(totals: str, margin_alpha: Column) -> Column:
-        return F.aggregate(
-            F.col(totals),
-            F.lit(0.0),
-            lambda acc, t: acc + lgamma(t.cast("double") + margin_alpha) - lgamma(margin_alpha),
-        )
+    def margin(totals: DataFrame, margin_alpha: Column, out: str) -> DataFrame:
+        term = lgamma(F.col("_t").cast("double") + margin_alpha) - lgamma(margin_alpha)
+        return totals.join(sizes, by).groupBy(*by).agg(F.sum(term).alias(out))
 
+    joined = sizes.join(margin(row_tot, c * F.lit(alpha), "_row_terms"), by).join(
+        margin(col_tot, r * F.lit(alpha), "_col_terms"), by)
     k_cells = r * c * F.lit(alpha)
     d_cells = lgamma(k_cells) - lgamma(k_cells + n) + F.col("_cell_terms")
-    d_rows = lgamma(k_cells) - lgamma(k_cells + n) + margin("_rt", c * F.lit(alpha))
-    d_cols = lgamma(k_cells) - lgamma(k_cells + n) + margin("_ct", r * F.lit(alpha))
+    d_rows = lgamma(k_cells) - lgamma(k_cells + n) + F.col("_row_terms")
+    d_cols = lgamma(k_cells) - lgamma(k_cells + n) + F.col("_col_terms")
     return joined.select(
         *by,
         "n",

@@ -10,7 +10,10 @@ can be scored from the same summary row.
 ``vector_moments`` does the same for an array column of fixed length, where
 one aggregate per pair would be too wide: each partition's rows are reduced
 with NumPy to (n, mean, centred cross-product) per group, and the partial
-summaries, one per group and partition, are merged per group.
+summaries, one per group and partition, are merged per group in two levels, so
+no task holds the summaries of all partitions.
+
+``sum_arrays`` adds up arrays element by element.
 """
 
 from __future__ import annotations
@@ -23,6 +26,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Partial summaries of a group are first merged in this many branches.
+MERGE_BRANCHES = 1000
+
 
 def cross_moments(df: DataFrame, by: list[str], columns: dict[str, Column]) -> DataFrame:
     """One row per group: n, names, mean array and covariance array (row-major, k by k)."""
@@ -86,10 +92,10 @@ def _merge_moments(pdf: pd.DataFrame) -> pd.DataFrame:
         m2 = m2 + m2_b + np.outer(delta, delta).ravel() * n_tot * n_b / n
         mean = mean + delta * n_b / n
         n_tot = n
-    out = pdf.iloc[:1].drop(columns=["n", "mean", "m2"]).copy()
+    out = pdf.iloc[:1].copy()
     out["n"] = n_tot
     out["mean"] = [mean.tolist()]
-    out["cov"] = [(m2 / n_tot).tolist()]
+    out["m2"] = [m2.tolist()]
     return out
 
 
@@ -99,21 +105,20 @@ def vector_moments(df: DataFrame, by: list[str], vec: str, dim: int) -> DataFram
     Rows must already hold vectors of exactly ``dim`` finite values.
     """
     by_fields = [df.schema[c] for c in by]
-    partial_schema = T.StructType(by_fields + [
-        T.StructField("n", T.LongType()),
-        T.StructField("mean", T.ArrayType(T.DoubleType())),
-        T.StructField("m2", T.ArrayType(T.DoubleType())),
-    ])
+    summary = [T.StructField("n", T.LongType()), T.StructField("mean", T.ArrayType(T.DoubleType())),
+               T.StructField("m2", T.ArrayType(T.DoubleType()))]
     partial = df.select(*by, vec).mapInPandas(
-        lambda it: _partial_moments(it, by, vec, dim), schema=partial_schema)
-    out_schema = T.StructType(by_fields + [
-        T.StructField("n", T.LongType()),
-        T.StructField("mean", T.ArrayType(T.DoubleType())),
-        T.StructField("cov", T.ArrayType(T.DoubleType())),
-    ])
-    if not by:
-        partial = partial.withColumn("_all", F.lit(0))
-        merged = partial.groupBy("_all").applyInPandas(
-            lambda p: _merge_moments(p.drop(columns=["_all"])), schema=out_schema)
-        return merged
-    return partial.groupBy(*by).applyInPandas(_merge_moments, schema=out_schema)
+        lambda it: _partial_moments(it, by, vec, dim), schema=T.StructType(by_fields + summary))
+    branch = T.StructField("_branch", T.IntegerType())
+    partial = partial.withColumn("_branch", F.spark_partition_id() % MERGE_BRANCHES)
+    merged = partial.groupBy(*by, "_branch").applyInPandas(_merge_moments, schema=T.StructType(by_fields + summary + [branch]))
+    total = merged.withColumn("_branch", F.lit(0)).groupBy(*by, "_branch").applyInPandas(
+        _merge_moments, schema=T.StructType(by_fields + summary + [branch]))
+    return total.select(*by, "n", "mean", F.transform("m2", lambda v: v / F.col("n")).alias("cov"))
+
+
+def sum_arrays(df: DataFrame, by: list[str], values: str) -> DataFrame:
+    """One row per group with the element-wise sum of an array column of fixed length per group."""
+    elements = df.select(*by, F.posexplode(values).alias("_i", "_v")).groupBy(*by, "_i").agg(F.sum("_v").alias("_v"))
+    ordered = F.array_sort(F.collect_list(F.struct("_i", "_v")))
+    return elements.groupBy(*by).agg(F.transform(ordered, lambda e: e["_v"]).alias(values))

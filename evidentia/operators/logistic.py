@@ -4,9 +4,9 @@ Each Newton step is one aggregate over the persisted rows: per group and
 candidate, the gradient and Hessian of the log-likelihood and its value at
 the current weights, for all candidates of all groups in the same pass.  The
 aggregate is a few dozen numbers per group and candidate, whatever the row
-count; the d-by-d Newton solve runs on the driver on that summary (as Spark
-ML's own solvers do), and the new weights go back to the executors as a
-small broadcast table.
+count.  The d-by-d Newton solves run in tasks, one group's summary row at a
+time, and each step's weights are written as a table that the next step joins
+back, so the number of groups is not limited by the driver.
 
 Prior N(0, I/lam).  At the posterior mode w:
     log evidence = L(w) - lam w'w/2 + d ln(lam)/2 - logdet(H)/2,
@@ -16,16 +16,17 @@ Prior N(0, I/lam).  At the posterior mode w:
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from evidentia.operators.linear import INTERCEPT
-
-MAX_GROUPS = 100_000
+from evidentia.sources.tables import run_dir, write_table
 
 
 def _softplus(z: Column) -> Column:
@@ -92,68 +93,87 @@ def _unpack_upper(values: np.ndarray, d: int) -> np.ndarray:
     return H + np.triu(H, 1).T
 
 
+def _newton_step(state: dict, lik: float, grad: np.ndarray, hess: np.ndarray, lam: float, tol: float) -> dict:
+    """The next state of one candidate, given its likelihood terms at ``state['next']``.
+
+    ``best`` holds the weights with the highest objective so far.  A step that
+    lowers the objective is halved, so the fit converges from any start.
+    """
+    w, best = np.asarray(state["next"], float), np.asarray(state["best"], float)
+    value = lik - lam * float(w @ w) / 2.0
+    if state["value"] is not None and value < state["value"] - 1e-9 * abs(state["value"]):
+        return {**state, "next": ((w + best) / 2.0).tolist(), "open": True}
+    d = len(w)
+    hess = hess + lam * np.eye(d)
+    step = np.linalg.solve(hess, grad - lam * w)
+    evidence = value + d * math.log(lam) / 2.0 - float(np.linalg.slogdet(hess)[1]) / 2.0
+    # The step's length in posterior standard deviations, which rounding of
+    # the sums can't keep above the tolerance, however many rows there are.
+    length = math.sqrt(float(step @ hess @ step))
+    return {"best": w.tolist(), "next": (w + step).tolist(), "value": value, "evidence": evidence, "open": length > tol}
+
+
 def logistic_evidence(df: DataFrame, by: list[str], label: str, candidates: dict[str, tuple[str, ...]],
-                      lam: float = 1.0, max_iter: int = 50, tol: float = 1e-10) -> DataFrame:
+                      lam: float = 1.0, tol: float = 1e-8) -> DataFrame:
     """One row per group and candidate: n, weights at the mode and log_evidence.
 
     ``df`` holds the rows to fit (label 0/1 and the feature columns, already
     standardised if wanted); ``candidates`` maps a name to its design
-    columns, '1' being the intercept.  The number of groups is checked
-    against ``MAX_GROUPS`` because each step's summary comes to the driver.
+    columns, '1' being the intercept.  Rows with a null in a column of ``by``
+    belong to no group.  A group is done when the Newton steps of all its
+    candidates are shorter than ``tol`` posterior standard deviations.
     """
     if not lam > 0:
         raise ValueError("lam must be positive")
     if not by:
-        one = logistic_evidence(df.withColumn("_all", F.lit(0)), ["_all"], label, candidates, lam, max_iter, tol)
+        one = logistic_evidence(df.withColumn("_all", F.lit(0)), ["_all"], label, candidates, lam, tol)
         return one.drop("_all")
     spark = df.sparkSession
     feats = sorted({c for cols in candidates.values() for c in cols if c != INTERCEPT})
     rows = df.select(*by, F.col(label).cast("double").alias(label), *[F.col(c).cast("double") for c in feats])
-    parallelism = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < parallelism:
-        rows = rows.repartition(parallelism)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = rows.dropna(subset=by).persist(StorageLevel.MEMORY_AND_DISK)
     names = list(candidates)
-    key_fields = [rows.schema[c] for c in by]
-    weight_schema = T.StructType(key_fields + [T.StructField(f"w_{c}", T.ArrayType(T.DoubleType())) for c in names])
-    try:
-        counts = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).collect()
-        if len(counts) > MAX_GROUPS:
-            raise ValueError(f"too many groups for one logistic fit: {len(counts)}")
-        keys = [tuple(r[c] for c in by) for r in counts]
-        n_of = {tuple(r[c] for c in by): int(r["n"]) for r in counts}
-        w = {k: {c: np.zeros(len(candidates[c])) for c in names} for k in keys}
-        evidence: dict = {}
-        steps = _probability_columns(candidates, label)
-        aggregates = _step_aggregates(candidates, label)
-        for _ in range(max_iter):
-            table = spark.createDataFrame([list(k) + [w[k][c].tolist() for c in names] for k in keys], weight_schema)
-            joined = _with_probabilities(rows.join(F.broadcast(table), by), steps)
-            stats = joined.groupBy(*by).agg(*aggregates).collect()
-            biggest = 0.0
-            for r in stats:
-                k = tuple(r[c] for c in by)
+    numbers = T.ArrayType(T.DoubleType())
+    fit = T.StructType([T.StructField("best", numbers), T.StructField("next", numbers), T.StructField("value", T.DoubleType()),
+                        T.StructField("evidence", T.DoubleType()), T.StructField("open", T.BooleanType())])
+    schema = T.StructType([rows.schema[c] for c in by] + [T.StructField("n", T.LongType()), T.StructField("open", T.BooleanType())]
+                          + [T.StructField(f"s_{c}", fit) for c in names])
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for rec in pdf.to_dict("records"):
+                row = {c: rec[c] for c in [*by, "n"]}
                 for c in names:
-                    d = len(candidates[c])
-                    wk = w[k][c]
-                    g = np.asarray(r[f"g_{c}"], float) - lam * wk
-                    H = _unpack_upper(np.asarray(r[f"h_{c}"], float), d) + lam * np.eye(d)
-                    chol = np.linalg.cholesky(H)
-                    evidence[(k, c)] = (float(r[f"L_{c}"]) - lam * float(wk @ wk) / 2.0 + d * math.log(lam) / 2.0
-                                        - float(np.sum(np.log(np.diag(chol)))), wk.copy())
-                    step = np.linalg.solve(H, g)
-                    w[k][c] = wk + step
-                    biggest = max(biggest, float(np.max(np.abs(step))))
-            # Evidence is taken at the weights the last step started from,
-            # which are at the mode once the step is negligible.
-            if biggest < tol:
-                break
-        else:
-            raise RuntimeError("logistic fit did not converge")
+                    state = {k: rec[f"{k}_{c}"] for k in ("best", "next", "evidence")}
+                    state["value"] = None if pd.isna(rec[f"value_{c}"]) else rec[f"value_{c}"]
+                    hess = _unpack_upper(np.asarray(rec[f"h_{c}"], float), len(candidates[c]))
+                    row[f"s_{c}"] = _newton_step(state, rec[f"L_{c}"], np.asarray(rec[f"g_{c}"], float), hess, lam, tol)
+                row["open"] = any(row[f"s_{c}"]["open"] for c in names)
+                out.append(row)
+            yield pd.DataFrame(out, columns=schema.names)
+
+    base = run_dir(spark, "logistic_fit")
+    steps = _probability_columns(candidates, label)
+    aggregates = _step_aggregates(candidates, label)
+    try:
+        start = [F.struct(*[F.array_repeat(F.lit(0.0), len(candidates[c])).alias(k) for k in ("best", "next")],
+                          F.lit(None).cast("double").alias("value"), F.lit(None).cast("double").alias("evidence"),
+                          F.lit(True).alias("open")).alias(f"s_{c}") for c in names]
+        counts = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+        fits = write_table(counts.select(*by, "n", F.lit(True).alias("open"), *start), f"{base}/newton_step=0")
+        step = 0
+        while not (unfinished := fits.filter("open")).isEmpty():
+            step += 1
+            weights = unfinished.select(*by, *[F.col(f"s_{c}.next").alias(f"w_{c}") for c in names])
+            sums = _with_probabilities(rows.join(weights, by), steps).groupBy(*by).agg(*aggregates)
+            flat = unfinished.select(*by, "n", *[F.col(f"s_{c}.{k}").alias(f"{k}_{c}")
+                                                 for c in names for k in ("best", "next", "value", "evidence")])
+            fits = write_table(sums.join(flat, by).mapInPandas(solve, schema), f"{base}/newton_step={step}")
     finally:
         rows.unpersist()
-    out = [list(k) + [c, n_of[k], ev_w[1].tolist(), ev_w[0]] for (k, c), ev_w in evidence.items()]
-    schema = T.StructType(key_fields + [
-        T.StructField("model", T.StringType()), T.StructField("n", T.LongType()),
-        T.StructField("weights", T.ArrayType(T.DoubleType())), T.StructField("log_evidence", T.DoubleType())])
-    return spark.createDataFrame(out, schema)
+    # Every group is finished in exactly one step's table.
+    done = spark.read.schema(schema).parquet(base).filter("not open")
+    models = F.array(*[F.struct(F.lit(c).alias("model"), "n", F.col(f"s_{c}.best").alias("weights"),
+                                F.col(f"s_{c}.evidence").alias("log_evidence")) for c in names])
+    return done.select(*by, F.inline(models))
