@@ -3,12 +3,11 @@
 PCA needs only each group's covariance matrix, computed in one pass by
 ``gram.vector_moments``; the eigendecomposition runs on the summary row.
 
-Mixtures are fitted by expectation-maximisation on Spark.  Every EM step is
-one pass over the persisted vectors that updates all groups and all
-component counts at once: tasks compute responsibilities with NumPy for the
-rows they hold and emit per-component partial sums, which are merged per
-component.  Only the mixture parameters (a few hundred numbers per group and
-component count) travel to the driver between steps.
+Mixtures are fitted by expectation-maximisation on Spark.  The vectors are
+packed once into blocks of a few thousand rows of a group.  Every EM step joins
+the blocks with the current mixtures of their group, computes responsibilities
+with NumPy, and adds up the components' sums on the executors.  The new mixtures
+are written as a table for the next step, so the driver holds none of them.
 """
 
 from __future__ import annotations
@@ -23,11 +22,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Mixture parameters of every group live on the driver between EM steps.
-MAX_GROUPS = 10_000
-# Partial EM sums (partitions x components rows) merged on the driver as they
-# are; beyond this they are first summed per component on the executors.
-MAX_DRIVER_PARTIALS = 200_000
+from evidentia.operators.gram import sum_arrays, vector_moments
+from evidentia.sources.tables import run_dir, write_table
+
+# Vectors of a group that are packed into one row for EM, on average.
+BLOCK_ROWS = 4096
 
 PCA_FIELDS = [
     T.StructField("rank", T.IntegerType()),
@@ -97,165 +96,188 @@ def _log_gauss(x: np.ndarray, mean: np.ndarray, cov: np.ndarray) -> np.ndarray:
     return -0.5 * (d * math.log(2 * math.pi) + 2.0 * np.sum(np.log(np.diag(chol))) + np.sum(z * z, axis=0))
 
 
-def _e_step(batches: Iterator[pd.DataFrame], group: str, vec: str, dim: int, params: dict) -> Iterator[pd.DataFrame]:
-    acc: dict[tuple, list] = {}
-    for pdf in batches:
-        for g, sub in pdf.groupby(group, sort=False):
-            if g not in params:
-                continue
-            x = np.vstack(sub[vec].to_numpy()).astype(float).reshape(-1, dim)
-            for k, comps in params[g].items():
-                logp = np.stack([math.log(w) + _log_gauss(x, m, c) for w, m, c in comps], axis=1)
-                top = logp.max(axis=1, keepdims=True)
-                norm = top[:, 0] + np.log(np.exp(logp - top).sum(axis=1))
-                resp = np.exp(logp - norm[:, None])
-                for j in range(k):
-                    r = resp[:, j]
-                    key = (g, k, j)
-                    nk = float(r.sum())
-                    sx = r @ x
-                    sxx = (x * r[:, None]).T @ x
-                    ll = float(norm.sum()) if j == 0 else 0.0
-                    if key in acc:
-                        a = acc[key]
-                        a[0] += nk
-                        a[1] += sx
-                        a[2] += sxx
-                        a[3] += ll
-                    else:
-                        acc[key] = [nk, sx, sxx, ll]
-    rows = [{group: g, "k": k, "comp": j, "nk": v[0], "sx": v[1].tolist(), "sxx": v[2].ravel().tolist(), "ll": v[3]}
-            for (g, k, j), v in acc.items()]
-    yield pd.DataFrame(rows, columns=[group, "k", "comp", "nk", "sx", "sxx", "ll"])
-
-
-def _farthest_first(pool: list[np.ndarray], k: int) -> list[np.ndarray]:
-    """k starting means: the first pooled row, then repeatedly the row farthest from those chosen."""
-    if not pool:
-        return []
-    chosen = [pool[0]]
-    dist = np.array([np.sum((p - pool[0]) ** 2) for p in pool])
-    while len(chosen) < min(k, len(pool)):
-        i = int(np.argmax(dist))
-        chosen.append(pool[i])
-        dist = np.minimum(dist, np.array([np.sum((p - pool[i]) ** 2) for p in pool]))
-    return chosen
-
-
-def gaussian_mixture_bic(vectors: DataFrame, group: str, vec: str, dim: int, ks: list[int],
-                         seed: int = 7, max_iter: int = 100, tol: float = 1e-3, reg: float = 1e-6) -> DataFrame:
+def _unpack_mixture(params: np.ndarray, k: int, dim: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weights, means and covariances of a mixture stored as one array."""
+    weights, means, covs = np.split(np.asarray(params, float), [k, k + k * dim])
+    return weights, means.reshape(k, dim), covs.reshape(k, dim, dim)
+
+
+def _component_sums(x: np.ndarray, params: np.ndarray, k: int) -> np.ndarray:
+    """Log-likelihood of the rows of ``x``, then per component the sums of r, r x and r x x'."""
+    weights, means, covs = _unpack_mixture(params, k, x.shape[1])
+    logp = np.stack([math.log(w) + _log_gauss(x, m, c) for w, m, c in zip(weights, means, covs)], axis=1)
+    top = logp.max(axis=1, keepdims=True)
+    norm = top[:, 0] + np.log(np.exp(logp - top).sum(axis=1))
+    resp = np.exp(logp - norm[:, None])
+    second = [((x * r[:, None]).T @ x).ravel() for r in resp.T]
+    return np.concatenate([[norm.sum()], resp.sum(axis=0), (resp.T @ x).ravel(), *second])
+
+
+def _updated_mixture(sums: np.ndarray, k: int, dim: int, floor: float) -> np.ndarray:
+    """The mixture that maximises the expected likelihood, given the components' sums."""
+    nk, sx, sxx = _unpack_mixture(sums, k, dim)
+    size = np.maximum(nk, 1e-12)
+    means = sx / size[:, None]
+    covs = sxx / size[:, None, None] - means[:, :, None] * means[:, None, :]
+    covs = (covs + covs.transpose(0, 2, 1)) / 2.0 + floor * np.eye(dim)
+    return np.concatenate([np.maximum(nk / nk.sum(), 1e-300), means.ravel(), covs.ravel()])
+
+
+def _refined_mixture(x: np.ndarray, params: np.ndarray, k: int, floor: float, tol: float) -> np.ndarray:
+    """The mixture after EM on the rows of ``x`` alone; a component that hardly has rows there stays as it is."""
+    dim, best = x.shape[1], -math.inf
+    while True:
+        sums = _component_sums(x, params, k)
+        if not sums[0] - best > tol * len(x):
+            return params
+        best = sums[0]
+        old, new = (_unpack_mixture(p, k, dim) for p in (params, _updated_mixture(sums[1:], k, dim, floor)))
+        few = sums[1:k + 1] <= dim
+        weights = np.where(few, np.maximum(new[0], 1.0 / len(x)), new[0])
+        params = np.concatenate([weights / weights.sum(), np.where(few[:, None], old[1], new[1]).ravel(),
+                                 np.where(few[:, None, None], old[2], new[2]).ravel()])
+
+
+def _packed(vectors: DataFrame, by: list[str], vec: str, moments: DataFrame, seed: int) -> DataFrame:
+    """Blocks of vectors, centred on their group's mean, with a random number per block."""
+    rows = vectors.select(*by, F.col(vec).cast("array<double>").alias("_x"),
+                          F.xxhash64(F.monotonically_increasing_id(), F.lit(seed)).alias("_h"))
+    rows = rows.join(moments.select(*by, "n", "mean"), by)
+    block = F.pmod("_h", F.ceil(F.col("n") / BLOCK_ROWS)).alias("_block")
+    centred = F.zip_with("_x", "mean", lambda x, m: x - m).alias("_x")
+    return rows.select(*by, block, "_h", centred).groupBy(*by, "_block").agg(
+        F.flatten(F.collect_list("_x")).alias("x"), F.min(F.abs("_h")).alias("draw"))
+
+
+def _starting_means(blocks: DataFrame, groups: DataFrame, by: list[str], dim: int, count: int, base: str) -> DataFrame:
+    """Per group, ``count`` of its vectors, each drawn from all rows in proportion to the squared distance to those before."""
+    schema = T.StructType([groups.schema[c] for c in by] + [T.StructField("race", T.DoubleType()),
+                                                            T.StructField("v", T.ArrayType(T.DoubleType()))])
+
+    def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for rec in pdf.to_dict("records"):
+                x = np.asarray(rec["x"], float).reshape(-1, dim)
+                chosen = np.asarray(rec["starts"], float).reshape(-1, dim)
+                dist = np.min([((x - c) ** 2).sum(axis=1) for c in chosen], axis=0) if len(chosen) else np.ones(len(x))
+                # The least of exponential times with these rates is a weighted draw, also across blocks.
+                with np.errstate(divide="ignore"):
+                    race = np.random.default_rng([rec["draw"], len(chosen)]).exponential(size=len(x)) / dist
+                i = int(np.argmin(race))
+                out.append([*(rec[c] for c in by), float(race[i]), x[i].tolist()])
+            yield pd.DataFrame(out, columns=schema.names)
+
+    starts = groups.select(*by, F.array().cast("array<double>").alias("starts"))
+    for i in range(count):
+        drawn = blocks.join(starts, by).select(*by, "x", "draw", "starts").mapInPandas(propose, schema)
+        first = drawn.groupBy(*by).agg(F.min(F.struct("race", "v"))["v"].alias("v"))
+        starts = write_table(starts.join(first, by).select(*by, F.concat("starts", "v").alias("starts")), f"{base}/starts_{i}")
+    return starts
+
+
+def gaussian_mixture_bic(vectors: DataFrame, by: list[str], vec: str, dim: int, ks: list[int],
+                         seed: int = 7, tol: float = 1e-5, reg: float = 1e-6) -> DataFrame:
     """Per group and K: the best log-likelihood found for a K-component full-covariance mixture, and BIC.
 
     K = 1 is the exact maximum (sample mean, population covariance).  Larger
-    K start from K rows of the group spread out by farthest-first traversal of
-    a seeded-hash sample of its rows, with the group covariance, and run EM until the log-likelihood gains less than
-    ``tol``.  Component covariances get ``reg`` times the group's mean
-    variance added to their diagonal, so a component left with fewer rows
-    than dimensions stays non-singular.  A K-component mixture can always reproduce the single Gaussian,
-    so the reported log_lik is never below the K = 1 value.
-
-    Each EM step is one distributed pass emitting partial sums per partition,
-    group and component.  While those are at most ``MAX_DRIVER_PARTIALS``
-    rows they are merged on the driver, which holds the mixture parameters;
-    beyond that they are first merged per group and component on the
-    executors, so the driver receives one row per component.
-    """
-    from evidentia.operators.gram import vector_moments
+    K start from K rows spread over the group, with the group covariance.  EM
+    runs on one random block of the group first, which saves most passes over the
+    data, and then on all rows, until a step gains less than ``tol`` per row.  Component covariances
+    get ``reg`` times the group's mean variance added to their diagonal, so a
+    component left with fewer rows than dimensions stays non-singular.  A
+    K-component mixture can always reproduce the single Gaussian, so the
+    reported log_lik is never below the K = 1 value.
 
+    A group with a singular covariance (for instance n <= dim) has an unbounded
+    likelihood; its log_lik and bic are null.  Rows with a null in a column of
+    ``by`` belong to no group.
+    """
     spark = vectors.sparkSession
-    rows = vectors.select(group, vec, F.xxhash64(vec, F.lit(seed)).alias("_h"))
-    parallelism = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < parallelism:
-        rows = rows.repartition(parallelism)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        summary = vector_moments(rows.select(group, vec), [group], vec, dim)
-        n_groups = summary.count()
-        if n_groups > MAX_GROUPS:
-            raise ValueError(f"too many groups for one mixture fit: {n_groups}")
-        moments = {r[group]: (int(r["n"]), np.asarray(r["mean"]), np.asarray(r["cov"]).reshape(dim, dim))
-                   for r in summary.collect()}
-        kmax = max(ks)
-        pool_size = max(16 * kmax, 64)
-        pick = Window.partitionBy(group).orderBy("_h")
-        pools: dict = {}
-        for r in rows.withColumn("_r", F.row_number().over(pick)).filter(F.col("_r") <= pool_size).collect():
-            pools.setdefault(r[group], []).append((r["_r"], np.asarray(r[vec], float)))
-        seeds = {g: _farthest_first([v for _, v in sorted(p, key=lambda t: t[0])], kmax) for g, p in pools.items()}
-        params: dict = {}
-        single: dict = {}
-        floor: dict = {}
-        for g, (n, mean, cov) in moments.items():
-            floor[g] = reg * max(float(np.trace(cov)) / dim, 1e-12)
-            sign, logdet = np.linalg.slogdet(cov)
-            # A singular sample covariance (for instance n <= dim) makes the
-            # likelihood unbounded; such groups get a null log_lik.
-            single[g] = -n / 2.0 * (dim * math.log(2 * math.pi) + logdet + dim) if sign > 0 and n > dim else None
-            cov = cov + floor[g] * np.eye(dim)
-            starts = seeds.get(g, [])
-            params[g] = {k: [(1.0 / k, starts[j], cov.copy()) for j in range(k)]
-                         for k in ks if k >= 2 and len(starts) >= k and single[g] is not None}
-        best_ll = {(g, k): -math.inf for g in params for k in params[g]}
-        active = {(g, k) for g in params for k in params[g]}
-        schema = T.StructType([vectors.schema[group], T.StructField("k", T.IntegerType()),
-                               T.StructField("comp", T.IntegerType()), T.StructField("nk", T.DoubleType()),
-                               T.StructField("sx", T.ArrayType(T.DoubleType())),
-                               T.StructField("sxx", T.ArrayType(T.DoubleType())), T.StructField("ll", T.DoubleType())])
-        for _ in range(max_iter):
-            if not active:
-                break
-            current = {g: {k: c for k, c in ks_.items() if (g, k) in active} for g, ks_ in params.items()}
-            current = {g: v for g, v in current.items() if v}
-            partial = rows.select(group, vec).mapInPandas(
-                lambda it, p=current: _e_step(it, group, vec, dim, p), schema=schema)
-            n_comps = sum(k for ks_ in current.values() for k in ks_)
-            if rows.rdd.getNumPartitions() * n_comps > MAX_DRIVER_PARTIALS:
-                # Many partitions: merge their sums per group and component on
-                # the executors, so the driver receives one row per component.
-                partial = partial.groupBy(group, "k", "comp").agg(
-                    F.sum("nk").alias("nk"),
-                    F.array(*[F.sum(F.col("sx")[i]) for i in range(dim)]).alias("sx"),
-                    F.array(*[F.sum(F.col("sxx")[i]) for i in range(dim * dim)]).alias("sxx"),
-                    F.sum("ll").alias("ll"))
-            partial = partial.collect()
-            stats: dict = {}
-            for r in partial:
-                comp = stats.setdefault((r[group], r["k"]), {}).setdefault(
-                    r["comp"], [0.0, np.zeros(dim), np.zeros(dim * dim), 0.0])
-                comp[0] += r["nk"]
-                comp[1] += np.asarray(r["sx"])
-                comp[2] += np.asarray(r["sxx"])
-                comp[3] += r["ll"]
-            for (g, k), comps in stats.items():
-                ll = sum(c[3] for c in comps.values())
-                n = moments[g][0]
-                new = []
-                for j in range(k):
-                    nk_raw, sx, sxx, _ = comps.get(j, [0.0, np.zeros(dim), np.zeros(dim * dim), 0.0])
-                    nk = max(nk_raw, 1e-12)
-                    mean = sx / nk
-                    cov = sxx.reshape(dim, dim) / nk - np.outer(mean, mean)
-                    cov = (cov + cov.T) / 2.0 + floor[g] * np.eye(dim)
-                    new.append((max(nk_raw / n, 1e-300), mean, cov))
-                gain = ll - best_ll[(g, k)]
-                best_ll[(g, k)] = max(best_ll[(g, k)], ll)
-                params[g][k] = new
-                if gain < tol:
-                    active.discard((g, k))
-    finally:
-        rows.unpersist()
-    out = []
-    for g, (n, _, _) in moments.items():
-        for k in ks:
-            n_params = k - 1 + k * dim + k * dim * (dim + 1) // 2
-            if single[g] is None:
-                out.append((g, int(k), int(n), None, int(n_params), None))
-                continue
-            ll = single[g] if k == 1 else max(best_ll.get((g, k), -math.inf), single[g])
-            out.append((g, int(k), int(n), float(ll), int(n_params), float(n_params * math.log(n) - 2.0 * ll)))
-    result = spark.createDataFrame(out, T.StructType([
-        vectors.schema[group], T.StructField("k", T.IntegerType()), T.StructField("n", T.LongType()),
-        T.StructField("log_lik", T.DoubleType()), T.StructField("n_params", T.IntegerType()),
-        T.StructField("bic", T.DoubleType())]))
-    best = Window.partitionBy(group).orderBy(F.col("bic").asc_nulls_last(), F.col("k").asc())
+    base = run_dir(spark, "mixture_fit")
+    vectors = vectors.dropna(subset=by)
+    keys = [vectors.schema[c] for c in by]
+    numbers = T.ArrayType(T.DoubleType())
+
+    def single_gaussian(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            liks = []
+            for n, cov in zip(pdf["n"], pdf["cov"]):
+                sign, logdet = np.linalg.slogdet(np.asarray(cov, float).reshape(dim, dim))
+                liks.append(-n / 2.0 * (dim * math.log(2 * math.pi) + logdet + dim) if sign > 0 and n > dim else None)
+            yield pdf.assign(single=pd.Series(liks, dtype="float64", index=pdf.index))
+
+    moments = vector_moments(vectors, by, vec, dim)
+    moments = write_table(moments.mapInPandas(
+        single_gaussian, T.StructType([*moments.schema.fields, T.StructField("single", T.DoubleType())])), f"{base}/moments")
+    groups = moments.filter("single IS NOT NULL")
+
+    larger = [k for k in ks if k >= 2]
+    mixture = T.StructType([*keys, T.StructField("k", T.IntegerType()), T.StructField("n", T.LongType()),
+                            T.StructField("floor", T.DoubleType()), T.StructField("log_lik", T.DoubleType()),
+                            T.StructField("params", numbers), T.StructField("open", T.BooleanType())])
+    sums_schema = T.StructType([*keys, T.StructField("k", T.IntegerType()), T.StructField("sums", numbers)])
+
+    def start(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for rec in pdf.to_dict("records"):
+                cov = np.asarray(rec["cov"], float)
+                floor = reg * max(float(np.trace(cov.reshape(dim, dim))) / dim, 1e-12)
+                cov = cov + floor * np.eye(dim).ravel()
+                k = rec["k"]
+                params = np.concatenate([np.full(k, 1.0 / k), np.asarray(rec["starts"], float)[:k * dim], np.tile(cov, k)])
+                if rec["x"] is not None:
+                    params = _refined_mixture(np.asarray(rec["x"], float).reshape(-1, dim), params, k, floor, tol)
+                out.append([*(rec[c] for c in by), k, rec["n"], floor, -math.inf, params.tolist(), True])
+            yield pd.DataFrame(out, columns=mixture.names)
+
+    def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            total: dict[tuple, np.ndarray] = {}
+            for rec in pdf.to_dict("records"):
+                key = (*(rec[c] for c in by), rec["k"])
+                part = _component_sums(np.asarray(rec["x"], float).reshape(-1, dim), rec["params"], rec["k"])
+                total[key] = total[key] + part if key in total else part
+            yield pd.DataFrame([[*key, part.tolist()] for key, part in total.items()], columns=sums_schema.names)
+
+    def maximise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for rec in pdf.to_dict("records"):
+                log_lik, sums = rec["sums"][0], rec["sums"][1:]
+                params = _updated_mixture(sums, rec["k"], dim, rec["floor"])
+                out.append([*(rec[c] for c in by), rec["k"], rec["n"], rec["floor"], max(log_lik, rec["log_lik"]),
+                            params.tolist(), log_lik - rec["log_lik"] > tol * rec["n"]])
+            yield pd.DataFrame(out, columns=mixture.names)
+
+    if larger:
+        blocks = write_table(_packed(vectors, by, vec, groups, seed), f"{base}/blocks").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            starts = _starting_means(blocks, groups, by, dim, max(larger), base)
+            first = groups.join(starts, by).join(blocks.filter("_block = 0"), by, "left").select(
+                *by, "n", "cov", "starts", "x", F.explode(F.array(*[F.lit(k) for k in larger])).alias("k"))
+            spread = first.repartition(spark.sparkContext.defaultParallelism, *by, "k")
+            fits = write_table(spread.mapInPandas(start, mixture), f"{base}/fits/em_step=0")
+            step = 0
+            while not (unfinished := fits.filter("open")).isEmpty():
+                step += 1
+                sums = blocks.join(unfinished.select(*by, "k", "params"), by).select(*by, "k", "params", "x").mapInPandas(
+                    expect, sums_schema)
+                merged = sum_arrays(sums, [*by, "k"], "sums").join(unfinished.drop("params", "open"), [*by, "k"])
+                fits = write_table(merged.mapInPandas(maximise, mixture), f"{base}/fits/em_step={step}")
+        finally:
+            blocks.unpersist()
+        # Every mixture is finished in exactly one step's table.
+        found = spark.read.schema(mixture).parquet(f"{base}/fits").filter("not open").select(*by, "k", "log_lik")
+    else:
+        found = spark.createDataFrame([], mixture).select(*by, "k", "log_lik")
+
+    k = F.col("k")
+    n_params = (k - 1 + k * dim + k * (dim * (dim + 1) // 2)).cast("int")
+    sizes = moments.select(*by, "n", "single", F.explode(F.array(*[F.lit(int(k)) for k in ks])).alias("k"))
+    result = sizes.join(found, [*by, "k"], "left").select(
+        *by, "k", "n", F.when(F.col("single").isNotNull(), F.greatest("single", "log_lik")).alias("log_lik"), n_params.alias("n_params"))
+    result = result.withColumn("bic", F.col("n_params") * F.log("n") - 2.0 * F.col("log_lik"))
+    best = Window.partitionBy(*by).orderBy(F.col("bic").asc_nulls_last(), F.col("k").asc())
     return result.withColumn("chosen", (F.row_number().over(best) == 1) & F.col("bic").isNotNull())

@@ -283,28 +283,24 @@ def logistic_evidence(df: DataFrame, y: str, models: dict[str, list[str]], by: l
     return logistic.logistic_evidence(used, by or [], y, {k: tuple(v) for k, v in models.items()}, lam=lam)
 
 
-def select_pca_rank(df: DataFrame, features: str, max_rank: int | None = None, by: list[str] | None = None) -> DataFrame:
-    """BIC of probabilistic PCA for ranks 0..max_rank of an array column of fixed length."""
+def _vectors_of(df: DataFrame, features: str, dim: int) -> DataFrame:
+    """Rows whose vector has ``dim`` values, none of them NaN or null."""
+    return df.filter((F.size(features) == dim) & ~F.exists(features, lambda v: v.isNull() | F.isnan(v)))
+
+
+def select_pca_rank(df: DataFrame, features: str, dim: int, max_rank: int | None = None,
+                    by: list[str] | None = None) -> DataFrame:
+    """BIC of probabilistic PCA for ranks 0..max_rank of an array column with ``dim`` values; other rows are skipped."""
     by = by or []
-    first = df.filter(F.col(features).isNotNull()).select(F.size(features)).first()
-    if first is None:
-        raise ValueError("no vectors")
-    dim = int(first[0])
-    clean = df.filter(F.col(features).isNotNull() & (F.size(features) == dim) & ~F.exists(features, lambda v: F.isnan(v)))
-    table = latent.pca_rank_table(gram.vector_moments(clean, by, features, dim), by, dim)
+    table = latent.pca_rank_table(gram.vector_moments(_vectors_of(df, features, dim), by, features, dim), by, dim)
     return table if max_rank is None else table.filter(F.col("rank") <= max_rank)
 
 
-def select_mixture_size(df: DataFrame, features: str, ks: list[int], seed: int = 7, by: list[str] | None = None) -> DataFrame:
-    """BIC for each number of full-covariance Gaussian components (EM on Spark)."""
-    first = df.filter(F.col(features).isNotNull()).select(F.size(features)).first()
-    dim = int(first[0])
-    src = df.filter(F.col(features).isNotNull() & (F.size(features) == dim) & ~F.exists(features, lambda v: F.isnan(v)))
-    group = (by or [None])[0]
-    if group is None:
-        src = src.withColumn(_ALL, F.lit("all"))
-        group = _ALL
-    out = latent.gaussian_mixture_bic(src, group, features, dim, list(ks), seed=seed)
+def select_mixture_size(df: DataFrame, features: str, dim: int, ks: list[int], seed: int = 7,
+                        by: list[str] | None = None) -> DataFrame:
+    """BIC for each number of full-covariance Gaussian components of an array column with ``dim`` values (EM on Spark)."""
+    src, keys = _groups(_vectors_of(df, features, dim), by or [])
+    out = latent.gaussian_mixture_bic(src, keys, features, dim, list(ks), seed=seed)
     return out if by else out.drop(_ALL)
 
 

@@ -168,15 +168,16 @@ QUALITY_CANDIDATES = {
 
 def label_quality_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Laplace evidence of logistic models of document quality on length and lexical variety."""
-    j = _labelled_documents(spark, data_dir, ["text", "n_chars"]).filter(
-        F.col("quality").isNotNull() & F.col("text").isNotNull() & F.col("n_chars").isNotNull() & (F.col("n_chars") >= 1))
     words = F.filter(F.split(F.col("text"), " "), lambda w: w != F.lit(""))
-    feats = j.select(
-        F.col("quality").alias("label"),
+    # Features come before the join, so texts are not shuffled.
+    docs = _read(spark, data_dir, "documents").filter(F.col("text").isNotNull() & (F.col("n_chars") >= 1)).select(
+        "doc_id",
         F.log(F.col("n_chars").cast("double")).alias("f1"),
         F.size(words).alias("_w"),
         F.size(F.array_distinct(words)).alias("_dw"),
-    ).filter(F.col("_w") > 0).select("label", "f1", (F.col("_dw") / F.col("_w")).alias("f2"))
+    ).filter(F.col("_w") > 0)
+    labels = _read(spark, data_dir, "labels").filter(F.col("quality").isNotNull()).select("doc_id", F.col("quality").alias("label"))
+    feats = labels.join(docs, "doc_id").select("label", "f1", (F.col("_dw") / F.col("_w")).alias("f2"))
     feats = feats.withColumn("_all", F.lit(0))
     scale = feats.groupBy("_all").agg(
         F.avg("f1").alias("m1"), F.stddev_pop("f1").alias("s1"), F.avg("f2").alias("m2"), F.stddev_pop("f2").alias("s2"))

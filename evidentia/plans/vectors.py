@@ -27,5 +27,5 @@ def pca_rank_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixture_size_selection(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = (1, 2, 3, 4, 5, 6),
                            seed: int = 7) -> DataFrame:
     """Per batch: BIC of full-covariance Gaussian mixtures with K = 1..6 components."""
-    fits = gaussian_mixture_bic(clean_vectors(spark, data_dir), "batch", "emb", DIM, list(ks), seed=seed)
+    fits = gaussian_mixture_bic(clean_vectors(spark, data_dir), ["batch"], "emb", DIM, list(ks), seed=seed)
     return fits.select("batch", "k", "n", "log_lik", "n_params", "bic", "chosen")

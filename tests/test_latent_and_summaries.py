@@ -70,24 +70,24 @@ def test_mixture_finds_planted_clusters(spark):
     df = spark.createDataFrame(rows, "batch string, emb array<float>")
     from evidentia.operators.latent import gaussian_mixture_bic
 
-    got = {r["k"]: r for r in gaussian_mixture_bic(df, "batch", "emb", 12, [1, 2, 3, 4]).collect()}
+    got = {r["k"]: r for r in gaussian_mixture_bic(df, ["batch"], "emb", 12, [1, 2, 3, 4]).collect()}
     assert [k for k, r in got.items() if r["chosen"]] == [3]
 
 
-def test_mixture_executor_merge_matches_driver_merge(spark, monkeypatch):
+def test_mixture_fits_agree_however_vectors_are_split_into_blocks(spark, monkeypatch):
     from evidentia.operators import latent
 
     rng = np.random.default_rng(5)
     rows = [(b, (rng.normal(size=4) + (6.0 if i % 2 else 0.0)).tolist())
             for b in ["a", "b"] for i in range(200)]
     df = spark.createDataFrame(rows, "batch string, emb array<float>").repartition(6)
-    on_driver = {(r["batch"], r["k"]): r for r in latent.gaussian_mixture_bic(df, "batch", "emb", 4, [1, 2, 3]).collect()}
-    monkeypatch.setattr(latent, "MAX_DRIVER_PARTIALS", 0)
-    merged = {(r["batch"], r["k"]): r for r in latent.gaussian_mixture_bic(df, "batch", "emb", 4, [1, 2, 3]).collect()}
-    assert on_driver.keys() == merged.keys()
-    for key, r in on_driver.items():
-        assert merged[key]["log_lik"] == pytest.approx(r["log_lik"], rel=1e-6)
-        assert merged[key]["chosen"] == r["chosen"]
+    whole = {(r["batch"], r["k"]): r for r in latent.gaussian_mixture_bic(df, ["batch"], "emb", 4, [1, 2]).collect()}
+    monkeypatch.setattr(latent, "BLOCK_ROWS", 16)
+    split = {(r["batch"], r["k"]): r for r in latent.gaussian_mixture_bic(df, ["batch"], "emb", 4, [1, 2]).collect()}
+    assert whole.keys() == split.keys()
+    for key, r in whole.items():
+        assert split[key]["log_lik"] == pytest.approx(r["log_lik"], rel=1e-4)
+        assert split[key]["chosen"] == r["chosen"] == (key[1] == 2)
 
 
 def test_beta_cdf_against_integration():

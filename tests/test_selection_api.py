@@ -98,11 +98,18 @@ def test_latent_api(spark):
     base = [5.0, 3.0, 1.0, 1.0, 1.0, 1.0]
     vecs = [([b * s for b, s in zip(base, signs)],) for signs in itertools.product([1, -1], repeat=6)]
     df = spark.createDataFrame(vecs, "v array<double>")
-    assert sel.select_pca_rank(df, "v").filter("chosen").first()["rank"] == 2
-    mix = {r["k"]: r for r in sel.select_mixture_size(df, "v", [1, 2]).collect()}
+    assert sel.select_pca_rank(df, "v", 6).filter("chosen").first()["rank"] == 2
+    mix = {r["k"]: r for r in sel.select_mixture_size(df, "v", 6, [1, 2]).collect()}
     assert mix[2]["log_lik"] >= mix[1]["log_lik"]
 
 
+def test_mixture_groups_by_every_key(spark):
+    rows = [(a, b, [float(i % 7), float(i % 5) * b]) for a in ("p", "q") for b in (1, 2) for i in range(40)]
+    df = spark.createDataFrame([*rows, ("p", 1, [1.0])], "a string, b int, v array<double>")
+    got = sel.select_mixture_size(df, "v", 2, [1, 2], by=["a", "b"]).collect()
+    assert sorted((r["a"], r["b"], r["k"], r["n"]) for r in got) == [(a, b, k, 40) for a in "pq" for b in (1, 2) for k in (1, 2)]
+
+
 def test_change_point_api(spark):
     df = spark.createDataFrame([(i, x) for i, x in enumerate([0, 0, 0, 1, 1, 1])], "b int, x int")
     post = {r["change_bucket"]: r["posterior"] for r in sel.change_point(df, "x", "", "b", [], "bernoulli").collect()}
