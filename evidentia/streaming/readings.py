@@ -7,20 +7,17 @@ kept current with stateful aggregates.  Every job writes through
 checkpointed, batch-keyed sinks, so a stop and restart neither loses nor
 repeats a reading.
 
-Monitors use an event-time watermark on ``ts`` to bound their state; its
-delay must exceed the largest arrival lateness of the feed (readings arrive
-up to about a week late), so no reading is dropped as late.
+Monitors of time windows use an event-time watermark on ``ts`` to bound their
+state; its delay must exceed the largest arrival lateness of the feed (readings
+arrive up to about a week late).  A run fails rather than leave out a reading
+that comes later.  The running monitor has no windows and takes every reading.
 """
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from evidentia.functions.evidence import gamma_exponential, gamma_poisson, normal_gamma
 from evidentia.functions.special import log_factorial
@@ -68,7 +65,7 @@ def split_source(source: str) -> tuple[str, str | None]:
 
 
 def _sensor_ids(spark: SparkSession, sensors_path: str) -> DataFrame:
-    return F.broadcast(spark.read.parquet(sensors_path).select("sensor_id").distinct())
+    return spark.read.parquet(sensors_path).select("sensor_id").distinct()
 
 
 def ingest_readings(spark: SparkSession, source: str, sensors_path: str, out_dir: str,
@@ -184,9 +181,10 @@ RUNNING_SCHEMA = T.StructType([
 
 
 def monitor_running(spark: SparkSession, source: str, sensors_path: str, out_dir: str,
-                    watermark: str = WATERMARK, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep per-sensor running evidence over everything seen; returns the current rows."""
-    r = _monitored(spark, source, sensors_path, watermark, max_files_per_trigger)
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep per-sensor running evidence over everything seen, however late; returns the current rows."""
+    r = reading_stream(spark, source, max_files_per_trigger).dropDuplicates(["reading_id"])
+    r = r.join(_sensor_ids(spark, sensors_path), "sensor_id")
     values = r.filter(F.col("value").isNotNull() & ~F.isnan("value"))
     agg = values.groupBy("sensor_id").agg(*_value_aggs()).select("sensor_id", "n", *_two_model_columns())
     run_available(agg, f"{out_dir}/_checkpoint", f"{out_dir}/running", "update")
@@ -240,95 +238,39 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("winner", T.StringType()),
     T.StructField("p_normal", T.DoubleType()),
 ])
-# Per sensor: statistics of the days not yet final, and the last final day's winner.
-_ALERT_STATE = T.StructType([
-    T.StructField("days", T.ArrayType(T.LongType())),
-    T.StructField("n", T.ArrayType(T.LongType())),
-    T.StructField("mean", T.ArrayType(T.DoubleType())),
-    T.StructField("m2", T.ArrayType(T.DoubleType())),
-    T.StructField("vmin", T.ArrayType(T.DoubleType())),
-    T.StructField("last_day", T.LongType()),
-    T.StructField("last_winner", T.StringType()),
-])
-_DAY_MS = 86_400_000
-
-
-def _day_winner(n: int, mean: float, m2: float, vmin: float) -> tuple[str, float]:
-    """Winner and p_normal of one day's values (same models as the daily window monitor)."""
-    a_n = 1.0 + n / 2.0
-    b_n = 1.0 + m2 / 2.0 + n * mean * mean / (2.0 * (1.0 + n))
-    ev_n = math.lgamma(a_n) - a_n * math.log(b_n) - n * math.log(2 * math.pi) / 2.0 + math.log(1.0 / (1.0 + n)) / 2.0
-    if vmin < 0:
-        return "normal", 1.0
-    ev_e = math.lgamma(1.0 + n) - (1.0 + n) * math.log(1.0 + n * mean)
-    top = max(ev_n, ev_e)
-    p = math.exp(ev_n - top) / (math.exp(ev_n - top) + math.exp(ev_e - top))
-    return ("normal" if ev_n > ev_e else "exponential"), p
-
-
-def _winner_changes(key, frames, state: GroupState):
-    """Fold new readings into open days; close days the watermark has passed; emit winner changes.
-
-    Each incoming frame is first reduced to per-day moments with pandas, then
-    merged into the open days with the parallel-variance formula, so a busy
-    sensor costs one vectorised group-by per frame.
-    """
-    if state.exists:
-        days, ns, means, m2s, mins, last_day, last_winner = state.get
-        book = {d: [n, mu, m2, mn] for d, n, mu, m2, mn in zip(days, ns, means, m2s, mins)}
-    else:
-        book, last_day, last_winner = {}, None, None
-    if not state.hasTimedOut:
-        for pdf in frames:
-            if pdf.empty:
-                continue
-            days = pdf.groupby("day")["value"]
-            summary = days.agg(["count", "mean", "min"]).join(days.var(ddof=0).rename("var"))
-            for d, row in summary.iterrows():
-                n_b, mu_b, mn_b = int(row["count"]), float(row["mean"]), float(row["min"])
-                m2_b = float(row["var"]) * n_b if n_b > 1 else 0.0
-                d = int(d)
-                if d in book:
-                    n_a, mu_a, m2_a, mn_a = book[d]
-                    n = n_a + n_b
-                    delta = mu_b - mu_a
-                    book[d] = [n, mu_a + delta * n_b / n, m2_a + m2_b + delta * delta * n_a * n_b / n, min(mn_a, mn_b)]
-                else:
-                    book[d] = [n_b, mu_b, m2_b, mn_b]
-    watermark_day = state.getCurrentWatermarkMs() // _DAY_MS
-    out = []
-    for d in sorted(k for k in book if k + 1 <= watermark_day):
-        n, mu, m2, mn = book.pop(d)
-        winner, p = _day_winner(n, mu, m2, mn)
-        if last_winner is not None and winner != last_winner:
-            out.append((int(key[0]), pd.Timestamp(last_day * _DAY_MS, unit="ms"), pd.Timestamp(d * _DAY_MS, unit="ms"),
-                        last_winner, winner, float(p)))
-        last_day, last_winner = d, winner
-    keys = sorted(book)
-    state.update(([int(k) for k in keys], [int(book[k][0]) for k in keys], [float(book[k][1]) for k in keys],
-                  [float(book[k][2]) for k in keys], [float(book[k][3]) for k in keys],
-                  None if last_day is None else int(last_day), last_winner))
-    if keys:
-        state.setTimeoutTimestamp(int((keys[0] + 1) * _DAY_MS + 1))
-    yield pd.DataFrame(out, columns=[f.name for f in ALERT_SCHEMA])
 
 
 def monitor_winner_changes_stream(spark: SparkSession, source: str, sensors_path: str, out_dir: str,
                                   watermark: str = WATERMARK, max_files_per_trigger: int | None = None) -> DataFrame:
     """Alert whenever a sensor's winning value model differs from its previous final daily window.
 
-    A per-sensor state keeps running statistics of the days that are still
-    open; once the watermark passes the end of a day, that day's winner
-    (normal against exponential evidence of its values) is compared with
-    the sensor's previous final day.  State holds only the open days, about
-    the watermark delay's worth.  Returns all alerts written so far.
+    The stream yields each sensor's UTC day once the watermark has passed it.
+    A batch compares its days with one another and with the last day of each
+    sensor, which the batch before has written beside its alerts.  Returns all
+    alerts written so far.
     """
     r = _monitored(spark, source, sensors_path, watermark, max_files_per_trigger)
-    values = r.filter(F.col("value").isNotNull() & ~F.isnan("value")).select(
-        "sensor_id", "ts", F.floor(F.unix_millis("ts") / _DAY_MS).alias("day"), "value")  # the UTC day, in any session
-    alerts = values.groupBy("sensor_id").applyInPandasWithState(
-        _winner_changes, ALERT_SCHEMA, _ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    run_available(alerts, f"{out_dir}/_checkpoint", f"{out_dir}/alerts", "append")
+    values = r.filter(F.col("value").isNotNull() & ~F.isnan("value"))
+    columns = ["sensor_id", "window_start", "winner", "p_normal"]
+    by_day = Window.partitionBy("sensor_id").orderBy("window_start")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        days = batch.select(*columns, F.lit(True).alias("new"))
+        if batch_id:
+            last = session.read.parquet(f"{out_dir}/last_days/batch_id={batch_id - 1}")
+            days = days.unionByName(last.withColumn("new", F.lit(False)))
+        days = days.select(
+            "*", F.lag("window_start").over(by_day).alias("prev_window_start"), F.lag("winner").over(by_day).alias("prev_winner"),
+            F.lead("window_start").over(by_day).isNull().alias("latest")).persist()
+        try:
+            days.filter("new AND winner <> prev_winner").select(*ALERT_SCHEMA.names).write.mode("overwrite").parquet(
+                f"{out_dir}/alerts/batch_id={batch_id}")
+            days.filter("latest").select(*columns).write.mode("overwrite").parquet(f"{out_dir}/last_days/batch_id={batch_id}")
+        finally:
+            days.unpersist()
+
+    run_available(daily_windows(values), f"{out_dir}/_checkpoint", f"{out_dir}/alerts", "append", write)
     return read_appended(spark, f"{out_dir}/alerts", ALERT_SCHEMA)
 
 

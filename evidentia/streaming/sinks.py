@@ -39,18 +39,35 @@ def read_latest(spark: SparkSession, path: str, schema: T.StructType, key: list[
     return rows.withColumn("_r", F.row_number().over(latest)).filter(F.col("_r") == 1).drop("_r", "batch_id")
 
 
-def run_available(query_builder, checkpoint: str, sink: str, output_mode: str) -> None:
+def _fail_on_late_rows(progress: list[dict]) -> None:
+    late = sum(op["numRowsDroppedByWatermark"] for p in progress for op in p["stateOperators"])
+    if late:
+        raise RuntimeError(f"{late} rows came later than the watermark allows: start again with a longer delay and a new folder")
+
+
+def run_available(query_builder, checkpoint: str, sink: str, output_mode: str,
+                  write: Callable[[DataFrame, int], None] | None = None) -> None:
     """Run a streaming query over everything available now, then stop.
 
     Restarting with the same checkpoint continues where the last run ended.
+    The run fails if the watermark made it drop a row.  ``write`` replaces the
+    plain batch-keyed sink.
     """
-    q = (
+    write = write or batch_writer(sink)
+    running = []
+
+    def checked(batch: DataFrame, batch_id: int) -> None:
+        # Spark keeps only the latest progress reports, so each batch looks at the one before.
+        if running and running[0].lastProgress:
+            _fail_on_late_rows([running[0].lastProgress])
+        write(batch, batch_id)
+
+    running.append(
         query_builder.writeStream.outputMode(output_mode)
-        .foreachBatch(batch_writer(sink))
+        .foreachBatch(checked)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    running[0].awaitTermination()
+    _fail_on_late_rows(running[0].recentProgress)

@@ -6,6 +6,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from evidentia.plans.reference_sql import (
     EVIDENCE_MONITOR_RUNNING,
@@ -77,6 +78,52 @@ def test_monitors_survive_restart(spark, data_root, scratch, scale):
     assert (alerts.filter("prev_winner = winner").count()) == 0
 
 
+def _write_readings(path, days, first_id):
+    """One file of invented readings of sensor 1: per (day, kind), 40 values that fit one of the two models."""
+    spread = {"normal": [100 + 0.1 * (i % 5) for i in range(40)], "exponential": [0.01 * 1.2 ** i for i in range(40)]}
+    rows = []
+    for day, kind in days:
+        start = pd.Timestamp("2026-03-01", tz="UTC") + pd.Timedelta(days=day)
+        rows += [(1, start + pd.Timedelta(minutes=36 * i), v) for i, v in enumerate(spread[kind])]
+    df = pd.DataFrame(rows, columns=["sensor_id", "ts", "value"])
+    df["reading_id"] = range(first_id, first_id + len(df))
+    df = df.assign(received_ts=df["ts"], pulses=1, quality="ok", firmware="1")
+    df = df.astype({"pulses": "int32", "ts": "datetime64[us, UTC]", "received_ts": "datetime64[us, UTC]"})
+    df.to_parquet(path, index=False)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_winner_changes_of_a_planted_series(spark, scratch, zone):
+    live, sensors, out = (os.path.join(scratch, name) for name in ("live", "sensors.parquet", "out"))
+    os.makedirs(live)
+    pd.DataFrame({"sensor_id": [1]}).to_parquet(sensors)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        _write_readings(f"{live}/a.parquet", [(0, "normal"), (1, "normal"), (2, "exponential"), (20, "exponential")], 0)
+        streams.monitor_winner_changes_stream(spark, live, sensors, out)
+        _write_readings(f"{live}/b.parquet", [(21, "normal"), (22, "normal"), (50, "exponential")], 1000)
+        alerts = streams.monitor_winner_changes_stream(spark, live, sensors, out)
+        day = (F.unix_seconds("window_start") - F.lit(1772323200)) / 86400  # days since 2026-03-01 UTC
+        got = alerts.select(day.alias("day"), "prev_winner", "winner").orderBy("day").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [tuple(r) for r in got] == [(2.0, "normal", "exponential"), (21.0, "exponential", "normal")]
+
+
+def test_late_readings_stop_windows_but_count_in_the_running_monitor(spark, scratch):
+    live, sensors = os.path.join(scratch, "live"), os.path.join(scratch, "sensors.parquet")
+    os.makedirs(live)
+    pd.DataFrame({"sensor_id": [1]}).to_parquet(sensors)
+    _write_readings(f"{live}/a.parquet", [(0, "normal"), (40, "normal")], 0)
+    streams.monitor_windows(spark, live, sensors, f"{scratch}/windows")
+    streams.monitor_running(spark, live, sensors, f"{scratch}/running")
+    _write_readings(f"{live}/b.parquet", [(1, "normal")], 1000)
+    assert streams.monitor_running(spark, live, sensors, f"{scratch}/running").first()["n"] == 120
+    with pytest.raises(Exception, match="later than the watermark"):
+        streams.monitor_windows(spark, live, sensors, f"{scratch}/windows")
+
+
 def test_unknown_sensors_are_set_aside(spark, data_root, scratch):
     data_dir = os.path.join(data_root, "odd")
     out = os.path.join(scratch, "ingest")
