@@ -18,10 +18,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from evidentia.functions.evidence import beta_bernoulli, gamma_poisson, normal_gamma
+from evidentia.functions.evidence import beta_bernoulli, gamma_exponential, gamma_poisson, normal_gamma
 from evidentia.functions.special import log_factorial
 
-FAMILIES = ("bernoulli", "poisson", "normal")
+FAMILIES = ("bernoulli", "poisson", "exponential", "normal")
 
 
 def bucket_stats(df: DataFrame, by: list[str], bucket: Column, x: Column, family: str) -> DataFrame:
@@ -32,7 +32,7 @@ def bucket_stats(df: DataFrame, by: list[str], bucket: Column, x: Column, family
     if family not in FAMILIES:
         raise ValueError(f"family must be one of {FAMILIES}")
     base = df.select(*by, bucket.alias("bucket"), x.alias("x")).filter(F.col("bucket").isNotNull())
-    if family == "bernoulli":
+    if family in ("bernoulli", "exponential"):
         aggs = [F.count("x").alias("n"), F.sum(F.col("x").cast("double")).alias("s")]
     elif family == "poisson":
         aggs = [F.count("x").alias("n"), F.sum(F.col("x").cast("double")).alias("s"),
@@ -46,6 +46,8 @@ def _evidence(family: str, n: Column, s: Column | None = None, lf: Column | None
               mean: Column | None = None, m2: Column | None = None) -> Column:
     if family == "bernoulli":
         return beta_bernoulli(n, s)
+    if family == "exponential":
+        return gamma_exponential(n, s)
     if family == "poisson":
         return gamma_poisson(n, s, lf)
     return normal_gamma(n, mean, m2)
@@ -63,7 +65,7 @@ def change_point(stats: DataFrame, by: list[str], family: str) -> DataFrame:
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*by)
     s = stats.withColumn("n_buckets", F.count(F.lit(1)).over(whole).cast("int"))
-    if family in ("bernoulli", "poisson"):
+    if family != "normal":
         cols = ["n", "s"] + (["lf"] if family == "poisson" else [])
         for c in cols:
             s = s.withColumn(f"tot_{c}", F.sum(c).over(whole)).withColumn(

@@ -20,6 +20,7 @@ from evidentia.functions.evidence import beta_bernoulli, gamma_exponential, gamm
 from evidentia.functions.ranking import rank_in_row
 from evidentia.functions.special import log_factorial
 from evidentia.operators import categorical, changepoint, compare, criteria, crossval, gram, latent, linear, logistic
+from evidentia.operators.pooling import normal_pooling_test
 from evidentia.operators.pooling import pooling_test as pooled
 
 FAMILIES = ("bernoulli", "poisson", "exponential", "normal")
@@ -134,12 +135,13 @@ def compare_models(evidence: DataFrame, by: list[str], model_prior: str | None =
 
 def pooling_test(df: DataFrame, x: str, arm: str, by: list[str], family: str) -> DataFrame:
     """Log Bayes factor that arms differ against one shared parameter, per group (A/B/n test)."""
-    if family == "normal":
-        raise ValueError("pooling needs additive statistics: use bernoulli, poisson or exponential")
     src, keys = _groups(df.filter(F.col(x).isNotNull() & F.col(arm).isNotNull()), by)
     stats = src.groupBy(*keys, arm).agg(*family_stats(src, x, keys, [family]))
-    cols = ["n"] + [c for c in stats.columns if c.startswith("_s_") or c.startswith("_lf_")]
-    out = pooled(stats, keys, cols, lambda c: _select_family(family, c))
+    if family == "normal":
+        out = normal_pooling_test(stats.withColumnsRenamed({"_mean": "mean", "_m2": "m2"}), keys)
+    else:
+        cols = ["n"] + [c for c in stats.columns if c.startswith("_s_") or c.startswith("_lf_")]
+        out = pooled(stats, keys, cols, lambda c: _select_family(family, c))
     out = out.select(*keys, "n", "n_arms", "log_bf_differ")
     return out if by else out.drop(_ALL)
 
@@ -314,8 +316,7 @@ def change_point(df: DataFrame, x: str, ts: str, bucket: str, by: list[str], fam
 
     src = df.filter(F.col(x).isNotNull())
     b = utc_day(src, ts) if bucket == "day" else F.col(bucket)
-    value = _checked(F.col(x), family) if family != "exponential" else F.col(x)
-    stats = changepoint.bucket_stats(src, by, b, value, family)
+    stats = changepoint.bucket_stats(src, by, b, _checked(F.col(x), family), family)
     return changepoint.change_point(stats, by, family).select(*by, "change_bucket", "score", "posterior")
 
 

@@ -30,8 +30,8 @@ from evidentia.operators.categorical import dirichlet_evidence, independence_tes
 from evidentia.operators.changepoint import bucket_stats, change_point
 from evidentia.operators.crossval import cv_additive, cv_normal
 from evidentia.operators.moments import real_moments
-from evidentia.operators.pooling import pooling_test
-from evidentia.sources.tables import read_table, run_dir, write_table
+from evidentia.operators.pooling import categorical_pooling_test, normal_pooling_test, pooling_test
+from evidentia.sources.tables import read_latest_version, read_table, run_dir, write_next_version, write_table
 from evidentia.sources.trials import (
     clean_text,
     clean_trials,
@@ -159,6 +159,34 @@ def spend_pooling_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pooling(_spend_stats(trials_of(spark, data_dir), KEYS), ["n", "s"], _exponential)
 
 
+def revenue_pooling_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log Bayes factor that arms differ in revenue: in the share of paying trials or in log spend of those."""
+    pays = F.col("spend") > 0
+    amount = F.when(pays, F.log("spend"))
+    arms = trials_of(spark, data_dir).filter(valid_spend()).groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(pays).alias("s"),
+        F.avg(amount).alias("mean"), (F.var_pop(amount) * F.count_if(pays)).alias("m2"))
+    share = pooling_test(arms, ["experiment_id"], ["n", "s"], _bernoulli, out="log_bf_share")
+    amounts = normal_pooling_test(arms, ["experiment_id"], n="s", out="log_bf_amount").select("experiment_id", "log_bf_amount")
+    return share.join(amounts, "experiment_id").select(
+        "experiment_id", "n", F.col("s").alias("n_paying"), "log_bf_share", "log_bf_amount",
+        (F.col("log_bf_share") + F.col("log_bf_amount")).alias("log_bf_differ"))
+
+
+def covariate_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log Bayes factor that arms differ in their mix of device, channel, country or segment.
+
+    Randomised arms should not differ, so a high value exposes a broken split.
+    """
+    values = F.inline(F.array(*[F.struct(F.lit(c).alias("attribute"), clean_text(F.col(c)).alias("value"))
+                                for c in ("device", "channel", "country", "segment")]))
+    counts = trials_of(spark, data_dir).select(*KEYS, values).filter(F.col("value").isNotNull()).groupBy(
+        *KEYS, "attribute", "value").agg(F.count(F.lit(1)).alias("c"))
+    levels = counts.groupBy("attribute").agg(F.count_distinct("value").alias("levels"))
+    out = categorical_pooling_test(counts.join(levels, "attribute"), ["experiment_id", "attribute"], "arm", "value", "levels")
+    return out.withColumn("p_differ", 1.0 / (1.0 + F.exp(-F.col("log_bf_differ"))))
+
+
 def experiment_readout_frame(t: DataFrame) -> DataFrame:
     """Readout rows from cleaned trials that carry the experiment prior."""
     stats = _conversions(t).groupBy(*KEYS).agg(
@@ -229,17 +257,16 @@ def cumulative_conversion_frame(t: DataFrame) -> DataFrame:
     conv = _conversions(t).withColumn("day", utc_day(t, "ts"))
     daily = conv.groupBy("experiment_id", "arm", "day").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("converted").cast("long")).alias("s"))
-    days = daily.select("experiment_id", "day").distinct()
-    arms = daily.select("experiment_id", "arm").distinct()
-    grid = days.join(arms, "experiment_id")
-    filled = grid.join(daily, ["experiment_id", "arm", "day"], "left").fillna(0, ["n", "s"])
-    running = Window.partitionBy("experiment_id", "arm").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    cum = filled.withColumn("cn", F.sum("n").over(running)).withColumn("cs", F.sum("s").over(running))
-    per_day = cum.groupBy("experiment_id", "day").agg(
-        F.sum("cn").alias("n_cum"),
-        F.sum("cs").alias("conversions"),
-        F.sum(beta_bernoulli(F.col("cn"), F.col("cs"))).alias("_arms"),
-    )
+    # A day changes only the evidence of the arms it has trials of, so running
+    # sums of the changes give each day's total without a row per day and arm.
+    by_arm = Window.partitionBy("experiment_id", "arm").orderBy("day")
+    running = by_arm.rowsBetween(Window.unboundedPreceding, 0)
+    arms = daily.withColumn("_ev", beta_bernoulli(F.sum("n").over(running), F.sum("s").over(running)))
+    changes = arms.withColumn("_change", F.col("_ev") - F.lag("_ev", 1, 0.0).over(by_arm)).groupBy("experiment_id", "day").agg(
+        *[F.sum(c).alias(c) for c in ("n", "s", "_change")])
+    so_far = Window.partitionBy("experiment_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    per_day = changes.select("experiment_id", "day", F.sum("n").over(so_far).alias("n_cum"),
+                             F.sum("s").over(so_far).alias("conversions"), F.sum("_change").over(so_far).alias("_arms"))
     return per_day.select(
         "experiment_id", "day", "n_cum", "conversions",
         (F.col("_arms") - beta_bernoulli(F.col("n_cum"), F.col("conversions"))).alias("log_bf_differ"),
@@ -280,6 +307,13 @@ def conversion_change_point(spark: SparkSession, data_dir: str) -> DataFrame:
     return cp.select(*KEYS, F.col("change_bucket").alias("change_day"), "score", "posterior")
 
 
+def spend_change_point(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment and arm: posterior over no change and each change day of the size of purchases."""
+    t = _converted_spend(trials_of(spark, data_dir))
+    cp = change_point(bucket_stats(t, KEYS, utc_day(t, "ts"), F.col("spend"), "exponential"), KEYS, "exponential")
+    return cp.select(*KEYS, F.col("change_bucket").alias("change_day"), "score", "posterior")
+
+
 # ---------------------------------------------------------------- predictive scores
 
 def conversion_cv_score(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
@@ -469,17 +503,16 @@ def merge_stats(stored: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def merge_sufficient_stats(stats_path: str, new_trials: DataFrame, out_path: str) -> DataFrame:
-    """Fold a batch of cleaned trials into a stored statistics table.
+def merge_sufficient_stats(stats_dir: str, new_trials: DataFrame) -> DataFrame:
+    """Fold a batch of cleaned trials into a stored statistics table and return its new version.
 
-    Only the stored statistics (one row per arm) and the new trials are read;
-    old trials are not rescanned.  The merged table is written to
-    ``out_path`` (a new version next to the stored one) and returned.
+    ``stats_dir`` holds numbered versions of the table.  Only the latest one
+    (one row per arm) and the new trials are read; old trials are not rescanned.
+    The batch must hold trials that no earlier batch has counted: sums can't
+    tell a correction of an old trial from a new one.
     """
-    spark = new_trials.sparkSession
-    stored = spark.read.parquet(stats_path)
-    merged = merge_stats(stored, sufficient_stats_frame(new_trials))
-    return write_table(merged, out_path)
+    stored, batch = read_latest_version(new_trials.sparkSession, stats_dir), sufficient_stats_frame(new_trials)
+    return write_next_version(batch if stored is None else merge_stats(stored, batch), stats_dir)
 
 
 # ---------------------------------------------------------------- ingest and quarantine

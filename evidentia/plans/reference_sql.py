@@ -92,6 +92,49 @@ SELECT experiment_id, sum(n)::BIGINT AS n, count(*)::INTEGER AS n_arms,
 FROM a GROUP BY experiment_id
 """
 
+REVENUE_POOLING_TEST = TRIAL_CTES + """
+, x AS (SELECT experiment_id, arm, spend, CASE WHEN spend > 0 THEN ln(spend) END AS l FROM t WHERE isfinite(spend) AND spend >= 0),
+g AS (
+    SELECT experiment_id, arm, count(*) AS n, count(l) AS p, coalesce(avg(l), 0) AS m, coalesce(var_pop(l), 0) AS v
+    FROM x GROUP BY GROUPING SETS ((experiment_id, arm), (experiment_id))
+),
+e AS (
+    SELECT *, lgamma(1 + p) + lgamma(1 + n - p) - lgamma(2 + n) AS share,
+           lgamma(1 + p / 2) - (1 + p / 2) * ln(1 + p * v / 2 + p * m * m / (2 * (1 + p))) - p * ln(2 * pi()) / 2 - ln(1 + p) / 2 AS amount
+    FROM g
+),
+b AS (
+    SELECT experiment_id, max(n)::BIGINT AS n, max(p)::BIGINT AS n_paying,
+           sum(CASE WHEN arm IS NULL THEN -share ELSE share END) AS log_bf_share,
+           sum(CASE WHEN arm IS NULL THEN -amount ELSE amount END) AS log_bf_amount
+    FROM e GROUP BY experiment_id
+)
+SELECT *, log_bf_share + log_bf_amount AS log_bf_differ FROM b
+"""
+
+COVARIATE_BALANCE_CHECK = TRIAL_CTES + r"""
+, long AS (
+    SELECT experiment_id, arm, attribute, lower(regexp_replace(value, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS value
+    FROM (SELECT experiment_id, arm, device, channel, country, segment FROM t)
+    UNPIVOT (value FOR attribute IN (device, channel, country, segment))
+),
+k AS (SELECT attribute, count(DISTINCT value) AS k FROM long GROUP BY attribute),
+c AS (
+    SELECT experiment_id, attribute, arm, value, count(*) AS c
+    FROM long GROUP BY GROUPING SETS ((experiment_id, attribute, arm, value), (experiment_id, attribute, value))
+),
+d AS (
+    SELECT experiment_id, attribute, arm, sum(c) AS n, lgamma(any_value(k)) - lgamma(any_value(k) + sum(c)) + sum(lgamma(1 + c)) AS d
+    FROM c JOIN k USING (attribute) GROUP BY experiment_id, attribute, arm
+),
+b AS (
+    SELECT experiment_id, attribute, max(n)::BIGINT AS n, count(arm)::INTEGER AS n_arms,
+           sum(CASE WHEN arm IS NULL THEN -d ELSE d END) AS log_bf_differ
+    FROM d GROUP BY experiment_id, attribute
+)
+SELECT *, CASE WHEN log_bf_differ < -700 THEN 0 ELSE 1 / (1 + exp(-log_bf_differ)) END AS p_differ FROM b
+"""
+
 EXPERIMENT_READOUT = TRIAL_CTES + """
 , a AS (
     SELECT experiment_id, arm, any_value(pa) AS pa, any_value(pb) AS pb, count(*) AS n, sum(converted)::DOUBLE AS s
@@ -380,6 +423,13 @@ CONVERSION_CHANGE_POINT = TRIAL_CTES + """
 )
 """ + _change_point("experiment_id, arm", lambda n, s, q: _bern(n, s))
 
+SPEND_CHANGE_POINT = TRIAL_CTES + """
+, buckets AS (
+    SELECT experiment_id, arm, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n, sum(spend) AS s, 0.0 AS q
+    FROM t WHERE converted = 1 AND isfinite(spend) AND spend >= 0 GROUP BY ALL
+)
+""" + _change_point("experiment_id, arm", lambda n, s, q: f"(lgamma(1 + {n}) - (1 + {n}) * ln(1 + {s}))")
+
 READING_CTES = """
 WITH r AS (
     SELECT DISTINCT reading_id, sensor_id, ts, value, pulses FROM readings
@@ -569,6 +619,26 @@ SELECT study, model, count(*)::BIGINT AS n_obs, max(s)::INTEGER AS n_draws, sum(
 FROM pw GROUP BY study, model
 """
 
+DRAWS_CONVERGENCE = """
+WITH c AS (
+    SELECT study, model, obs_id, chain, count(*) AS n, avg(log_lik) AS m, var_samp(log_lik) AS v
+    FROM (SELECT DISTINCT study, model, obs_id, chain, draw, log_lik FROM draws) GROUP BY ALL
+),
+o AS (
+    SELECT study, model, obs_id, min(n) AS n, avg(v) AS w, var_samp(m) AS b
+    FROM c WHERE n >= 2 GROUP BY ALL HAVING count(*) >= 2
+),
+r AS (
+    SELECT study, model, obs_id, CASE WHEN w > 0 THEN sqrt((n - 1) / n + b / w) ELSE 'infinity'::DOUBLE END AS rhat
+    FROM o WHERE w > 0 OR b > 0
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY study, model ORDER BY rhat DESC, obs_id) AS rk,
+                  count(*) OVER (PARTITION BY study, model) AS n_obs FROM r)
+SELECT k.study, k.model, coalesce(n_obs, 0)::BIGINT AS n_obs, rhat AS worst_rhat, obs_id AS worst_obs_id
+FROM (SELECT DISTINCT study, model FROM draws) k
+LEFT JOIN ranked ON ranked.study = k.study AND ranked.model = k.model AND rk = 1
+"""
+
 WAIC_DIFFERENCES = POINTWISE_DRAWS + """
 , e AS (SELECT study, model, obs_id, lppd - p AS e FROM pw),
 tot AS (
@@ -693,6 +763,10 @@ REFERENCE_SQL: dict[str, str] = {
     "conversion_pooling_test": CONVERSION_POOLING_TEST,
     "action_count_pooling_test": ACTION_COUNT_POOLING_TEST,
     "spend_pooling_test": SPEND_POOLING_TEST,
+    "revenue_pooling_test": REVENUE_POOLING_TEST,
+    "covariate_balance_check": COVARIATE_BALANCE_CHECK,
+    "spend_change_point": SPEND_CHANGE_POINT,
+    "draws_convergence": DRAWS_CONVERGENCE,
     "experiment_readout": EXPERIMENT_READOUT,
     "trial_readout_stream": EXPERIMENT_READOUT,
     "spend_family_selection": SPEND_FAMILY_SELECTION,

@@ -70,3 +70,26 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def _latest_version(spark: SparkSession, base: str) -> int:
+    """Number of the newest complete version of a table kept as ``version=N`` folders; 0 if there is none."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(base)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return 0
+    versions = [int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(jvm_path)
+                if s.getPath().getName().startswith("version=") and
+                fs.exists(spark._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+    return max(versions, default=0)
+
+
+def read_latest_version(spark: SparkSession, base: str) -> DataFrame | None:
+    """The newest complete version of a versioned table, or None."""
+    version = _latest_version(spark, base)
+    return spark.read.parquet(f"{base}/version={version}") if version else None
+
+
+def write_next_version(df: DataFrame, base: str) -> DataFrame:
+    """Write ``df`` as the next version of a table, so readers never see a half-written one."""
+    return write_table(df, f"{base}/version={_latest_version(df.sparkSession, base) + 1}")

@@ -133,3 +133,19 @@ def test_monitor_evidence_stream_equals_batch(spark, data_root, scratch):
     e = {tuple(r[k] for k in key): r["posterior"] for r in expected.collect()}
     assert a.keys() == e.keys()
     assert all(abs(a[k] - e[k]) < 1e-9 for k in a)
+
+
+def test_normal_pooling_is_the_gain_of_separate_arms(spark):
+    rows = [("a", 100.0), ("a", 101.5), ("a", 99.0), ("b", 104.0), ("b", 106.0)]
+    df = spark.createDataFrame(rows, "arm string, x double")
+    separate = sum(r["log_evidence"] for r in sel.normal_evidence(df, "x", ["arm"]).collect())
+    expected = separate - val(sel.normal_evidence(df, "x", []))
+    got = sel.pooling_test(df, "x", "arm", [], "normal").first()
+    assert (got["n"], got["n_arms"]) == (5, 2) and got["log_bf_differ"] == pytest.approx(expected, rel=1e-9)
+
+
+def test_exponential_change_point_scores_both_sides(spark):
+    df = spark.createDataFrame([(0, 1.0), (0, 2.0), (1, 30.0)], "b int, x double")
+    got = {r["change_bucket"]: r["score"] for r in sel.change_point(df, "x", "", "b", [], "exponential").collect()}
+    assert got[1] == pytest.approx(sum(r["log_evidence"] for r in sel.exponential_evidence(df, "x", ["b"]).collect()))
+    assert got[None] == pytest.approx(val(sel.exponential_evidence(df, "x", [])))

@@ -6,7 +6,7 @@ import pandas as pd
 
 from evidentia.plans import experiments, studies
 from evidentia.plans.reference_sql import SNAPSHOT_SUFFICIENT_STATS, UPSERT_MODEL_REPORTS
-from evidentia.sources.tables import read_table
+from evidentia.sources.tables import read_latest_version, read_table
 from tests.compare import assert_same, duck
 
 
@@ -45,7 +45,6 @@ def test_merge_stats_equals_snapshot(spark, data_root, scratch):
     cleaned = experiments.trials_of(spark, data_dir)
     cut = F.lit("2026-04-15 00:00:00").cast("timestamp")
     stored = os.path.join(scratch, "stored")
-    experiments.sufficient_stats_frame(cleaned.filter(F.col("received_ts") < cut)).write.parquet(stored)
-    merged = experiments.merge_sufficient_stats(stored, cleaned.filter(F.col("received_ts") >= cut),
-                                                os.path.join(scratch, "merged"))
-    assert_same(merged.toPandas(), duck(data_dir, SNAPSHOT_SUFFICIENT_STATS), ["experiment_id", "arm"], 1e-9, 1e-7)
+    experiments.merge_sufficient_stats(stored, cleaned.filter(F.col("received_ts") < cut))
+    experiments.merge_sufficient_stats(stored, cleaned.filter(F.col("received_ts") >= cut))
+    assert_same(read_latest_version(spark, stored).toPandas(), duck(data_dir, SNAPSHOT_SUFFICIENT_STATS), ["experiment_id", "arm"], 1e-9, 1e-7)
