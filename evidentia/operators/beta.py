@@ -155,6 +155,23 @@ def prob_greater(a1: np.ndarray, b1: np.ndarray, a2: np.ndarray, b2: np.ndarray,
     return out
 
 
+def best_of(a: np.ndarray, b: np.ndarray, points: int = 801) -> tuple[np.ndarray, np.ndarray]:
+    """For independent Beta(a_i, b_i) rates: P(rate i is the highest), and E(highest rate) - E(rate i).
+
+    Integrates over the union of one grid per rate (+-9 standard deviations),
+    so narrow and wide posteriors are both resolved.
+    """
+    mean = a / (a + b)
+    sd = np.sqrt(mean * (1 - mean) / (a + b + 1))
+    grids = [np.linspace(max(0.0, m - 9 * s), min(1.0, m + 9 * s), points) for m, s in zip(mean, sd)]
+    x = np.unique(np.concatenate([[0.0, 1.0], *grids]))
+    cdf = np.array([beta_cdf(x, np.full_like(x, p), np.full_like(x, q)) for p, q in zip(a, b)])
+    others = np.array([np.delete(cdf, i, axis=0).prod(axis=0) for i in range(len(a))])
+    best = (np.diff(cdf, axis=1) * (others[:, 1:] + others[:, :-1]) / 2).sum(axis=1)
+    highest = 1.0 - np.trapezoid(cdf.prod(axis=0), x)
+    return best / best.sum(), np.maximum(highest - mean, 0.0)
+
+
 @F.pandas_udf(T.DoubleType())
 def beta_quantile_025(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(beta_ppf(0.025, a.to_numpy(float), b.to_numpy(float)))

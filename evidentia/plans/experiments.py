@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from evidentia.functions.evidence import (
 from evidentia.functions.ranking import rank_in_row
 from evidentia.functions.special import lgamma, log_factorial
 from evidentia.functions.timecols import utc_day
-from evidentia.operators.beta import beta_prob_greater, beta_quantile_025, beta_quantile_975
+from evidentia.operators.beta import best_of, beta_prob_greater, beta_quantile_025, beta_quantile_975
 from evidentia.operators.categorical import dirichlet_evidence, independence_test
 from evidentia.operators.changepoint import bucket_stats, change_point
 from evidentia.operators.crossval import cv_additive, cv_normal
@@ -387,6 +388,27 @@ def prob_arm_beats_control(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def best_arm_decision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arm: probability of the best conversion rate, expected loss of shipping it, and whether to ship it.
+
+    The arm with the highest posterior mean ships; ties go to the first planned arm.
+    """
+    arms = _conversions(trials_of(spark, data_dir, arm_info=True)).groupBy(*KEYS, "arm_index", "prior_a", "prior_b").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("converted").cast("long")).alias("conversions"))
+
+    def decide(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("arm_index", ignore_index=True)
+        a = (pdf["prior_a"] + pdf["conversions"]).to_numpy(float)
+        b = (pdf["prior_b"] + pdf["n"] - pdf["conversions"]).to_numpy(float)
+        best, loss = best_of(a, b)
+        return pdf[[*KEYS, "n", "conversions"]].assign(
+            prob_best=best, expected_loss=loss, ship=pdf.index == (a / (a + b)).argmax())
+
+    # One row per arm: an experiment's frame is as long as its list of arms.
+    return arms.groupBy("experiment_id").applyInPandas(
+        decide, "experiment_id long, arm string, n long, conversions long, prob_best double, expected_loss double, ship boolean")
+
+
 def sample_ratio_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per experiment: log Bayes factor that the realised arm allocation departs from the plan.
 

@@ -99,6 +99,30 @@ def test_beta_cdf_against_integration():
             assert beta_cdf(np.array([x]), np.array([a]), np.array([b]))[0] == pytest.approx(approx, abs=1e-5)
 
 
+def test_best_arm_against_draws(spark, data_root):
+    rng = np.random.default_rng(1)
+    priors = pd.read_parquet(os.path.join(data_root, "odd", "experiments.parquet")).set_index("experiment_id")["prior"]
+    got = experiments.best_arm_decision(spark, os.path.join(data_root, "odd")).toPandas()
+    assert len(got)
+    for experiment, rows in got.groupby("experiment_id"):
+        a, b = (float(priors[experiment][k]) if pd.notna(priors[experiment][k]) else 1.0 for k in "ab")
+        a, b = a + rows["conversions"].to_numpy(), b + (rows["n"] - rows["conversions"]).to_numpy()
+        draws = rng.beta(a, b, size=(40_000, len(rows)))
+        share = np.bincount(draws.argmax(axis=1), minlength=len(rows)) / len(draws)
+        assert np.allclose(rows["prob_best"], share, atol=0.015)
+        assert np.allclose(rows["expected_loss"], draws.max(axis=1).mean() - a / (a + b), atol=0.01)
+        assert rows["ship"].sum() == 1 and (a / (a + b))[rows["ship"].to_numpy()][0] == (a / (a + b)).max()
+
+
+def test_best_of_narrow_and_wide_rates():
+    from evidentia.operators.beta import best_of, prob_greater
+
+    a, b = np.array([2.0, 500_000.0]), np.array([3.0, 500_000.0])
+    best, loss = best_of(a, b)
+    assert best[0] == pytest.approx(prob_greater(a[:1], b[:1], a[1:], b[1:])[0], abs=1e-4)
+    assert loss[1] >= 0 and loss[0] - loss[1] == pytest.approx(0.1, abs=1e-9)
+
+
 def test_arm_conversion_interval(spark, data_root):
     rows = experiments.arm_conversion_interval(spark, os.path.join(data_root, "sf0.01")).collect()
     assert rows
