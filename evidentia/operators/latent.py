@@ -150,7 +150,7 @@ def _packed(vectors: DataFrame, by: list[str], vec: str, moments: DataFrame, see
 
 
 def _starting_means(blocks: DataFrame, groups: DataFrame, by: list[str], dim: int, count: int, base: str) -> DataFrame:
-    """Per group, ``count`` of its vectors, each drawn from all rows in proportion to the squared distance to those before."""
+    """Per group, ``count`` of its vectors: a random one, then always the row farthest from those before."""
     schema = T.StructType([groups.schema[c] for c in by] + [T.StructField("race", T.DoubleType()),
                                                             T.StructField("v", T.ArrayType(T.DoubleType()))])
 
@@ -160,10 +160,11 @@ def _starting_means(blocks: DataFrame, groups: DataFrame, by: list[str], dim: in
             for rec in pdf.to_dict("records"):
                 x = np.asarray(rec["x"], float).reshape(-1, dim)
                 chosen = np.asarray(rec["starts"], float).reshape(-1, dim)
-                dist = np.min([((x - c) ** 2).sum(axis=1) for c in chosen], axis=0) if len(chosen) else np.ones(len(x))
-                # The least of exponential times with these rates is a weighted draw, also across blocks.
-                with np.errstate(divide="ignore"):
-                    race = np.random.default_rng([rec["draw"], len(chosen)]).exponential(size=len(x)) / dist
+                # The row with the least value wins, here and between the blocks of a group.
+                if len(chosen):
+                    race = -np.min([((x - c) ** 2).sum(axis=1) for c in chosen], axis=0)
+                else:
+                    race = np.random.default_rng(rec["draw"]).random(len(x))
                 i = int(np.argmin(race))
                 out.append([*(rec[c] for c in by), float(race[i]), x[i].tolist()])
             yield pd.DataFrame(out, columns=schema.names)
@@ -181,7 +182,7 @@ def gaussian_mixture_bic(vectors: DataFrame, by: list[str], vec: str, dim: int,
     """Per group and K: the best log-likelihood found for a K-component full-covariance mixture, and BIC.
 
     K = 1 is the exact maximum (sample mean, population covariance).  Larger
-    K start from K rows spread over the group, with the group covariance.  EM
+    K start from K rows spread over the group, with a small round covariance.  EM
     runs on one random block of the group first, which saves most passes over the
     data, and then on all rows, until a step gains less than ``tol`` per row.  Component covariances
     get ``reg`` times the group's mean variance added to their diagonal, so a
@@ -222,9 +223,10 @@ def gaussian_mixture_bic(vectors: DataFrame, by: list[str], vec: str, dim: int,
         for pdf in batches:
             out = []
             for rec in pdf.to_dict("records"):
-                cov = np.asarray(rec["cov"], float)
-                floor = reg * max(float(np.trace(cov.reshape(dim, dim))) / dim, 1e-12)
-                cov = cov + floor * np.eye(dim).ravel()
+                variance = max(float(np.trace(np.asarray(rec["cov"], float).reshape(dim, dim))) / dim, 1e-12)
+                floor = reg * variance
+                # Narrow round components let the first step give each row to its nearest start.
+                cov = variance / 10.0 * np.eye(dim).ravel()
                 k = rec["k"]
                 params = np.concatenate([np.full(k, 1.0 / k), np.asarray(rec["starts"], float)[:k * dim], np.tile(cov, k)])
                 if rec["x"] is not None:
