@@ -58,3 +58,24 @@ def lgamma(x) -> Column:
 def log_factorial(k) -> Column:
     """ln(k!) for non-negative integer counts (lg(k + 1))."""
     return lgamma(_as_col(k).cast("double") + F.lit(1.0))
+
+
+def _shifted_up(x: Column, series, power: int) -> tuple[Column, Column]:
+    """``series`` at x + 10, and the terms 1 / (x + i)**power that lead there."""
+    return series(F.lit(1.0) / (x + F.lit(float(_SHIFT)))), sum(F.lit(1.0) / (x + F.lit(float(i))) ** power for i in range(_SHIFT))
+
+
+def digamma(x) -> Column:
+    """Derivative of ``lgamma`` for positive arguments."""
+    series, terms = _shifted_up(
+        _as_col(x).cast("double"),
+        lambda r: -F.log(r) - r / 2 - r**2 * (1 / 12 - r**2 * (1 / 120 - r**2 * (1 / 252 - r**2 / 240))), 1)
+    return series - terms
+
+
+def trigamma(x) -> Column:
+    """Second derivative of ``lgamma`` for positive arguments."""
+    series, terms = _shifted_up(
+        _as_col(x).cast("double"),
+        lambda r: r + r**2 / 2 + r**3 * (1 / 6 - r**2 * (1 / 30 - r**2 * (1 / 42 - r**2 / 30))), 2)
+    return series + terms

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,6 +85,49 @@ def pca_rank_table(moments: DataFrame, by: list[str], dim: int) -> DataFrame:
     return moments.select(*by, "n", "cov").mapInPandas(score, schema=T.StructType(key_fields + PCA_FIELDS))
 
 
+def low_rank_models(moments: DataFrame, by: list[str], dim: int) -> DataFrame:
+    """The probabilistic PCA model of the chosen rank, one row per group that has one.
+
+    Along ``axes`` the variance is the data's own; in all other directions it is
+    ``noise``.  ``log_peak`` is the log density at the mean.
+    """
+    fields = T.StructType.fromDDL("rank int, mean array<double>, noise double, log_peak double, axes array<struct<axis:array<double>,variance:double>>")
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for group in batch.to_dict("records"):
+                cov = np.asarray(group["cov"], float).reshape(dim, dim)
+                values, vectors = np.linalg.eigh((cov + cov.T) / 2.0)
+                values, vectors = values[::-1], vectors[:, ::-1]
+                for row in pca_ranks(int(group["n"]), values):
+                    if row["chosen"]:
+                        k = row["rank"]
+                        noise = float(values[k:].mean())
+                        log_det = float(np.log(values[:k]).sum()) + (dim - k) * math.log(noise)
+                        axes = [{"axis": vectors[:, i].tolist(), "variance": float(values[i])} for i in range(k)]
+                        out.append([*(group[c] for c in by), k, group["mean"], noise, -(dim * math.log(2 * math.pi) + log_det) / 2, axes])
+            yield pd.DataFrame(out, columns=[*by, *fields.names])
+
+    return moments.select(*by, "n", "mean", "cov").mapInPandas(fit, T.StructType([*(moments.schema[c] for c in by), *fields]))
+
+
+def squared_distance(vec: str) -> Column:
+    """Squared Mahalanobis distance of ``vec`` under the row's low-rank model; null without a model."""
+    def dot(a: Column, b: Column) -> Column:
+        return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+    away = F.zip_with(F.col(vec).cast("array<double>"), "mean", lambda x, m: x - m)
+    kept = F.aggregate("axes", F.lit(0.0), lambda total, a: total + dot(a["axis"], away) ** 2 * (1 / a["variance"] - 1 / F.col("noise")))
+    return dot(away, away) / F.col("noise") + kept
+
+
+def chi_square_tail(x: Column, freedom: int) -> Column:
+    """Chance that a chi-square variable with an even number of degrees of freedom exceeds ``x``."""
+    half = x / 2
+    return F.exp(-half) * sum(half**k / math.factorial(k) for k in range(freedom // 2))
+
+
 def _log_gauss(x: np.ndarray, mean: np.ndarray, cov: np.ndarray) -> np.ndarray:
     d = x.shape[1]
     try:

@@ -10,9 +10,9 @@ partial aggregation, so a hot experiment never lands whole in one task.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +32,7 @@ from evidentia.operators.changepoint import bucket_stats, change_point
 from evidentia.operators.crossval import cv_additive, cv_normal
 from evidentia.operators.moments import real_moments
 from evidentia.operators.pooling import categorical_pooling_test, normal_pooling_test, pooling_test
+from evidentia.operators.shrinkage import fit_beta_prior
 from evidentia.sources.tables import read_latest_version, read_table, run_dir, write_next_version, write_table
 from evidentia.sources.trials import (
     clean_text,
@@ -162,11 +163,18 @@ def spend_pooling_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_pooling_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log Bayes factor that arms differ in revenue: in the share of paying trials or in log spend of those."""
-    pays = F.col("spend") > 0
-    amount = F.when(pays, F.log("spend"))
-    arms = trials_of(spark, data_dir).filter(valid_spend()).groupBy(*KEYS).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(pays).alias("s"),
-        F.avg(amount).alias("mean"), (F.var_pop(amount) * F.count_if(pays)).alias("m2"))
+    return _revenue_pooling(trials_of(spark, data_dir).filter(valid_spend()).groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("n"), *_payments(F.col("spend"))))
+
+
+def _payments(spend: Column) -> list[Column]:
+    """Number of payments, and mean and centred sum of squares of their logs."""
+    pays = spend > 0
+    amount = F.when(pays, F.log(spend))
+    return [F.count_if(pays).alias("s"), F.avg(amount).alias("mean"), (F.var_pop(amount) * F.count_if(pays)).alias("m2")]
+
+
+def _revenue_pooling(arms: DataFrame) -> DataFrame:
     share = pooling_test(arms, ["experiment_id"], ["n", "s"], _bernoulli, out="log_bf_share")
     amounts = normal_pooling_test(arms, ["experiment_id"], n="s", out="log_bf_amount").select("experiment_id", "log_bf_amount")
     return share.join(amounts, "experiment_id").select(
@@ -409,6 +417,56 @@ def best_arm_decision(spark: SparkSession, data_dir: str) -> DataFrame:
         decide, "experiment_id long, arm string, n long, conversions long, prob_best double, expected_loss double, ship boolean")
 
 
+def shrunken_arm_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each arm's conversion rate, shrunk towards a Beta prior learned from all arms of all experiments.
+
+    The best of many arms is often a lucky one; the prior says how much arms
+    really vary.  Where they vary no more than chance, there is no prior and
+    every arm gets the overall rate.
+    """
+    arms = write_table(_conversion_stats(trials_of(spark, data_dir), KEYS), run_dir(spark, "arm_conversions"))
+    a, b, overall = fit_beta_prior(arms, "n", "s")
+    shrunk = F.lit(overall) if a is None else (F.col("s") + a) / (F.col("n") + (a + b))
+    return arms.select(
+        *KEYS, "n", F.col("s").alias("conversions"), (F.col("s") / F.col("n")).alias("raw_rate"),
+        shrunk.cast("double").alias("shrunk_rate"), F.lit(a).cast("double").alias("prior_a"), F.lit(b).cast("double").alias("prior_b"))
+
+
+def experiment_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per experiment: whether arms differ in its own metric, the leading arm and its lift, and the allocation check.
+
+    Trials are read once, into one row of statistics per arm; every test works on those.
+    """
+    base = out_dir or run_dir(spark, "experiment_scorecard")
+    experiments = read_table(spark, data_dir, "experiments")
+    kind = F.col("metric_kind")
+    value = (F.when((kind == "conversion") & valid_converted(), F.col("converted").cast("double"))
+             .when((kind == "engagement") & (F.col("n_actions") >= 0), F.col("n_actions").cast("double"))
+             .when((kind == "revenue") & valid_spend(), F.col("spend")))
+    trials = trials_of(spark, data_dir, arm_info=True).join(experiments.select("experiment_id", "metric_kind"), "experiment_id")
+    arms = write_table(trials.withColumn("value", value).groupBy(*KEYS, "arm_index", "metric_kind").agg(
+        F.count(F.lit(1)).alias("c"), F.count("value").alias("n"), F.sum("value").alias("total"),
+        F.sum(F.when(kind == "engagement", log_factorial("value"))).alias("lf"),
+        F.struct(*_payments(F.when(kind == "revenue", F.col("value")))).alias("payments")), f"{base}/arms")
+
+    used = arms.filter("n > 0")
+    of_kind = {k: used.filter(kind == k).withColumn("s", F.col("total")) for k in ("conversion", "engagement", "revenue")}
+    tests = [pooling_test(of_kind["conversion"], ["experiment_id"], ["n", "s"], _bernoulli),
+             pooling_test(of_kind["engagement"], ["experiment_id"], ["n", "s", "lf"], _poisson),
+             _revenue_pooling(of_kind["revenue"].select(*KEYS, "n", "payments.*"))]
+    differ = reduce(DataFrame.unionByName, [t.select("experiment_id", "n", "log_bf_differ") for t in tests])
+
+    mean = F.col("total") / F.col("n")
+    leaders = used.groupBy("experiment_id", "metric_kind").agg(
+        F.max_by(F.struct("arm", mean.alias("mean")), F.struct(mean, -F.col("arm_index"))).alias("lead"),
+        F.max(F.when(F.col("arm") == "control", mean)).alias("control"))
+    allocation = allocation_check(arms.select(*KEYS, "c"), planned_arms(experiments)).select("experiment_id", "p_mismatch")
+    card = leaders.join(differ, "experiment_id").join(allocation, "experiment_id").select(
+        "experiment_id", "metric_kind", "n", "log_bf_differ", (1.0 / (1.0 + F.exp(-F.col("log_bf_differ")))).alias("p_differ"),
+        F.col("lead.arm").alias("leading_arm"), (F.try_divide("lead.mean", "control") - 1.0).alias("lift"), "p_mismatch")
+    return write_table(card, f"{base}/scorecard")
+
+
 def sample_ratio_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per experiment: log Bayes factor that the realised arm allocation departs from the plan.
 
@@ -417,8 +475,11 @@ def sample_ratio_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     experiments = read_table(spark, data_dir, "experiments")
     t = clean_trials(read_table(spark, data_dir, "trials"), experiments)
-    counts = t.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("c"))
-    plan = planned_arms(experiments)
+    return allocation_check(t.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("c")), planned_arms(experiments))
+
+
+def allocation_check(counts: DataFrame, plan: DataFrame) -> DataFrame:
+    """The mismatch test from trial counts ``c`` per experiment and arm."""
     full = plan.join(counts, KEYS, "left").fillna(0, ["c"])
     g = full.groupBy("experiment_id").agg(
         F.sum("c").alias("n"),
@@ -582,17 +643,10 @@ def ingest_trials(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     base = out_dir or run_dir(spark, "ingest_trials")
     v = validated_trials(read_table(spark, data_dir, "trials"), read_table(spark, data_dir, "experiments"))
-    # Both outputs and the range sampling read the validated rows: keep them
-    # so the deduplication shuffle runs once.
-    v = v.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(
-            v.filter(F.col("reason").isNotNull()).select("trial_id", "experiment_id", "raw_arm", "reason"),
-            f"{base}/quarantine",
-        )
-        clean = v.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
-        spread = clean.repartitionByRange("experiment_id", "trial_id")
-        written = write_table(spread, f"{base}/trials", partition_by=["experiment_id"])
-    finally:
-        v.unpersist()
-    return written.select(*CLEAN_COLUMNS)
+    # Both outputs and the range sampling read the validated rows: written once,
+    # they survive lost executors and the deduplication shuffle runs once.
+    v = write_table(v, run_dir(spark, "validated_trials"))
+    write_table(v.filter(F.col("reason").isNotNull()).select("trial_id", "experiment_id", "raw_arm", "reason"), f"{base}/quarantine")
+    clean = v.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
+    spread = clean.repartitionByRange("experiment_id", "trial_id")
+    return write_table(spread, f"{base}/trials", partition_by=["experiment_id"]).select(*CLEAN_COLUMNS)

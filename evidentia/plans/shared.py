@@ -18,6 +18,7 @@ from evidentia.operators.linear import INTERCEPT, Candidate, linear_fits, subset
 from evidentia.operators.logistic import logistic_evidence
 from evidentia.operators.moments import real_moments
 from evidentia.operators.pooling import pooling_test
+from evidentia.operators.sequences import order_evidence, transition_counts
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -189,6 +190,15 @@ def label_quality_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("model", "n", "weights", "log_evidence", "posterior")
 
 
+def event_order_selection(spark: SparkSession, data_dir: str, longest: int = 2, folds: int = 5) -> DataFrame:
+    """How many preceding events help to predict a user's next event type, by evidence and by cross-validation over users."""
+    columns = ["user_id", "ts", "event_id", "event_type"]
+    events = _read(spark, data_dir, "events").select(*columns).dropna(subset=["user_id", "ts", "event_type"])
+    events = events.repartition("user_id").dropDuplicates(columns)
+    counts = transition_counts(events, "user_id", columns[1:], "event_type", F.pmod("user_id", F.lit(folds)), longest)
+    return order_evidence(spark, counts, longest, folds)
+
+
 def embedding_pca_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """BIC of probabilistic PCA at every rank of the shared embeddings, as one group."""
     emb = _read(spark, data_dir, "embeddings").select("embedding").filter(F.col("embedding").isNotNull())
