@@ -264,8 +264,12 @@ def prior_sensitivity_grid(spark: SparkSession, data_dir: str, grid: tuple[float
 def cumulative_conversion_frame(t: DataFrame) -> DataFrame:
     """Per experiment and day with used rows: cumulative n, conversions and pooling Bayes factor."""
     conv = _conversions(t).withColumn("day", utc_day(t, "ts"))
-    daily = conv.groupBy("experiment_id", "arm", "day").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("converted").cast("long")).alias("s"))
+    return cumulative_from_daily(conv.groupBy("experiment_id", "arm", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("converted").cast("long")).alias("s")))
+
+
+def cumulative_from_daily(daily: DataFrame) -> DataFrame:
+    """The same from each arm's trials ``n`` and conversions ``s`` per day."""
     # A day changes only the evidence of the arms it has trials of, so running
     # sums of the changes give each day's total without a row per day and arm.
     by_arm = Window.partitionBy("experiment_id", "arm").orderBy("day")
@@ -289,7 +293,11 @@ def cumulative_conversion_evidence(spark: SparkSession, data_dir: str) -> DataFr
 
 def first_decisive_day(spark: SparkSession, data_dir: str, threshold: float = math.log(10.0)) -> DataFrame:
     """Per experiment: the first day the cumulative Bayes factor is decisive either way."""
-    cum = cumulative_conversion_frame(trials_of(spark, data_dir))
+    return decisive_days(cumulative_conversion_frame(trials_of(spark, data_dir)), threshold)
+
+
+def decisive_days(cum: DataFrame, threshold: float = math.log(10.0)) -> DataFrame:
+    """The first decisive day of each experiment; its last day, without a decision, if there is none."""
     decisive = F.abs(F.col("log_bf_differ")) >= F.lit(threshold)
     info = F.struct("day", "log_bf_differ", "n_cum")
     g = cum.groupBy("experiment_id").agg(

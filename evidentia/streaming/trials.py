@@ -1,7 +1,7 @@
-"""Live experiment readout from a stream of trial records.
+"""Live experiment readout and early decisions from a stream of trial records.
 
 Trial records can be redelivered and corrected: the latest receipt of a
-trial is its truth.  A streaming aggregate keyed by trial_id keeps, in the
+trial is its truth.  Copies of a receipt are dropped as they arrive.  A streaming aggregate keyed by trial_id keeps, in the
 JVM state store, the receipts seen for each trial (a short list: the
 original and its corrections), each tagged with the time of the micro-batch
 that brought it.  For every trial touched by a micro-batch the sink compares
@@ -9,30 +9,24 @@ the latest receipt before the batch with the latest receipt after it and
 emits a retraction of the old contribution and the new one, so per-arm
 counts are replaced rather than added to.  The signed changes are folded
 into the per-arm statistics table (one small row per arm) and the readout is
-rewritten from it.  Both tables are kept as batch-keyed versions, so a
+rewritten from it.  Early decisions keep the statistics per day as well.  Both tables are kept as batch-keyed versions, so a
 replayed batch recomputes the same version.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from evidentia.plans.experiments import readout_from_stats
+from evidentia.functions.timecols import utc_day
+from evidentia.plans.experiments import cumulative_from_daily, decisive_days, readout_from_stats
 from evidentia.sources.schemas import TRIALS
-from evidentia.sources.tables import run_dir, table_path
+from evidentia.sources.tables import run_dir, table_path, write_table
 from evidentia.sources.trials import clean_text, planned_arms
 from evidentia.streaming.readings import split_source
 
-STATS_SCHEMA = T.StructType([
-    T.StructField("experiment_id", T.LongType()),
-    T.StructField("arm", T.StringType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("conversions", T.LongType()),
-])
-
-
 def trial_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(TRIALS)
     if max_files_per_trigger:
@@ -48,34 +42,35 @@ def _latest(versions: Column) -> Column:
     return F.array_max(versions)
 
 
-def signed_changes(batch: DataFrame) -> DataFrame:
-    """Per touched trial: retract the receipt counted before this batch, add the current one."""
+def signed_changes(batch: DataFrame, by: list[str]) -> DataFrame:
+    """Per touched trial: retract the receipt counted before this batch, add the current one, each under its own ``by``."""
     now = batch.agg(F.max(F.array_max(F.transform("versions", lambda v: v["batch_ts"])))).first()[0]
     before = F.filter("versions", lambda v: v["batch_ts"] < F.lit(now))
     t = batch.select(_latest(before).alias("old"), _latest(F.col("versions")).alias("new"))
     changed = t.filter(F.col("old").isNull() | (F.col("old.received_ts") != F.col("new.received_ts")))
     retract = changed.filter(F.col("old.counted")).select(
-        F.col("old.experiment_id").alias("experiment_id"), F.col("old.arm").alias("arm"),
+        *[F.col(f"old.{c}").alias(c) for c in by],
         F.lit(-1).cast("long").alias("dn"), (-F.col("old.converted")).cast("long").alias("ds"))
     add = changed.filter(F.col("new.counted")).select(
-        F.col("new.experiment_id").alias("experiment_id"), F.col("new.arm").alias("arm"),
+        *[F.col(f"new.{c}").alias(c) for c in by],
         F.lit(1).cast("long").alias("dn"), F.col("new.converted").cast("long").alias("ds"))
     return retract.unionByName(add)
 
 
-def readout_stream(spark: SparkSession, source: str, experiments_path: str, out_dir: str,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the experiment readout current from streamed trial records; returns the current readout.
+def fold_trials(spark: SparkSession, source: str, experiments_path: str, out_dir: str, by: list[str],
+                report: Callable[[DataFrame], DataFrame], max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep trials and conversions per ``by`` current from streamed trial records, and a report made from them.
 
-    The per-trial state holds one short list per trial (kept in the state
-    store, which should be the RocksDB provider at scale).
+    ``by`` names columns among experiment_id, arm and day (UTC day of the trial).
+    ``report`` gets one row per ``by`` with n and conversions after each
+    micro-batch.  Returns the current report.  The state holds one short list
+    per trial (kept in the state store, which should be the RocksDB provider at
+    scale); redelivered copies don't lengthen it.
     """
-    experiments = spark.read.parquet(experiments_path)
-    plan = planned_arms(experiments)
-    valid_arms = plan.select("experiment_id", "arm", F.lit(True).alias("_planned"))
-    priors = plan.groupBy("experiment_id").agg(F.first("prior_a").alias("a"), F.first("prior_b").alias("b"))
-    t = trial_stream(spark, source, max_files_per_trigger).select(
-        "trial_id", "experiment_id", clean_text(F.col("arm")).alias("arm"), "received_ts", "converted")
+    valid_arms = planned_arms(spark.read.parquet(experiments_path)).select("experiment_id", "arm", F.lit(True).alias("_planned"))
+    records = trial_stream(spark, source, max_files_per_trigger)
+    t = records.select("trial_id", "experiment_id", clean_text(F.col("arm")).alias("arm"), utc_day(records, "ts").alias("day"),
+                       "received_ts", "converted").dropDuplicates(["trial_id", "received_ts"])
     tagged = t.join(valid_arms, ["experiment_id", "arm"], "left")
     counted = F.coalesce(F.col("_planned"), F.lit(False)) & F.coalesce(F.col("converted").isin(0, 1), F.lit(False))
     receipts = tagged.select(
@@ -83,14 +78,13 @@ def readout_stream(spark: SparkSession, source: str, experiments_path: str, out_
         F.struct(
             F.col("received_ts").alias("received_ts"),
             F.current_timestamp().alias("batch_ts"),
-            F.col("experiment_id").alias("experiment_id"),
-            F.col("arm").alias("arm"),
+            *[F.col(c).alias(c) for c in by],
             counted.alias("counted"),
             F.when(counted, F.col("converted")).otherwise(F.lit(0)).alias("converted"),
         ).alias("receipt"),
     )
     per_trial = receipts.groupBy("trial_id").agg(F.collect_set("receipt").alias("versions"))
-    stats_path, readout_path = f"{out_dir}/arm_stats", f"{out_dir}/readout"
+    stats_path, report_path = f"{out_dir}/arm_stats", f"{out_dir}/readout"
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -98,25 +92,42 @@ def readout_stream(spark: SparkSession, source: str, experiments_path: str, out_
         try:
             if batch.isEmpty():
                 return
-            delta = signed_changes(batch).groupBy("experiment_id", "arm").agg(
-                F.sum("dn").alias("n"), F.sum("ds").alias("conversions"))
+            delta = signed_changes(batch, by).groupBy(*by).agg(F.sum("dn").alias("n"), F.sum("ds").alias("conversions"))
             previous = _versions_before(session, stats_path, batch_id)
             if previous is not None:
-                base = session.read.schema(STATS_SCHEMA).parquet(f"{stats_path}/batch_id={previous}")
-                delta = base.unionByName(delta).groupBy("experiment_id", "arm").agg(
-                    F.sum("n").alias("n"), F.sum("conversions").alias("conversions"))
-            delta.filter(F.col("n") > 0).write.mode("overwrite").parquet(f"{stats_path}/batch_id={batch_id}")
-            current = session.read.schema(STATS_SCHEMA).parquet(f"{stats_path}/batch_id={batch_id}")
-            readout = readout_from_stats(current.join(priors, "experiment_id"))
-            readout.write.mode("overwrite").parquet(f"{readout_path}/batch_id={batch_id}")
+                base = session.read.schema(delta.schema).parquet(f"{stats_path}/batch_id={previous}")
+                delta = base.unionByName(delta).groupBy(*by).agg(F.sum("n").alias("n"), F.sum("conversions").alias("conversions"))
+            current = write_table(delta.filter(F.col("n") > 0), f"{stats_path}/batch_id={batch_id}")
+            write_table(report(current), f"{report_path}/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
     q = (per_trial.writeStream.outputMode("update").foreachBatch(fold)
          .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    latest = _versions_before(spark, readout_path, None)
-    return spark.read.parquet(f"{readout_path}/batch_id={latest}")
+    latest = _versions_before(spark, report_path, None)
+    return spark.read.parquet(f"{report_path}/batch_id={latest}")
+
+
+def readout_stream(spark: SparkSession, source: str, experiments_path: str, out_dir: str,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the experiment readout current from streamed trial records; returns the current readout."""
+    plan = planned_arms(spark.read.parquet(experiments_path))
+    priors = plan.groupBy("experiment_id").agg(F.first("prior_a").alias("a"), F.first("prior_b").alias("b"))
+    return fold_trials(spark, source, experiments_path, out_dir, ["experiment_id", "arm"],
+                       lambda arms: readout_from_stats(arms.join(priors, "experiment_id")), max_files_per_trigger)
+
+
+def decision_stream(spark: SparkSession, source: str, experiments_path: str, out_dir: str,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep a table of experiments whose conversion has become decisive, with the first such day; returns its current rows.
+
+    Late and corrected trials can move a decision to another day or withdraw it.
+    """
+    def decided(daily: DataFrame) -> DataFrame:
+        return decisive_days(cumulative_from_daily(daily.withColumnRenamed("conversions", "s"))).filter("decided_day is not null")
+
+    return fold_trials(spark, source, experiments_path, out_dir, ["experiment_id", "arm", "day"], decided, max_files_per_trigger)
 
 
 def _versions_before(spark: SparkSession, path: str, batch_id: int | None) -> int | None:
@@ -137,3 +148,9 @@ def trial_readout_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     """Stream the trials table into a live experiment readout and return its final rows."""
     base = out_dir or run_dir(spark, "trial_readout_stream")
     return readout_stream(spark, table_path(data_dir, "trials"), table_path(data_dir, "experiments"), base)
+
+
+def sequential_readout_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the trials table and return the experiments that became decisive, with the first such day."""
+    base = out_dir or run_dir(spark, "sequential_readout_stream")
+    return decision_stream(spark, table_path(data_dir, "trials"), table_path(data_dir, "experiments"), base)

@@ -13,10 +13,11 @@ from evidentia.plans.reference_sql import (
     EVIDENCE_MONITOR_SLIDING,
     EVIDENCE_MONITOR_WINDOWS,
     EXPERIMENT_READOUT,
+    FIRST_DECISIVE_DAY,
     INGEST_READINGS_STREAM,
 )
 from evidentia.streaming import readings as streams
-from evidentia.streaming.trials import readout_stream
+from evidentia.streaming.trials import decision_stream, readout_stream
 from tests.compare import assert_same, duck
 
 
@@ -148,3 +149,18 @@ def test_readout_stream_replaces_corrections_across_restarts(spark, data_root, s
     expected = duck(data_dir, EXPERIMENT_READOUT)
     assert_same(final.toPandas(), expected, ["experiment_id", "arm"], 1e-6, 1e-6)
     assert_same(again.toPandas(), expected, ["experiment_id", "arm"], 1e-6, 1e-6)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_decisions_follow_corrections_across_restarts(spark, data_root, scratch, scale):
+    data_dir = os.path.join(data_root, scale)
+    parts, live = staged(scratch, os.path.join(data_dir, "trials.parquet"))
+    experiments = os.path.join(data_dir, "experiments.parquet")
+    out = os.path.join(scratch, "decisions")
+    release(parts[3:], live)  # later records first
+    decision_stream(spark, live, experiments, out, max_files_per_trigger=2)
+    release(parts[:3], live)
+    final = decision_stream(spark, live, experiments, out, max_files_per_trigger=2).toPandas()
+    expected = duck(data_dir, f"SELECT * FROM ({FIRST_DECISIVE_DAY}) WHERE decided_day IS NOT NULL")
+    assert len(final)
+    assert_same(final, expected, ["experiment_id"], 1e-6, 1e-6)
