@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from evidentia.operators.shrinkage import fit_beta_prior
+from evidentia.operators.stacking import stacking_weights as best_weights
 from evidentia.plans import experiments, shared, studies, vectors
 
 SCALES = ["sf0.001", "odd"]
@@ -101,6 +102,35 @@ def test_leave_one_out_comparison(spark, data_root, scale):
         assert r["rank"] == 1 + sum(o["study"] == r["study"] and o["elpd_loo"] > r["elpd_loo"] for o in got)
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_stacking_weights(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
+    draws = pd.read_parquet(f"{data_dir}/draws.parquet").drop_duplicates(["study", "model", "obs_id", "chain", "draw"])
+    got = studies.stacking_weights(spark, data_dir).toPandas()
+    for study, own in draws.groupby("study"):
+        elpd = own.groupby(["obs_id", "model"]).log_lik.apply(lambda v: left_out(v.to_numpy())[0]).unstack().dropna()
+        rows = got[got.study == study].set_index("model")
+        if elpd.empty:
+            assert rows.empty
+            continue
+        weights, n = rows.weight.loc[elpd.columns].to_numpy(), len(elpd)
+        density = np.exp(elpd.to_numpy())
+        assert len(rows) == elpd.shape[1] and (weights >= 0).all() and weights.sum() == pytest.approx(1) and (rows.n_obs == n).all()
+        assert np.allclose(rows.log_score, np.log(density @ weights).sum(), rtol=1e-9)
+        assert (elpd.sum() <= rows.log_score.iloc[0] + 1e-9).all()
+        # By concavity nothing is better by more than the steepest slope allows.
+        assert (density / (density @ weights)[:, None]).sum(axis=0).max() - n <= 1e-6 * n
+
+
+def test_stacking_finds_a_planted_mixture(spark):
+    rng = np.random.default_rng(2)
+    x = np.where(rng.random(4000) < 0.3, rng.normal(-2, 1, 4000), rng.normal(2, 1, 4000))
+    rows = [("a", [float(-((v - m) ** 2) / 2) for m in (-2, 2, 40)]) for v in x] + [("b", [-1.0])]
+    data = spark.createDataFrame(rows, "`group` string, elpd array<double>").repartition(5)
+    found = {r["group"]: r["weights"] for r in best_weights(data).collect()}
+    assert found["a"] == pytest.approx([0.3, 0.7, 0], abs=0.03) and found["b"] == [1.0]
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_event_order(spark, data_root, scale):
     data_dir = os.path.join(data_root, scale)
