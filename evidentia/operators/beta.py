@@ -22,8 +22,13 @@ def _lbeta(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return _lgamma(a) + _lgamma(b) - _lgamma(a + b)
 
 
-def _betacf(a: np.ndarray, b: np.ndarray, x: np.ndarray, iters: int = 100_000) -> np.ndarray:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
+def _betacf(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Continued fraction of the incomplete beta function (modified Lentz).
+
+    It takes about as many terms as the square root of the larger parameter; far
+    more than that is an error.
+    """
+    terms = 10_000 + 20 * math.isqrt(int(np.max([a, b], initial=0)))
     tiny = 1e-300
     qab, qap, qam = a + b, a + 1.0, a - 1.0
     c = np.ones_like(x)
@@ -32,7 +37,7 @@ def _betacf(a: np.ndarray, b: np.ndarray, x: np.ndarray, iters: int = 100_000) -
     d = 1.0 / d
     h = d.copy()
     done = np.zeros(x.shape, dtype=bool)
-    for m in range(1, iters):
+    for m in range(1, terms):
         m2 = 2 * m
         aa = m * (b - m) * x / ((qam + m2) * (a + m2))
         d = 1.0 + aa * d
@@ -49,10 +54,10 @@ def _betacf(a: np.ndarray, b: np.ndarray, x: np.ndarray, iters: int = 100_000) -
         d = 1.0 / d
         delta = d * c
         h = np.where(done, h, h * delta)
-        done |= np.abs(delta - 1.0) < 3e-16
+        done |= np.abs(delta - 1.0) < 1e-15
         if done.all():
-            break
-    return h
+            return h
+    raise ArithmeticError(f"the incomplete beta function did not converge in {terms} terms")
 
 
 def beta_cdf(x: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

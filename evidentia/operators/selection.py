@@ -20,7 +20,7 @@ from evidentia.functions.evidence import beta_bernoulli, gamma_exponential, gamm
 from evidentia.functions.ranking import rank_in_row
 from evidentia.functions.special import log_factorial
 from evidentia.operators import categorical, changepoint, compare, criteria, crossval, gram, latent, linear, logistic
-from evidentia.operators.pooling import normal_pooling_test
+from evidentia.operators.pooling import categorical_pooling_test, normal_pooling_test
 from evidentia.operators.pooling import pooling_test as pooled
 
 FAMILIES = ("bernoulli", "poisson", "exponential", "normal")
@@ -133,9 +133,22 @@ def compare_models(evidence: DataFrame, by: list[str], model_prior: str | None =
     return out.drop("_log_prior") if model_prior else out
 
 
-def pooling_test(df: DataFrame, x: str, arm: str, by: list[str], family: str) -> DataFrame:
-    """Log Bayes factor that arms differ against one shared parameter, per group (A/B/n test)."""
+def _category_counts(src: DataFrame, keys: list[str], x: str, levels: int | None) -> DataFrame:
+    if levels is None:
+        raise ValueError("the categorical family needs levels, the number of possible categories")
+    return src.groupBy(*keys, x).agg(F.count(F.lit(1)).alias("c"))
+
+
+def pooling_test(df: DataFrame, x: str, arm: str, by: list[str], family: str, levels: int | None = None) -> DataFrame:
+    """Log Bayes factor that arms differ against one shared parameter, per group (A/B/n test).
+
+    The categorical family needs ``levels``, the number of possible categories.
+    """
     src, keys = _groups(df.filter(F.col(x).isNotNull() & F.col(arm).isNotNull()), by)
+    if family == "categorical":
+        counts = _category_counts(src, [*keys, arm], x, levels).withColumn("_levels", F.lit(levels))
+        out = categorical_pooling_test(counts, keys, arm, x, "_levels")
+        return out if by else out.drop(_ALL)
     stats = src.groupBy(*keys, arm).agg(*family_stats(src, x, keys, [family]))
     if family == "normal":
         out = normal_pooling_test(stats.withColumnsRenamed({"_mean": "mean", "_m2": "m2"}), keys)
@@ -178,9 +191,15 @@ def waic(draws: DataFrame, by: list[str], obs: str = "obs_id", log_lik: str = "l
     return g.withColumn("waic", F.lit(-2.0) * (F.col("lppd") - F.col("p_waic")))
 
 
-def cv_score(df: DataFrame, x: str, fold: str, by: list[str], family: str) -> DataFrame:
-    """K-fold joint log predictive score of a conjugate model per group, with no refitting."""
+def cv_score(df: DataFrame, x: str, fold: str, by: list[str], family: str, levels: int | None = None) -> DataFrame:
+    """K-fold joint log predictive score of a conjugate model per group, with no refitting.
+
+    The categorical family needs ``levels``, the number of possible categories.
+    """
     src, keys = _groups(df.filter(F.col(x).isNotNull() & F.col(fold).isNotNull()), by)
+    if family == "categorical":
+        out = crossval.cv_categorical(_category_counts(src, [*keys, fold], x, levels), keys, fold, x, levels)
+        return out if by else out.drop(_ALL)
     stats = src.groupBy(*keys, fold).agg(*family_stats(src, x, keys, [family]))
     if family == "normal":
         out = crossval.cv_normal(stats.select(*keys, fold, "n", F.col("_mean").alias("mean"), F.col("_m2").alias("m2")), keys)

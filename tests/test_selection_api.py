@@ -149,3 +149,21 @@ def test_exponential_change_point_scores_both_sides(spark):
     got = {r["change_bucket"]: r["score"] for r in sel.change_point(df, "x", "", "b", [], "exponential").collect()}
     assert got[1] == pytest.approx(sum(r["log_evidence"] for r in sel.exponential_evidence(df, "x", ["b"]).collect()))
     assert got[None] == pytest.approx(val(sel.exponential_evidence(df, "x", [])))
+
+
+def test_categorical_scores_and_pooling(spark):
+    """Both follow from the evidence of the whole and of its parts."""
+    rows = [("a", "x", 0), ("a", "x", 1), ("a", "y", 1), ("b", "y", 0), ("b", "z", 2), ("b", "z", 2), ("b", None, 2)]
+    df = spark.createDataFrame(rows, "arm string, x string, fold int")
+
+    def evidence(part):
+        return sel.categorical_evidence(part, "x", [], levels=4).first()["log_evidence"] if part.count() else 0.0
+
+    whole = evidence(df)
+    score = sel.cv_score(df, "x", "fold", [], "categorical", levels=4).first()
+    assert (score["n"], score["n_folds"]) == (6, 3)
+    assert score["cv_score"] == pytest.approx(sum(whole - evidence(df.filter(f"fold <> {f}")) for f in range(3)))
+    test = sel.pooling_test(df, "x", "arm", [], "categorical", levels=4).first()
+    assert test["log_bf_differ"] == pytest.approx(evidence(df.filter("arm = 'a'")) + evidence(df.filter("arm = 'b'")) - whole)
+    with pytest.raises(ValueError, match="levels"):
+        sel.cv_score(df, "x", "fold", [], "categorical")
