@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from evidentia.llm.words import MULTIPLIER, PUNCTUATION, hashed_words, mix, text_slices
 
-BUCKET_BITS = 20
+BUCKET_BITS = 22
 
 
 def text_features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -57,7 +57,7 @@ def train_ftrl(examples: list[np.ndarray], labels: np.ndarray, passes: int = 4,
     return weigh(z, n).astype(np.float32), float(bias)
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 5000, seed: int = 3) -> tuple[np.ndarray, np.ndarray, float]:
+def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000, seed: int = 3) -> tuple[np.ndarray, np.ndarray, float]:
     """Train on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic).
 
     A seeded sample of at most ``sample`` labelled documents is used, each with

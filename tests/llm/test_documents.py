@@ -163,6 +163,15 @@ def test_toxicity_on_held_out_rows(spark):
     assert by_id(score_toxicity(docs, train_toxicity(docs, labels.limit(0))))[0]["score"] < 0.5
 
 
+def test_toxicity_learns_from_8000_documents(spark):
+    """Only the last 1,500 documents in the order of the sample are toxic."""
+    ids = [r[0] for r in spark.range(8000).orderBy(F.xxhash64(F.lit(3), "id")).collect()]
+    toxic = set(ids[-1500:])
+    docs = spark.createDataFrame([(i, "you nitwit" if i in toxic else "you there") for i in range(8000)] + [(8000, "you nitwit")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i in toxic)) for i in range(8000)], "doc_id long, toxic int")
+    assert by_id(score_toxicity(docs.filter("doc_id = 8000"), train_toxicity(docs, labels)))[8000]["score"] > 0.5
+
+
 def test_token_files(spark, texts, scratch):
     import numpy as np
     from tokenizers import Tokenizer
