@@ -1,7 +1,9 @@
 """Documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
 ``run`` applies the stages in order.  Each stage reads what the one before it
-wrote, so a failed run can go on from the last finished stage.
+wrote, so a failed run can go on from the last finished stage.  The first stage
+gives each row a number, row_id, by which the later ones tell rows apart: doc_id
+may be null or repeated.
 """
 
 from __future__ import annotations
@@ -19,26 +21,36 @@ from evidentia.sources.tables import read_table, run_dir, write_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are more likely clean than toxic."""
+    """Documents that are more likely clean than toxic, with a row_id."""
     model = train_toxicity(docs, read_table(spark, sf_dir, "labels"))
+    docs = docs.withColumn("row_id", F.monotonically_increasing_id())
     return score_toxicity(docs, model, tuple(docs.columns)).filter("score < 0.5").drop("score")
 
 
+def by_row(docs: DataFrame) -> DataFrame:
+    """Texts under their row_id in place of doc_id."""
+    return docs.select(F.col("row_id").alias("doc_id"), "text")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest doc_id."""
-    return docs.join(near_duplicates(docs).filter("doc_id <> class_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, that with the smallest doc_id; null comes last."""
+    groups = near_duplicates(by_row(docs)).filter("n_links > 0").select(F.col("doc_id").alias("row_id"), "class_id")
+    groups = write_table(groups.join(docs.select("row_id", "doc_id"), "row_id"), f"{run_dir(spark, 'corpus_groups')}/members")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id"))
+    kept = groups.groupBy("class_id").agg(first["row_id"].alias("row_id")).select("row_id")
+    return docs.join(groups.join(kept, "row_id", "left_anti").select("row_id"), "row_id", "left_anti").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    leaks = find_leaks(by_row(docs), read_table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("row_id")).distinct()
+    return docs.join(leaks, "row_id", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as often as the mix of sources takes it."""
-    copies = mix_sources(docs, word_count()).filter("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    copies = mix_sources(docs, word_count(), keep=("row_id",)).filter("copies > 0").select("row_id", "copies")
+    return docs.join(copies, "row_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

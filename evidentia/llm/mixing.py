@@ -65,7 +65,7 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, last: int =
 
 
 def mix_sources(docs: DataFrame, size: Column, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
-                most: int = 2, seed: int = 7) -> DataFrame:
+                most: int = 2, seed: int = 7, keep: tuple[str, ...] = ()) -> DataFrame:
     """Choose how often each document of ``docs`` (doc_id, source) enters a training mix.
 
     Sources, in code point order with null last, weigh ``weights``, repeated as
@@ -73,15 +73,15 @@ def mix_sources(docs: DataFrame, size: Column, weights: tuple[float, ...] = (3,
     times its own.  ``size`` gives a document's words.
 
     Returns for each row: doc_id, source, size, source_size, target (of its
-    source), copies and taken (copies times size).  A null source is a source
-    of its own.  Documents without words are taken as often as their source is
+    source), copies and taken (copies times size), then the columns ``keep`` of
+    ``docs``.  A null source is a source of its own.  Documents without words are taken as often as their source is
     passed over whole.  Repeated rows are documents of their own.  The same
     seed gives the same mix.
     """
     spark = docs.sparkSession
     base = run_dir(spark, "mix_sources")
     pick = F.xxhash64(F.lit(seed), "doc_id")
-    sized = write_table(docs.select("doc_id", "source", F.coalesce(size.cast("long"), F.lit(0).cast("long")).alias("size"))
+    sized = write_table(docs.select("doc_id", "source", F.coalesce(size.cast("long"), F.lit(0).cast("long")).alias("size"), *keep)
                         .withColumn("pick", pick).withColumn("bucket", F.pmod("pick", F.lit(PICK_BUCKETS)).cast("int")), f"{base}/sized")
     buckets = write_table(sized.groupBy("source", "size", "bucket").agg(F.count("*").alias("n")), f"{base}/buckets")
     lengths = buckets.groupBy("source", "size").agg(F.sum("n").alias("n"))
@@ -111,8 +111,8 @@ def mix_sources(docs: DataFrame, size: Column, weights: tuple[float, ...] = (3,
     same = lambda a, b: a["source"].eqNullSafe(b["source"]) & (a["size"] == b["size"])
     quota = ranked.join(plan, same(ranked, plan)).select(
         ranked["source"], ranked["size"], "bucket", "source_size", "target", "passes", (F.col("extra") - F.col("before")).alias("extra"))
-    numbered = sized.withColumn("nth", F.row_number().over(Window.partitionBy("source", "size", "bucket").orderBy("pick", "doc_id")))
+    numbered = sized.withColumn("nth", F.row_number().over(Window.partitionBy("source", "size", "bucket").orderBy("pick", "doc_id", *keep)))
     copies = F.col("passes") + (F.col("nth") <= F.col("extra")).cast("int")
     return (numbered.join(quota, same(numbered, quota) & (numbered["bucket"] == quota["bucket"]))
-            .select("doc_id", numbered["source"], numbered["size"], "source_size", "target", copies.alias("copies"))
-            .withColumn("taken", F.col("copies") * F.col("size")))
+            .select("doc_id", numbered["source"], numbered["size"], "source_size", "target", copies.alias("copies"),
+                    (copies * numbered["size"]).alias("taken"), *keep))
