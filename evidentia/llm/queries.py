@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from evidentia.llm.decontamination import find_leaks
 from evidentia.llm.exact_dedup import exact_duplicates
+from evidentia.llm.importance import importance_sample
 from evidentia.llm.language_model import load_pieces, score_texts
 from evidentia.llm.main_text import extract_main_text
 from evidentia.llm.mixing import mix_sources
@@ -79,3 +80,8 @@ def document_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Probability of every document, learned from nine folds in ten."""
     return score_texts(read_table(spark, sf_dir, "documents"), fold(10) == 0, load_pieces(tokenizer_file("piece_bpe_32k.model")))
+
+
+def document_importance_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by likeness to the benchmark's texts."""
+    return importance_sample(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"), percent=10, longest=1)

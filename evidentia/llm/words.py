@@ -28,7 +28,7 @@ class Words(NamedTuple):
     first: np.ndarray  # number of words before each text, then their total
     starts: np.ndarray  # span of each word in ``data``
     ends: np.ndarray
-    data: np.ndarray  # UTF-8 bytes of all texts, A-Z in lower case
+    data: np.ndarray  # UTF-8 bytes of all texts
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -55,14 +55,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def hashed_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
-    """Split texts at separators and hash each word, with A-Z in lower case."""
-    lower = np.arange(256, dtype=np.uint8)
-    lower[65:91] += 32
+def word_spans(data: np.ndarray, bounds: np.ndarray, separators: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of words before each text, and where each word starts and ends in ``data``."""
     inner = np.ones(256, bool)
     inner[list(separators)] = False
-    data, bounds = text_bytes(texts)
-    data = lower[data]
     inside = inner[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -73,14 +69,57 @@ def hashed_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     edges = bounds[1:][bounds[1:] > 0] - 1
     finish[edges] = inside[edges]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(finish) + 1
-    first = np.searchsorted(starts, bounds)
-    if not len(starts):
-        return Words(np.zeros(0, np.uint64), first, starts, ends, data)
+    return np.searchsorted(starts, bounds), starts, ends
+
+
+def span_mask(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of ``size`` places lie in one of the spans; these must not overlap."""
+    steps = np.zeros(size + 1, np.int8)
+    steps[starts] += 1
+    steps[ends] -= 1
+    return np.cumsum(steps[:-1], dtype=np.int8).view(bool)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, at_once: int = 4 << 20) -> np.ndarray:
+    """Hash of the bytes of each span, from ``at_once`` bytes at a time; no span is empty or overlaps another."""
     lengths = ends - starts
-    at = np.cumsum(lengths) - lengths
-    place = np.arange(lengths.sum()) - np.repeat(at, lengths)
-    weighed = (data[inside].astype(np.uint64) + np.uint64(1)) * powers(int(lengths.max()))[place]
-    return Words(mix(np.add.reduceat(weighed, at)), first, starts, ends, data)
+    packed, at = data[span_mask(len(data), starts, ends)], np.cumsum(lengths) - lengths
+    low, high = powers(min(int(lengths.max(initial=1)), 1 << 16)), None
+    if lengths.max(initial=1) > 1 << 16:
+        high = np.repeat(low[-1:] * np.uint64(MULTIPLIER), (int(lengths.max()) >> 16) + 1)
+        high[0] = 1
+        high = np.multiply.accumulate(high)
+    sums = np.zeros(len(starts), np.uint64)
+    for begin in range(0, len(packed), at_once):
+        part = packed[begin : begin + at_once]
+        a, b = np.searchsorted(at, begin, "right") - 1, np.searchsorted(at, begin + len(part))
+        edges = np.maximum(at[a:b] - begin, 0)
+        place = np.arange(begin, begin + len(part)) - np.repeat(at[a:b], np.diff(edges, append=len(part)))
+        weights = low[place] if high is None else low[place & 0xFFFF] * high[place >> 16]
+        sums[a:b] += np.add.reduceat((part.astype(np.uint64) + np.uint64(1)) * weights, edges)
+    return mix(sums)
+
+
+def hashed_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = True) -> Words:
+    """Split texts at separators and hash each word, with A-Z in lower case if ``lower``."""
+    data, bounds = text_bytes(texts)
+    if lower:
+        table = np.arange(256, dtype=np.uint8)
+        table[65:91] += 32
+        data = table[data]
+    first, starts, ends = word_spans(data, bounds, separators)
+    return Words(span_hashes(data, starts, ends), first, starts, ends, data)
+
+
+def joined_words(words: Words, kept: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of all words with one space after each, and where each word begins (then their total); ``kept`` selects words."""
+    starts, ends = (words.starts, words.ends) if kept is None else (words.starts[kept], words.ends[kept])
+    at = np.concatenate([[0], np.cumsum(ends - starts + 1)])
+    out = np.full(at[-1], 32, np.uint8)
+    filled = np.ones(at[-1], bool)
+    filled[at[1:] - 1] = False
+    out[filled] = words.data[span_mask(len(words.data), starts, ends)]
+    return out, at
 
 
 def word_strings(words: Words, which: np.ndarray) -> pa.Array:
