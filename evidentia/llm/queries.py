@@ -17,6 +17,7 @@ from evidentia.llm.ngram_join import near_duplicates
 from evidentia.llm.personal_data import find_personal_data
 from evidentia.llm.token_files import read_token_files, write_token_files
 from evidentia.llm.toxicity import score_toxicity, train_toxicity
+from evidentia.llm.vector_join import near_vectors
 from evidentia.sources.tables import read_table, run_dir
 
 
@@ -85,3 +86,8 @@ def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_importance_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A tenth of the documents, drawn by likeness to the benchmark's texts."""
     return importance_sample(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"), percent=10, longest=1)
+
+
+def embedding_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number of near duplicates of every embedding, and the smallest that links lead to."""
+    return near_vectors(read_table(spark, sf_dir, "embeddings"))
