@@ -1,4 +1,4 @@
-"""Special functions as Spark Column expressions.
+"""Special functions as Spark Column expressions, and one for arrays inside tasks.
 
 Spark SQL has no log-gamma, so it is built here from the Stirling series.
 For z >= 10 the series below (terms up to z**-9) is accurate to about 2e-14
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -79,3 +80,11 @@ def trigamma(x) -> Column:
         _as_col(x).cast("double"),
         lambda r: r + r**2 / 2 + r**3 * (1 / 6 - r**2 * (1 / 30 - r**2 * (1 / 42 - r**2 / 30))), 2)
     return series + terms
+
+
+def log_gamma(x: np.ndarray) -> np.ndarray:
+    """``lgamma`` of an array of positive numbers, by the same series."""
+    x = np.asarray(x, float)
+    z = x + _SHIFT
+    series = sum(sign * c / z ** (2 * i + 1) for i, (sign, c) in enumerate(zip((1, -1, 1, -1, 1), _STIRLING, strict=True)))
+    return (z - 0.5) * np.log(z) - z + 0.5 * LN_2PI + series - sum(np.log(x + i) for i in range(_SHIFT))

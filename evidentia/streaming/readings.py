@@ -24,7 +24,7 @@ from evidentia.functions.special import log_factorial
 from evidentia.sources.schemas import READINGS
 from evidentia.sources.tables import run_dir, table_path
 from evidentia.sources.trials import clean_text
-from evidentia.streaming.sinks import read_appended, read_latest, run_available
+from evidentia.streaming.sinks import latest_writer, read_appended, read_latest, run_available
 
 WATERMARK = "14 days"
 
@@ -64,7 +64,7 @@ def split_source(source: str) -> tuple[str, str | None]:
     return source, None
 
 
-def _sensor_ids(spark: SparkSession, sensors_path: str) -> DataFrame:
+def sensor_ids(spark: SparkSession, sensors_path: str) -> DataFrame:
     return spark.read.parquet(sensors_path).select("sensor_id").distinct()
 
 
@@ -76,7 +76,7 @@ def ingest_readings(spark: SparkSession, source: str, sensors_path: str, out_dir
     is dropped however late it arrives.  Returns the clean table.
     """
     stream = reading_stream(spark, source, max_files_per_trigger).dropDuplicates(["reading_id"])
-    known = _sensor_ids(spark, sensors_path).withColumn("_known", F.lit(True))
+    known = sensor_ids(spark, sensors_path).withColumn("_known", F.lit(True))
     tagged = stream.join(known, "sensor_id", "left")
     value = F.when(F.isnan("value"), F.lit(None).cast("double")).otherwise(F.col("value"))
     shaped = tagged.select(
@@ -110,7 +110,7 @@ def _monitored(spark: SparkSession, source: str, sensors_path: str, watermark: s
                max_files_per_trigger: int | None) -> DataFrame:
     stream = reading_stream(spark, source, max_files_per_trigger).withWatermark("ts", watermark)
     deduped = stream.dropDuplicatesWithinWatermark(["reading_id"])
-    return deduped.join(_sensor_ids(spark, sensors_path), "sensor_id")
+    return deduped.join(sensor_ids(spark, sensors_path), "sensor_id")
 
 
 def _value_aggs() -> list[Column]:
@@ -160,8 +160,9 @@ def monitor_windows(spark: SparkSession, source: str, sensors_path: str, out_dir
     """Keep the daily window table current; returns its current rows."""
     r = _monitored(spark, source, sensors_path, watermark, max_files_per_trigger)
     values = r.filter(F.col("value").isNotNull() & ~F.isnan("value"))
-    run_available(daily_windows(values), f"{out_dir}/_checkpoint", f"{out_dir}/windows", "update")
-    return read_latest(spark, f"{out_dir}/windows", WINDOW_SCHEMA, ["sensor_id", "window_start"])
+    sink, key = f"{out_dir}/windows", ["sensor_id", "window_start"]
+    run_available(daily_windows(values), f"{out_dir}/_checkpoint", sink, "update", latest_writer(sink, WINDOW_SCHEMA, key))
+    return read_latest(spark, sink, WINDOW_SCHEMA, key)
 
 
 def evidence_monitor_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -184,11 +185,12 @@ def monitor_running(spark: SparkSession, source: str, sensors_path: str, out_dir
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep per-sensor running evidence over everything seen, however late; returns the current rows."""
     r = reading_stream(spark, source, max_files_per_trigger).dropDuplicates(["reading_id"])
-    r = r.join(_sensor_ids(spark, sensors_path), "sensor_id")
+    r = r.join(sensor_ids(spark, sensors_path), "sensor_id")
     values = r.filter(F.col("value").isNotNull() & ~F.isnan("value"))
     agg = values.groupBy("sensor_id").agg(*_value_aggs()).select("sensor_id", "n", *_two_model_columns())
-    run_available(agg, f"{out_dir}/_checkpoint", f"{out_dir}/running", "update")
-    return read_latest(spark, f"{out_dir}/running", RUNNING_SCHEMA, ["sensor_id"])
+    sink, key = f"{out_dir}/running", ["sensor_id"]
+    run_available(agg, f"{out_dir}/_checkpoint", sink, "update", latest_writer(sink, RUNNING_SCHEMA, key))
+    return read_latest(spark, sink, RUNNING_SCHEMA, key)
 
 
 def evidence_monitor_running(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -220,8 +222,9 @@ def monitor_sliding(spark: SparkSession, source: str, sensors_path: str, out_dir
         "sensor_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n", "pulses",
         gamma_poisson(F.col("n"), F.col("pulses"), F.col("lf")).alias("log_evidence"),
         ((F.col("pulses") + 1.0) / (F.col("n") + 1.0)).alias("rate_mean"))
-    run_available(out, f"{out_dir}/_checkpoint", f"{out_dir}/sliding", "update")
-    return read_latest(spark, f"{out_dir}/sliding", SLIDING_SCHEMA, ["sensor_id", "window_start"])
+    sink, key = f"{out_dir}/sliding", ["sensor_id", "window_start"]
+    run_available(out, f"{out_dir}/_checkpoint", sink, "update", latest_writer(sink, SLIDING_SCHEMA, key))
+    return read_latest(spark, sink, SLIDING_SCHEMA, key)
 
 
 def evidence_monitor_sliding(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

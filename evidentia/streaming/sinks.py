@@ -31,10 +31,44 @@ def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(full).parquet(path).drop("batch_id")
 
 
-def read_latest(spark: SparkSession, path: str, schema: T.StructType, key: list[str]) -> DataFrame:
-    """Current rows of an upserting batch-keyed sink: the latest batch's row per key."""
+def _folders(spark: SparkSession, path: str, name: str, after: int = -1) -> list[int]:
+    """Numbers N above ``after`` of the complete ``name=N`` folders below ``path``."""
+    top = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = top.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(top)] if fs.exists(top) else []
+    numbers = sorted(int(n.removeprefix(f"{name}=")) for n in names if n.startswith(f"{name}="))
+    return [n for n in numbers if n > after and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{name}={n}/_SUCCESS"))]
+
+
+def latest_writer(path: str, schema: T.StructType, key: list[str], every: int = 20) -> Callable[[DataFrame, int], None]:
+    """A batch-keyed sink whose current rows are gathered after every ``every`` batches.
+
+    Readers then open the gathered table and the batches after it, however many
+    there have been.  A replayed batch writes the same tables again.
+    """
+    plain = batch_writer(path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        plain(batch, batch_id)
+        if (batch_id + 1) % every == 0:
+            rows = read_latest(batch.sparkSession, path, schema, key, before=batch_id)
+            rows.write.mode("overwrite").parquet(f"{path}_gathered/upto={batch_id}")
+
+    return write
+
+
+def read_latest(spark: SparkSession, path: str, schema: T.StructType, key: list[str], before: int | None = None) -> DataFrame:
+    """Current rows of an upserting batch-keyed sink: the latest batch's row per key.
+
+    ``before`` leaves out rows that were gathered from that batch or later ones.
+    """
+    gathered = [n for n in _folders(spark, f"{path}_gathered", "upto") if before is None or n < before]
+    start = gathered[-1] if gathered else -1
+    recent = [f"{path}/batch_id={n}" for n in _folders(spark, path, "batch_id", start)]
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    rows = spark.read.schema(full).parquet(path)
+    rows = spark.read.schema(full).option("basePath", path).parquet(*recent) if recent else spark.createDataFrame([], full)
+    if gathered:
+        rows = rows.unionByName(spark.read.schema(schema).parquet(f"{path}_gathered/upto={start}").withColumn("batch_id", F.lit(start).cast("long")))
     latest = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
     return rows.withColumn("_r", F.row_number().over(latest)).filter(F.col("_r") == 1).drop("_r", "batch_id")
 
