@@ -27,6 +27,7 @@ from evidentia.functions.ranking import rank_in_row
 from evidentia.functions.special import lgamma, log_factorial
 from evidentia.functions.timecols import utc_day
 from evidentia.operators.beta import best_of, beta_prob_greater, beta_quantile_025, beta_quantile_975
+from evidentia.operators.bootstrap import lift_intervals
 from evidentia.operators.categorical import dirichlet_evidence, independence_test
 from evidentia.operators.changepoint import bucket_stats, change_point
 from evidentia.operators.crossval import cv_additive, cv_normal
@@ -658,3 +659,13 @@ def ingest_trials(spark: SparkSession, data_dir: str, out_dir: str | None = None
     clean = v.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
     spread = clean.repartitionByRange("experiment_id", "trial_id")
     return write_table(spread, f"{base}/trials", partition_by=["experiment_id"]).select(*CLEAN_COLUMNS)
+
+
+def revenue_lift_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment and arm: revenue per trial beyond that of control, with a 95% interval that assumes no shape for spend.
+
+    The cleaned trials are written once, since means and weights both read them.
+    """
+    paid = trials_of(spark, data_dir).filter(valid_spend()).select("experiment_id", "arm", "unit_id", "spend")
+    paid = write_table(paid, run_dir(spark, "revenue_lift"))
+    return lift_intervals(paid, "experiment_id", "arm", "unit_id", "spend", "control").withColumnRenamed("mean_value", "revenue_per_trial")
