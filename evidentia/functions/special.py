@@ -87,4 +87,4 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     x = np.asarray(x, float)
     z = x + _SHIFT
     series = sum(sign * c / z ** (2 * i + 1) for i, (sign, c) in enumerate(zip((1, -1, 1, -1, 1), _STIRLING, strict=True)))
-    return (z - 0.5) * np.log(z) - z + 0.5 * LN_2PI + series - sum(np.log(x + i) for i in range(_SHIFT))
+    return (z - 0.5) * np.log(z) - z + 0.5 * LN_2PI + series - np.log(np.prod([x + i for i in range(_SHIFT)], axis=0))

@@ -33,6 +33,7 @@ from evidentia.operators.changepoint import bucket_stats, change_point
 from evidentia.operators.crossval import cv_additive, cv_normal
 from evidentia.operators.moments import real_moments
 from evidentia.operators.pooling import categorical_pooling_test, normal_pooling_test, pooling_test
+from evidentia.operators.segments import differs, effect_groups
 from evidentia.operators.shrinkage import fit_beta_prior
 from evidentia.sources.tables import read_latest_version, read_table, run_dir, write_next_version, write_table
 from evidentia.sources.trials import (
@@ -669,3 +670,17 @@ def revenue_lift_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     paid = trials_of(spark, data_dir).filter(valid_spend()).select("experiment_id", "arm", "unit_id", "spend")
     paid = write_table(paid, run_dir(spark, "revenue_lift"))
     return lift_intervals(paid, "experiment_id", "arm", "unit_id", "spend", "control").withColumnRenamed("mean_value", "revenue_per_trial")
+
+
+def effect_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment: the groups of trials in which the arms' effect on conversion differs from the rest, and the leading arm of each."""
+    attributes = ["device", "channel", "country", "segment"]
+    t = _conversions(trials_of(spark, data_dir)).withColumns({a: F.coalesce(clean_text(F.col(a)), F.lit("null")) for a in attributes})
+    groups = effect_groups(t, "experiment_id", attributes)
+    plan = read_table(spark, data_dir, "experiments").select("experiment_id", F.col("arms").alias("planned"))
+    # The largest rate comes last, and of equal ones the arm that was planned first.
+    rate = lambda a: F.struct((a["s"] / a["n"]).alias("rate"), (-F.array_position("planned", a["arm"])).alias("place"), a["arm"].alias("arm"))
+    n = F.aggregate("arms", F.lit(0).cast("long"), lambda x, a: x + a["n"])
+    return groups.join(plan, "experiment_id").select(
+        "experiment_id", "conditions", n.alias("n"), differs(F.col("arms")).alias("log_bf_differ"),
+        F.array_max(F.transform("arms", rate))["arm"].alias("leading_arm"))
