@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from evidentia.llm.words import PUNCTUATION, distinct, hashed_words, text_slices, word_ngrams
 
 BLOCK_ITEMS = 16
+#: Blocks hold more items if their table of bounds would take more bytes than this.
+BOUND_BYTES = 64 << 20
 GRAM = 5
 
 
@@ -32,13 +34,10 @@ class Index(NamedTuple):
     at: np.ndarray
     items: np.ndarray
     impacts: np.ndarray
-    block_at: np.ndarray
-    blocks: np.ndarray
-    block_impacts: np.ndarray  # largest impact of the term in the block
+    bounds: np.ndarray  # largest impact of each term in each block of items
+    block_items: int
     thresholds: np.ndarray  # one for each item
     block_thresholds: np.ndarray
-    common: np.ndarray  # terms too weak to reach any threshold, even all together
-    common_most: float
     step: int  # passages have twice as many words, and begin this far apart
     ids: np.ndarray
     questions: list[np.ndarray]  # hashes of word runs
@@ -65,11 +64,13 @@ def expand(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts), owner
 
 
-def build_index(items: pd.DataFrame, frequency: dict[int, int], total: int, share: float, k1: float = 1.2, b: float = 0.75) -> Index:
-    """Index ``items`` (item_id, text).
+def build_index(items: pd.DataFrame, frequency: dict[int, int], total: int, mean_length: float, longest: int, share: float,
+                k1: float = 1.2, b: float = 0.75) -> Index:
+    """Index ``items`` (item_id, text), some or all of ``total`` items.
 
-    ``frequency`` has the number of items with each term, out of ``total``.  An
-    item's threshold is ``share`` of the score that its own text gets.
+    ``frequency`` has the number of items with each term; it, ``mean_length`` and
+    ``longest`` (in words) are those of all items.  An item's threshold is
+    ``share`` of the score that its own text gets.
     """
     words = hashed_words(pa.array(items["text"], pa.string()), PUNCTUATION)
     lengths = np.diff(words.first)
@@ -78,70 +79,76 @@ def build_index(items: pd.DataFrame, frequency: dict[int, int], total: int, shar
     term, item = np.divmod(posting, len(items))
     df = np.array([frequency[t] for t in terms.tolist()])
     idf = np.log1p((total - df + 0.5) / (df + 0.5))
-    impact = idf[term] * tf * (k1 + 1) / (tf + k1 * (1 - b + b * lengths[item] / max(lengths.mean(), 1)))
+    impact = idf[term] * tf * (k1 + 1) / (tf + k1 * (1 - b + b * lengths[item] / max(mean_length, 1)))
     thresholds = np.where(lengths > 0, share * np.bincount(item, impact, len(items)), np.inf)
-    n_blocks = -(-len(items) // BLOCK_ITEMS)
-    in_block, first = np.unique(term * n_blocks + item // BLOCK_ITEMS, return_index=True)
-    most = np.maximum.reduceat(impact, first)
-    strongest = np.maximum.reduceat(impact, np.searchsorted(term, np.arange(len(terms))))
-    order = np.argsort(strongest)
-    weak = np.cumsum(strongest[order]) < thresholds.min() / 2
-    common = np.zeros(len(terms), bool)
-    common[order[weak]] = True
+    block_items = max(BLOCK_ITEMS, -(-len(items) * len(terms) * 4 // BOUND_BYTES))
+    bounds = np.zeros((len(terms), -(-len(items) // block_items)), np.float32)
+    np.maximum.at(bounds, (term, item // block_items), impact)
     sides = [[runs(side) for side in split_question(text or "")] for text in items["text"]]
-    return Index(terms, np.searchsorted(term, np.arange(len(terms) + 1)), item, impact,
-                 np.searchsorted(in_block // n_blocks, np.arange(len(terms) + 1)), in_block % n_blocks, most, thresholds,
-                 np.minimum.reduceat(thresholds, np.arange(0, len(items), BLOCK_ITEMS)), common, float(strongest[order[weak]].sum()),
-                 int(lengths.max()), items["item_id"].to_numpy(), [q for q, _ in sides], [a for _, a in sides])
+    return Index(terms, np.searchsorted(term, np.arange(len(terms) + 1)), item, impact, bounds, block_items, thresholds,
+                 np.minimum.reduceat(thresholds, np.arange(0, len(items), block_items)),
+                 max(longest, 1), items["item_id"].to_numpy(), [q for q, _ in sides], [a for _, a in sides])
+
+
+def block_bounds(index: Index, edges: np.ndarray, terms: np.ndarray, at_once: int = 1 << 22) -> np.ndarray:
+    """Largest score that each stretch of words can get in each block, and a last row of zeros; stretch i has terms[edges[i]:edges[i + 1]]."""
+    out = np.zeros((len(edges), index.bounds.shape[1]), np.float32)
+    if not len(terms):
+        return out
+    filled = np.flatnonzero(np.diff(edges))
+    cuts = np.searchsorted(edges[filled], np.arange(0, len(terms), max(at_once // out.shape[1], 1)))
+    for a, b in zip(cuts, [*cuts[1:], len(filled)], strict=True):
+        if b > a:
+            low, high = edges[filled[a]], edges[filled[b - 1] + 1]
+            out[filled[a:b]] = np.add.reduceat(index.bounds[terms[low:high]], edges[filled[a:b]] - low)
+    return out
 
 
 def retrieve(index: Index, texts: pa.Array) -> pd.DataFrame:
-    """Leaked items of each text: text (its place), item, score, question_overlap, answer_overlap."""
+    """Items that pass their threshold in a passage of a text: text (its place), item, score, question_overlap, answer_overlap."""
     words = hashed_words(texts, PUNCTUATION)
-    counts = np.diff(words.first)
-    n_terms, n_blocks, n_items = len(index.terms), len(index.block_thresholds), len(index.ids)
+    counts, n_terms, n_items = np.diff(words.first), len(index.terms), len(index.ids)
     keys, _, codes = distinct(words.hashes)
     term = np.minimum(np.searchsorted(index.terms, keys), n_terms - 1)
     term = np.where(index.terms[term] == keys, term, -1)[codes]
-    passages = np.maximum(-(-counts // index.step) - 1, 1)
-    first = np.cumsum(passages) - passages
-
-    def queries(chosen: np.ndarray) -> np.ndarray:
-        """Passage and term of the words at the given places, each pair once; a word is in one or two passages."""
-        text = np.searchsorted(words.first, chosen, "right") - 1
-        part = (chosen - words.first[text]) // index.step
-        two = np.concatenate([np.minimum(part, passages[text] - 1), part - 1])
-        pair = (np.tile(first[text], 2) + two) * n_terms + np.tile(term[chosen], 2)
-        return np.unique(pair[two >= 0])
-
-    rare = np.flatnonzero((term >= 0) & ~index.common[term])
-    passage, of = np.divmod(queries(rare), n_terms)
-    at, owner = expand(index.block_at[of], index.block_at[of + 1])
-    pair, place = np.unique(passage[owner] * n_blocks + index.blocks[at], return_inverse=True)
-    bound = np.bincount(place, index.block_impacts[at], len(pair)) + index.common_most
-    pair = pair[bound >= index.block_thresholds[pair % n_blocks]]
-
-    near = np.zeros(passages.sum() + 1, bool)
-    near[pair // n_blocks] = True
-    text = np.repeat(np.arange(len(counts)), passages)[np.flatnonzero(near[:-1])]
-    chosen, _ = expand(words.first[np.unique(text)], words.first[np.unique(text) + 1])
-    passage, of = np.divmod(queries(chosen[term[chosen] >= 0]), n_terms)
-    passage, of = passage[near[passage]], of[near[passage]]
+
+    # A text falls into stretches of ``step`` words; two neighbours make a passage.
+    stretches = np.maximum(-(-counts // index.step), 1)
+    first = np.cumsum(stretches) - stretches
+    stretch = np.repeat(first, counts) + (np.arange(len(term)) - np.repeat(words.first[:-1], counts)) // index.step
+    known = term >= 0
+    held, terms = np.divmod(np.unique(stretch[known] * n_terms + term[known]), n_terms)
+    edges = np.searchsorted(held, np.arange(stretches.sum() + 1))
+    bounds = block_bounds(index, edges, terms)
+    passages = np.maximum(stretches - 1, 1)
+    text = np.repeat(np.arange(len(counts)), passages)
+    begin = np.arange(passages.sum()) + np.repeat(first - (np.cumsum(passages) - passages), passages)
+    end = begin + (stretches[text] > 1)
+    open_ = bounds[begin] + bounds[np.where(end > begin, end, -1)]
+    open_ = open_ >= index.block_thresholds * (1 - 1e-5)  # bounds are rounded
+
+    near = np.flatnonzero(open_.any(axis=1))
+    at, passage = expand(edges[begin[near]], edges[end[near] + 1])
+    passage, of = np.divmod(np.unique(passage * n_terms + terms[at]), n_terms)
     at, owner = expand(index.at[of], index.at[of + 1])
-    scored = passage[owner] * n_items + index.items[at]
-    open_ = np.isin(passage[owner] * n_blocks + index.items[at] // BLOCK_ITEMS, pair)
-    scored, place = np.unique(scored[open_], return_inverse=True)
-    score = np.bincount(place, index.impacts[at[open_]], len(scored))
-    passage, item = np.divmod(scored, n_items)
+    passage, item = passage[owner], index.items[at]
+    chosen = open_[near[passage], item // index.block_items]
+    passage, item, impact = passage[chosen], item[chosen], index.impacts[at[chosen]]
+    hits = []
+    rows = max((1 << 22) // n_items, 1)
+    for low in range(0, len(near), rows):
+        a, b = np.searchsorted(passage, (low, low + rows))
+        size = min(rows, len(near) - low)
+        score = np.bincount((passage[a:b] - low) * n_items + item[a:b], impact[a:b], size * n_items).reshape(size, n_items)
+        p, i = np.nonzero(score >= index.thresholds)
+        hits += zip(near[low + p], i, score[p, i], strict=True)
     found = []
-    for p, i, s in zip(passage, item, score, strict=True):
-        if s >= index.thresholds[i]:
-            text = int(np.searchsorted(first, p, "right") - 1)
-            start = words.first[text] + (p - first[text]) * index.step
-            own = words.hashes[start : min(start + 2 * index.step, words.first[text + 1])]
-            overlap = [np.isin(grams, word_ngrams(words._replace(hashes=own, first=np.array([0, len(own)])), n)[0]).mean() if n else 1.0
-                       for n, grams in (index.questions[i], index.answers[i])]
-            found.append((text, i, s, *overlap))
+    for p, i, s in hits:
+        start = words.first[text[p]] + (begin[p] - first[text[p]]) * index.step
+        own = words.hashes[start : min(start + 2 * index.step, words.first[text[p] + 1])]
+        overlap = [np.isin(grams, word_ngrams(words._replace(hashes=own, first=np.array([0, len(own)])), n)[0]).mean() if n else 1.0
+                   for n, grams in (index.questions[i], index.answers[i])]
+        found.append((text[p], i, s, *overlap))
     return pd.DataFrame(found, columns=["text", "item", "score", "question_overlap", "answer_overlap"])
 
 
@@ -165,7 +172,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, share: float = 0.5, question:
             frame = pd.DataFrame({"part": batch["part"].to_numpy()[item], "item": item, "term": words.hashes.view(np.int64)}).drop_duplicates()
             yield pa.RecordBatch.from_pandas(frame[["part", "term"]], preserve_index=False)
 
-    total = items.count()
+    def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(np.diff(hashed_words(batch["text"], PUNCTUATION).first))], ["n"])
+
+    total, mean_length, longest = items.select("text").mapInArrow(lengths, "n long").agg(F.count("*"), F.avg("n"), F.max("n")).first()
     parts = max(-(-total // items_at_once), 1)
     items = items.withColumn("part", F.pmod(F.xxhash64("item_id"), F.lit(parts)).cast("int"))
     held = items.mapInArrow(terms, "part int, term long")
@@ -177,7 +188,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, share: float = 0.5, question:
         if frequency.empty:
             continue
         known = dict(zip(frequency["term"].to_numpy().view(np.uint64).tolist(), frequency["n"].tolist(), strict=True))
-        saved = spark.sparkContext.broadcast(tuple(build_index(texts, known, total, share)))
+        saved = spark.sparkContext.broadcast(tuple(build_index(texts, known, total, mean_length, longest, share)))
 
         def search(batches: Iterator[pa.RecordBatch], saved=saved) -> Iterator[pa.RecordBatch]:
             index = Index(*saved.value)

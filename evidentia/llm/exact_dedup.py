@@ -67,8 +67,9 @@ def exact_duplicates(docs: DataFrame, bits_per_row: int = 16, max_filter_mb: int
     (of the text with each run of white space replaced by one space).
 
     A null text counts as empty, and all empty texts are equal.  Repeated rows
-    are members of their group; where they share the smallest doc_id, all are
-    marked as kept.  Other columns are not read.  The filter holds at most
+    are members of their group, and one row of a group is kept, also where rows
+    share the smallest doc_id.  A null doc_id comes last.  Other columns are not
+    read.  The filter holds at most
     ``max_filter_mb``: if there are more rows than fit, more rows are shuffled
     and the result stays the same.
     """
@@ -89,10 +90,12 @@ def exact_duplicates(docs: DataFrame, bits_per_row: int = 16, max_filter_mb: int
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_sha256"], pa.array(shared.all(axis=0))],
                                              ["doc_id", "text_sha256", "shared"])
 
-    looked_up = write_table(hashed.mapInArrow(look_up, "doc_id long, text_sha256 string, shared boolean"), f"{base}/looked_up")
+    looked_up = write_table(hashed.mapInArrow(look_up, "doc_id long, text_sha256 string, shared boolean")
+                            .withColumn("row", F.monotonically_increasing_id()), f"{base}/looked_up")
     single = looked_up.filter(~F.col("shared")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256")
     rest = looked_up.filter("shared").drop("shared")
-    groups = write_table(rest.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")), f"{base}/groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    groups = write_table(rest.groupBy("text_sha256").agg(first, F.count("*").alias("group_size")), f"{base}/groups")
     return single.unionByName(rest.join(groups, "text_sha256").select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"))
+        "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256"))

@@ -133,7 +133,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall
     A pair at exactly ``similarity`` is found with probability ``recall``, more
     similar ones more surely, equal ones always.  A text with fewer than n
     words has one run, all of it.  Null texts and texts without words have no
-    links.  Repeated rows are copies of each other.
+    links.  Repeated rows are copies of each other.  A null doc_id is no class_id
+    unless all documents of the class have one.
     """
     spark = docs.sparkSession
     base = run_dir(spark, "near_duplicates")
@@ -173,12 +174,13 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall
                 yield pa.RecordBatch.from_arrays([pa.array([set_key(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["set", "grams"])
 
     wanted = classes.join(met.select("set").distinct(), "set", "left_semi")
-    sets = docs.join(wanted.select("doc_id"), "doc_id", "left_semi").mapInArrow(describe, "set long, grams binary").dropDuplicates(["set"])
+    named = docs.join(wanted.select("doc_id"), "doc_id", "left_semi")
+    sets = named.unionByName(docs.filter("doc_id is null")).mapInArrow(describe, "set long, grams binary").dropDuplicates(["set"])
     described = write_table(wanted.drop("doc_id").join(sets, "set"), f"{base}/described")
     sides = F.ceil(F.col("n") / SIDE).cast("int")
     squares = (met.withColumn("side", F.pmod(F.xxhash64("set"), sides).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), sides - 1)))
                .select("set", "band", "key", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high")))
-    tasks = max(met.count() // 1000, 1)
+    tasks = int((met.agg(F.sum(sides)).first()[0] or 0) // 1000) + 1
     full = squares.join(described, "set").withColumn("task", F.pmod(F.xxhash64("band", "key", "low", "high"), F.lit(tasks)))
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:

@@ -35,17 +35,22 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     An entry covers its domain and all domains below it.  Returns page_id, url,
     fetched_at, host, blocked and lists (sorted names of the lists that hold
-    the capture).  A capture without a host or time is in no list.  page_id is
-    unique; other columns are not read.
+    the capture).  A capture without a host or time is in no list.  A page_id may
+    be null or repeated: every capture is judged at its own time.  Other columns
+    are not read.
+
+    Listed domains are looked up once for each host, so captures of all hosts
+    below a domain never meet under one key.
     """
     rows = captures.select("page_id", "url", "fetched_at").withColumn("host", url_host(F.col("url")))
     labels = F.split("host", r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    asked = rows.filter("host is not null and fetched_at is not null").select("page_id", "fetched_at", F.explode(domains).alias("domain"))
-    held = entry_intervals(entries)
+    hosts = rows.filter("host is not null").select("host").distinct().select("host", F.explode(domains).alias("domain"))
+    listed = hosts.join(entry_intervals(entries), "domain").drop("domain")
     active = (F.col("valid_from") <= F.col("fetched_at")) & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))
-    found = (asked.join(held, (asked["domain"] == held["domain"]) & active)
-             .groupBy("page_id").agg(F.array_sort(F.collect_set("list_name")).alias("lists")))
+    asked = rows.select("host", "fetched_at").distinct()
+    found = (asked.join(listed, "host").filter(active)
+             .groupBy("host", "fetched_at").agg(F.array_sort(F.collect_set("list_name")).alias("lists")))
     lists = F.coalesce("lists", F.array().cast("array<string>"))
-    return rows.join(found, "page_id", "left").select(
+    return rows.join(found, ["host", "fetched_at"], "left").select(
         "page_id", "url", "fetched_at", "host", F.col("lists").isNotNull().alias("blocked"), lists.alias("lists"))

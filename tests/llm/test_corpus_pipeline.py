@@ -1,5 +1,6 @@
 """Every stage of the corpus pipeline on null and repeated ids; texts and labels are made up here."""
 
+import os
 from collections import Counter
 
 import corpus_pipeline
@@ -14,6 +15,8 @@ def test_stages_keep_rows_with_null_and_repeated_ids(spark, scratch):
     rows += [(100 + i, f"you nitwit {i}" if i % 4 == 0 else text(f"other{i}.", 9)) for i in range(300)]
     write_table(spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(100, 400)], "doc_id long, toxic int"), f"{scratch}/labels.parquet")
     write_table(spark.createDataFrame([(1, item)], "item_id long, text string"), f"{scratch}/benchmark.parquet")
+    source = spark.createDataFrame([(i, t, "web") for i, t in rows], "doc_id long, text string, source string")
+    write_table(source, f"{scratch}/documents.parquet")
     docs, after = spark.createDataFrame([(i, t, "web") for i, t in rows], "doc_id long, text string, source string"), {}
     for name, stage in corpus_pipeline.STAGES:
         docs = write_table(stage(spark, docs, scratch), f"{scratch}/{name}")
@@ -26,3 +29,8 @@ def test_stages_keep_rows_with_null_and_repeated_ids(spark, scratch):
     assert after["decontamination"] == clear
     assert set(after["mixing"]) == set(clear) and set(after["mixing"].values()) <= {1, 2}
     assert after["token_files"] == Counter((i, None) for i, _ in after["mixing"].elements())
+
+    docs = corpus_pipeline.run(spark, scratch, f"{scratch}/run")
+    again = corpus_pipeline.run(spark, scratch, f"{scratch}/run")  # every stage is there already
+    assert Counter(r["doc_id"] for r in again.collect()) == Counter(r["doc_id"] for r in docs.collect()) == Counter(i for i, _ in after["mixing"].elements())
+    assert all(os.listdir(f"{scratch}/run/{name}") == ["version=1"] for name, _ in corpus_pipeline.STAGES)

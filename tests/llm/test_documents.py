@@ -88,6 +88,20 @@ def test_near_duplicates(spark, texts):
         assert (got[i]["n_links"], got[i]["class_id"]) == (len(linked), min(reach))
 
 
+def test_near_duplicates_without_ids(spark):
+    a, b = sentence(5, 100), f"{sentence(5, 100)} changed"
+    docs = spark.createDataFrame([(None, a), (2, b), (None, a), (None, sentence(6, 60))], "doc_id long, text string")
+    got = sorted(((r["doc_id"], r["n_links"], r["class_id"]) for r in near_duplicates(docs).collect()), key=str)
+    assert got == [(2, 2, 2), (None, 0, None), (None, 2, 2), (None, 2, 2)]
+
+
+def test_exact_duplicates_keep_one_row_of_each_group(spark):
+    docs = spark.createDataFrame([(None, "a"), (3, "a"), (3, "a"), (4, "a"), (None, "b"), (None, "b"), (None, "c")], "doc_id long, text string")
+    got = [(r["doc_id"], r["keep_id"], r["group_size"], r["kept"]) for r in exact_duplicates(docs).collect()]
+    assert sorted(got, key=str) == sorted([(None, 3, 4, False), (3, 3, 4, True), (3, 3, 4, False), (4, 3, 4, False),
+                                           (None, None, 2, True), (None, None, 2, False), (None, None, 1, True)], key=str)
+
+
 def test_near_duplicates_in_a_group_larger_than_a_square(spark):
     base = sentence(5, 200).split()
     texts = [" ".join([*base[:100], f"v{i}", *base[100:]]) for i in range(SIDE + 150)]
@@ -142,14 +156,37 @@ def test_personal_data(spark):
     assert got[len(samples) + 7]["base_sha256"] == hashlib.sha256(b"email:0:5").hexdigest()
 
 
+def plain_leaks(texts, items):
+    """BM25 of every passage against every item; the best passage of each pair that overlaps enough."""
+    split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t))
+    grams = lambda w: {tuple(w[i : i + 5]) for i in range(len(w) - 4)}
+    own = {i: split(t) for i, t in items}
+    mean, step = sum(map(len, own.values())) / len(own), max(map(len, own.values()))
+    df = Counter(w for t in own.values() for w in set(t))
+    idf = {w: math.log1p((len(own) - n + 0.5) / (n + 0.5)) for w, n in df.items()}
+    score = lambda passage, item: sum(idf[w] * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(item) / mean)) for w, n in Counter(item).items() if w in passage)
+    found = {}
+    for i, text in enumerate(texts):
+        w = split(text)
+        for start in range(0, max(len(w) - step, 1), step):
+            passage = w[start : start + 2 * step]
+            for item_id, t in items:
+                s = score(set(passage), own[item_id])
+                question, _, answer = (t or "").partition(". ")
+                if own[item_id] and s >= 0.5 * score(set(own[item_id]), own[item_id]) and all(
+                        len(grams(split(side)) & grams(passage)) >= least * len(grams(split(side))) for side, least in ((question, 0.8), (answer, 0.5))):
+                    found[i, item_id] = max(found.get((i, item_id), 0), s)
+    return found
+
+
 def test_leaks(spark):
     items = [(i, f"{sentence(1000 + i, 25)}. {sentence(2000 + i, 8)}.") for i in range(40)] + [(40, None), (41, "")]
     hidden = re.sub("[a-z]", lambda m: m[0].upper(), items[7][1])
     texts = [sentence(i, 300) for i in range(20)] + [f"{sentence(50, 500)} {hidden} {sentence(51, 500)}", items[3][1], items[5][1].split(". ")[0], None, ""]
     table = spark.createDataFrame(items, "item_id long, text string")
     for at_once in (20_000, 15):
-        got = {(r["doc_id"], r["item_id"]) for r in find_leaks(documents(spark, texts), table, items_at_once=at_once).collect()}
-        assert got == {(20, 7), (21, 3)}
+        got = {(r["doc_id"], r["item_id"]): r["score"] for r in find_leaks(documents(spark, texts), table, items_at_once=at_once).collect()}
+        assert got == pytest.approx(plain_leaks(texts, items)) and set(got) == {(20, 7), (21, 3)}
     assert find_leaks(documents(spark, texts), table.limit(0)).count() == 0
 
 
