@@ -118,8 +118,8 @@ def categorical_evidence(df: DataFrame, x: str, by: list[str], levels: int, alph
 def compare_models(evidence: DataFrame, by: list[str], model_prior: str | None = None) -> DataFrame:
     """Posterior model probability, log Bayes factor against the best and rank per group.
 
-    ``model_prior`` names a column of prior weights (normalised per group);
-    uniform when None.  Groups whose models disagree on ``n`` are dropped.
+    ``model_prior`` names a column of prior weights (normalised per group;
+    a model of weight 0 has posterior 0); uniform when None.  Groups whose models disagree on ``n`` are dropped.
     """
     from pyspark.sql import Window
 
@@ -127,7 +127,8 @@ def compare_models(evidence: DataFrame, by: list[str], model_prior: str | None =
     log_prior = None
     if model_prior:
         w = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
-        ev = ev.withColumn("_log_prior", F.log(F.col(model_prior) / F.sum(model_prior).over(w)))
+        share = F.try_divide(model_prior, F.sum(model_prior).over(w))
+        ev = ev.withColumn("_log_prior", F.when(share == 0, F.lit(float("-inf"))).otherwise(F.log(share)))
         log_prior = "_log_prior"
     out = compare.compare_models(ev, by, log_prior=log_prior, check_n="n" if "n" in ev.columns else None)
     return out.drop("_log_prior") if model_prior else out

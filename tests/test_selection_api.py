@@ -167,3 +167,10 @@ def test_categorical_scores_and_pooling(spark):
     assert test["log_bf_differ"] == pytest.approx(evidence(df.filter("arm = 'a'")) + evidence(df.filter("arm = 'b'")) - whole)
     with pytest.raises(ValueError, match="levels"):
         sel.cv_score(df, "x", "fold", [], "categorical")
+
+
+def test_a_model_without_prior_weight_has_posterior_zero(spark):
+    rows = [("g", "a", 5, -3.0, 1.0), ("g", "b", 5, -1.0, 0.0), ("g", "c", 5, -3.0, 1.0)]
+    ev = spark.createDataFrame(rows, "g string, model string, n long, log_evidence double, weight double")
+    got = {r["model"]: r["posterior"] for r in sel.compare_models(ev, ["g"], "weight").collect()}
+    assert got == {"a": 0.5, "b": 0.0, "c": 0.5}
