@@ -31,6 +31,7 @@ from evidentia.operators.bootstrap import lift_intervals
 from evidentia.operators.categorical import dirichlet_evidence, independence_test
 from evidentia.operators.changepoint import bucket_stats, change_point
 from evidentia.operators.crossval import cv_additive, cv_normal
+from evidentia.operators.dependence import pair_evidence, strongest_tree
 from evidentia.operators.moments import real_moments
 from evidentia.operators.pooling import categorical_pooling_test, normal_pooling_test, pooling_test
 from evidentia.operators.segments import differs, effect_groups
@@ -684,3 +685,11 @@ def effect_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.join(plan, "experiment_id").select(
         "experiment_id", "conditions", n.alias("n"), differs(F.col("arms")).alias("log_bf_differ"),
         F.array_max(F.transform("arms", rate))["arm"].alias("leading_arm"))
+
+
+def trial_attribute_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment: the strongest dependencies among arm, conversion and trial attributes, without redundant links."""
+    texts = ["device", "channel", "country", "segment"]
+    t = _conversions(trials_of(spark, data_dir)).select(
+        "experiment_id", "arm", F.col("converted").cast("string").alias("converted"), *[clean_text(F.col(c)).alias(c) for c in texts]).dropna()
+    return strongest_tree(pair_evidence(t, "experiment_id", ["arm", "converted", *texts]), "experiment_id")
