@@ -40,17 +40,17 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     are not read.
 
     Listed domains are looked up once for each host, so captures of all hosts
-    below a domain never meet under one key.
+    below a domain never meet under one key, and a host's entries reach its
+    captures as one array, so those of a frequent host can be split over tasks.
     """
     rows = captures.select("page_id", "url", "fetched_at").withColumn("host", url_host(F.col("url")))
     labels = F.split("host", r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     hosts = rows.filter("host is not null").select("host").distinct().select("host", F.explode(domains).alias("domain"))
-    listed = hosts.join(entry_intervals(entries), "domain").drop("domain")
-    active = (F.col("valid_from") <= F.col("fetched_at")) & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))
-    asked = rows.select("host", "fetched_at").distinct()
-    found = (asked.join(listed, "host").filter(active)
-             .groupBy("host", "fetched_at").agg(F.array_sort(F.collect_set("list_name")).alias("lists")))
-    lists = F.coalesce("lists", F.array().cast("array<string>"))
-    return rows.join(found, ["host", "fetched_at"], "left").select(
-        "page_id", "url", "fetched_at", "host", F.col("lists").isNotNull().alias("blocked"), lists.alias("lists"))
+    listed = (hosts.join(entry_intervals(entries), "domain")
+              .groupBy("host").agg(F.collect_list(F.struct("list_name", "valid_from", "valid_to")).alias("entries")))
+    at = F.col("fetched_at")
+    active = F.filter("entries", lambda e: (e["valid_from"] <= at) & (e["valid_to"].isNull() | (at < e["valid_to"])))
+    lists = F.array_sort(F.array_distinct(F.coalesce(F.transform(active, lambda e: e["list_name"]), F.array().cast("array<string>"))))
+    judged = rows.join(listed, "host", "left").withColumn("lists", lists)
+    return judged.select("page_id", "url", "fetched_at", "host", (F.size("lists") > 0).alias("blocked"), "lists")
