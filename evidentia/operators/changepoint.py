@@ -43,24 +43,23 @@ def bucket_stats(df: DataFrame, by: list[str], bucket: Column, x: Column, family
 
 
 def _evidence(family: str, n: Column, s: Column | None = None, lf: Column | None = None,
-              mean: Column | None = None, m2: Column | None = None) -> Column:
+              **prior: float) -> Column:
     if family == "bernoulli":
-        return beta_bernoulli(n, s)
+        return beta_bernoulli(n, s, **prior)
     if family == "exponential":
-        return gamma_exponential(n, s)
-    if family == "poisson":
-        return gamma_poisson(n, s, lf)
-    return normal_gamma(n, mean, m2)
+        return gamma_exponential(n, s, **prior)
+    return gamma_poisson(n, s, lf, **prior)
 
 
-def change_point(stats: DataFrame, by: list[str], family: str) -> DataFrame:
+def change_point(stats: DataFrame, by: list[str], family: str, **prior: float) -> DataFrame:
     """Posterior over no change (change_bucket null) and each split, per group.
 
-    ``stats`` is the output of ``bucket_stats``.  Output columns: by,
+    ``stats`` is the output of ``bucket_stats``; ``prior`` holds the family's
+    prior parameters, the same on both sides of a split.  Output columns: by,
     change_bucket, score, posterior, plus n_buckets and n (group totals).
     """
     if not by:
-        return change_point(stats.withColumn("_all", F.lit(0)), ["_all"], family).drop("_all")
+        return change_point(stats.withColumn("_all", F.lit(0)), ["_all"], family, **prior).drop("_all")
     ordered = Window.partitionBy(*by).orderBy("bucket")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*by)
@@ -73,7 +72,7 @@ def change_point(stats: DataFrame, by: list[str], family: str) -> DataFrame:
         def ev(prefix: str, other: str | None = None) -> Column:
             def v(c: str) -> Column:
                 return F.col(f"{prefix}_{c}") if other is None else F.col(f"{prefix}_{c}") - F.col(f"{other}_{c}")
-            return _evidence(family, v("n"), v("s"), v("lf") if family == "poisson" else None)
+            return _evidence(family, v("n"), v("s"), v("lf") if family == "poisson" else None, **prior)
         no_change = ev("tot")
         split = ev("pre") + ev("tot", "pre")
     else:
@@ -88,7 +87,7 @@ def change_point(stats: DataFrame, by: list[str], family: str) -> DataFrame:
         def ev(n: Column, d: Column, q: Column) -> Column:
             mean = F.col("_shift") + d / n
             m2 = F.greatest(q - d * d / n, F.lit(0.0))
-            return normal_gamma(n, mean, m2)
+            return normal_gamma(n, mean, m2, **prior)
         no_change = ev(F.col("totn"), F.col("tot_d"), F.col("tot_q"))
         split = ev(F.col("pren"), F.col("pre_d"), F.col("pre_q")) + ev(
             F.col("totn") - F.col("pren"), F.col("tot_d") - F.col("pre_d"), F.col("tot_q") - F.col("pre_q"))

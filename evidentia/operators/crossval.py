@@ -13,8 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from evidentia.functions.evidence import normal_gamma
-from evidentia.functions.special import lgamma
+from evidentia.functions.evidence import dirichlet_term, dirichlet_total, normal_gamma
 
 
 def cv_additive(
@@ -72,15 +71,15 @@ def cv_normal(fold_stats: DataFrame, by: list[str], **prior: float) -> DataFrame
     )
 
 
-def cv_categorical(counts: DataFrame, by: list[str], fold: str, category: str, levels: int) -> DataFrame:
-    """cv_score of the Dirichlet(1)-categorical model over ``levels`` categories.
+def cv_categorical(counts: DataFrame, by: list[str], fold: str, category: str, levels: int, alpha: float = 1.0) -> DataFrame:
+    """cv_score of the Dirichlet(alpha)-categorical model over ``levels`` categories.
 
     ``counts`` has one row per group, fold and category with its count ``c``.
     Categories that a fold lacks add nothing to its score.
     """
     category_total = F.sum("c").over(Window.partitionBy(*by, category))
     terms = counts.withColumn("_all", category_total).groupBy(*by, fold).agg(
-        F.sum("c").alias("_n"), F.sum(lgamma(F.col("_all") + 1) - lgamma(F.col("_all") - F.col("c") + 1)).alias("_gain"))
+        F.sum("c").alias("_n"), F.sum(dirichlet_term(F.col("_all"), alpha) - dirichlet_term(F.col("_all") - F.col("c"), alpha)).alias("_gain"))
     total = F.sum("_n").over(Window.partitionBy(*by))
-    scored = terms.withColumn("_term", F.col("_gain") + lgamma(total - F.col("_n") + levels) - lgamma(total + levels))
+    scored = terms.withColumn("_term", F.col("_gain") + dirichlet_total(total, F.lit(levels), alpha) - dirichlet_total(total - F.col("_n"), F.lit(levels), alpha))
     return scored.groupBy(*by).agg(F.sum("_n").alias("n"), F.count(F.lit(1)).cast("int").alias("n_folds"), F.sum("_term").alias("cv_score"))

@@ -13,8 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from evidentia.functions.evidence import normal_gamma
-from evidentia.functions.special import lgamma
+from evidentia.functions.evidence import dirichlet_term, dirichlet_total, normal_gamma
 
 Evidence = Callable[[dict[str, Column]], Column]
 
@@ -44,7 +43,7 @@ def pooling_test(
 
 
 def normal_pooling_test(arm_stats: DataFrame, by: list[str], n: str = "n", n_arms: str = "n_arms",
-                        out: str = "log_bf_differ") -> DataFrame:
+                        out: str = "log_bf_differ", **prior: float) -> DataFrame:
     """Pooling test under the normal model: one row per group with ``n``, the arm count and the log Bayes factor.
 
     ``arm_stats`` has one row per group and arm with the count ``n``, ``mean``
@@ -56,25 +55,25 @@ def normal_pooling_test(arm_stats: DataFrame, by: list[str], n: str = "n", n_arm
     pooled_mean = F.coalesce(F.try_divide(F.sum(F.col(n) * mean).over(group), F.sum(n).over(group)), F.lit(0.0))
     grouped = arm_stats.withColumn("_pooled", pooled_mean).groupBy(*by).agg(
         F.count(F.lit(1)).cast("int").alias(n_arms),
-        F.sum(normal_gamma(F.col(n), mean, m2)).alias("_arms_ev"),
+        F.sum(normal_gamma(F.col(n), mean, m2, **prior)).alias("_arms_ev"),
         F.sum(n).alias(n),
         F.first("_pooled").alias("_mean"),
         F.sum(m2 + F.col(n) * (mean - F.col("_pooled")) ** 2).alias("_m2"),
     )
-    return grouped.withColumn(out, F.col("_arms_ev") - normal_gamma(F.col(n), F.col("_mean"), F.col("_m2"))).drop(
+    return grouped.withColumn(out, F.col("_arms_ev") - normal_gamma(F.col(n), F.col("_mean"), F.col("_m2"), **prior)).drop(
         "_arms_ev", "_mean", "_m2")
 
 
 def categorical_pooling_test(counts: DataFrame, by: list[str], arm: str, category: str, levels: str,
-                             out: str = "log_bf_differ") -> DataFrame:
-    """Pooling test under the Dirichlet(1)-categorical model: n, n_arms and the log Bayes factor per group.
+                             out: str = "log_bf_differ", alpha: float = 1.0) -> DataFrame:
+    """Pooling test under the Dirichlet(alpha)-categorical model: n, n_arms and the log Bayes factor per group.
 
     ``counts`` has one row per group, arm and category with its count ``c``, and
     the number of possible categories in ``levels``.
     """
     def evidence(cells: DataFrame, keys: list[str]) -> DataFrame:
-        terms = cells.groupBy(*keys).agg(F.sum("c").alias("n"), F.sum(lgamma(F.col("c") + 1)).alias("_t"), F.max(levels).alias("_k"))
-        return terms.withColumn("_ev", lgamma("_k") - lgamma(F.col("_k") + F.col("n")) + F.col("_t"))
+        terms = cells.groupBy(*keys).agg(F.sum("c").alias("n"), F.sum(dirichlet_term(F.col("c"), alpha)).alias("_t"), F.max(levels).alias("_k"))
+        return terms.withColumn("_ev", dirichlet_total(F.col("n"), F.col("_k"), alpha, F.col("_t")))
 
     arms = evidence(counts, [*by, arm]).groupBy(*by).agg(F.count(F.lit(1)).cast("int").alias("n_arms"), F.sum("_ev").alias("_arms_ev"))
     pooled = evidence(counts.groupBy(*by, category).agg(F.sum("c").alias("c"), F.max(levels).alias(levels)), by)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from evidentia.functions.evidence import beta_bernoulli, gamma_exponential, gamma_poisson, normal_gamma
 from evidentia.functions.ranking import rank_in_row
@@ -140,32 +141,35 @@ def _category_counts(src: DataFrame, keys: list[str], x: str, levels: int | None
     return src.groupBy(*keys, x).agg(F.count(F.lit(1)).alias("c"))
 
 
-def pooling_test(df: DataFrame, x: str, arm: str, by: list[str], family: str, levels: int | None = None) -> DataFrame:
+def pooling_test(df: DataFrame, x: str, arm: str, by: list[str], family: str, levels: int | None = None,
+                 priors: dict | None = None) -> DataFrame:
     """Log Bayes factor that arms differ against one shared parameter, per group (A/B/n test).
 
     The categorical family needs ``levels``, the number of possible categories.
+    ``priors`` sets the family's prior parameters by name, as in its evidence
+    function; those left out keep their defaults.
     """
     src, keys = _groups(df.filter(F.col(x).isNotNull() & F.col(arm).isNotNull()), by)
     if family == "categorical":
         counts = _category_counts(src, [*keys, arm], x, levels).withColumn("_levels", F.lit(levels))
-        out = categorical_pooling_test(counts, keys, arm, x, "_levels")
+        out = categorical_pooling_test(counts, keys, arm, x, "_levels", **(priors or {}))
         return out if by else out.drop(_ALL)
     stats = src.groupBy(*keys, arm).agg(*family_stats(src, x, keys, [family]))
     if family == "normal":
-        out = normal_pooling_test(stats.withColumnsRenamed({"_mean": "mean", "_m2": "m2"}), keys)
+        out = normal_pooling_test(stats.withColumnsRenamed({"_mean": "mean", "_m2": "m2"}), keys, **(priors or {}))
     else:
         cols = ["n"] + [c for c in stats.columns if c.startswith("_s_") or c.startswith("_lf_")]
-        out = pooled(stats, keys, cols, lambda c: _select_family(family, c))
+        out = pooled(stats, keys, cols, lambda c: _select_family(family, c, priors or {}))
     out = out.select(*keys, "n", "n_arms", "log_bf_differ")
     return out if by else out.drop(_ALL)
 
 
-def _select_family(family: str, c: dict) -> Column:
+def _select_family(family: str, c: dict, priors: dict) -> Column:
     if family == "bernoulli":
-        return beta_bernoulli(c["n"], c["_s_bern"])
+        return beta_bernoulli(c["n"], c["_s_bern"], **priors)
     if family == "poisson":
-        return gamma_poisson(c["n"], c["_s_pois"], c["_lf_pois"])
-    return gamma_exponential(c["n"], c["_s_exp"])
+        return gamma_poisson(c["n"], c["_s_pois"], c["_lf_pois"], **priors)
+    return gamma_exponential(c["n"], c["_s_exp"], **priors)
 
 
 def independence_test(df: DataFrame, x: str, y: str, by: list[str], alpha: float = 1.0) -> DataFrame:
@@ -192,21 +196,25 @@ def waic(draws: DataFrame, by: list[str], obs: str = "obs_id", log_lik: str = "l
     return g.withColumn("waic", F.lit(-2.0) * (F.col("lppd") - F.col("p_waic")))
 
 
-def cv_score(df: DataFrame, x: str, fold: str, by: list[str], family: str, levels: int | None = None) -> DataFrame:
+def cv_score(df: DataFrame, x: str, fold: str, by: list[str], family: str, levels: int | None = None,
+             priors: dict | None = None) -> DataFrame:
     """K-fold joint log predictive score of a conjugate model per group, with no refitting.
 
     The categorical family needs ``levels``, the number of possible categories.
+    ``priors`` sets the family's prior parameters by name, as in its evidence
+    function; those left out keep their defaults.
     """
     src, keys = _groups(df.filter(F.col(x).isNotNull() & F.col(fold).isNotNull()), by)
     if family == "categorical":
-        out = crossval.cv_categorical(_category_counts(src, [*keys, fold], x, levels), keys, fold, x, levels)
+        out = crossval.cv_categorical(_category_counts(src, [*keys, fold], x, levels), keys, fold, x, levels, **(priors or {}))
         return out if by else out.drop(_ALL)
     stats = src.groupBy(*keys, fold).agg(*family_stats(src, x, keys, [family]))
     if family == "normal":
-        out = crossval.cv_normal(stats.select(*keys, fold, "n", F.col("_mean").alias("mean"), F.col("_m2").alias("m2")), keys)
+        out = crossval.cv_normal(stats.select(*keys, fold, "n", F.col("_mean").alias("mean"), F.col("_m2").alias("m2")), keys,
+                                  **(priors or {}))
     else:
         cols = ["n"] + [c for c in stats.columns if c.startswith("_s_") or c.startswith("_lf_")]
-        out = crossval.cv_additive(stats, keys, cols, lambda c: _select_family(family, c))
+        out = crossval.cv_additive(stats, keys, cols, lambda c: _select_family(family, c, priors or {}))
     out = out.select(*keys, "n", "n_folds", "cv_score")
     return out if by else out.drop(_ALL)
 
@@ -240,18 +248,18 @@ def linear_evidence(df: DataFrame, y: str, models: dict[str, list[str]], by: lis
     return fits if by else fits.drop(_ALL)
 
 
-def linear_predict(df: DataFrame, fit: DataFrame, by: list[str]) -> DataFrame:
+def linear_predict(df: DataFrame, fit: DataFrame, by: list[str], features: list[str] | None = None) -> DataFrame:
     """Posterior predictive Student-t (location, scale2, df, variance) of every row under each fit.
 
     Every feature named in ``fit`` must be a column of ``df``; rows with a
-    null in a model's features get no prediction from that model.
+    null in a model's features get no prediction from that model.  ``features``
+    lists the columns that the fits use; without it, any numeric column may be one.
     """
     rows = df if by else df.withColumn(_ALL, F.lit(0))
     keys = by or [_ALL]
     joined = rows.join(fit if by else fit.withColumn(_ALL, F.lit(0)), keys)
-    # The fit table is small (one row per group and model): its feature
-    # names decide which columns of df are looked up.
-    names = sorted({r[0] for r in fit.select(F.explode("features")).distinct().collect()} - {linear.INTERCEPT})
+    numeric = [f.name for f in df.schema if isinstance(f.dataType, NumericType) and f.name not in by]
+    names = sorted(set(numeric if features is None else features) - {linear.INTERCEPT})
     x = F.transform("features", lambda c: F.when(c == F.lit(linear.INTERCEPT), F.lit(1.0)).otherwise(
         _lookup(c, names, F.lit(None).cast("double"))))
     joined = joined.withColumn("_x", x).filter(~F.exists("_x", lambda v: v.isNull()))
@@ -326,29 +334,34 @@ def select_mixture_size(df: DataFrame, features: str, dim: int, ks: list[int], s
     return out if by else out.drop(_ALL)
 
 
-def change_point(df: DataFrame, x: str, ts: str, bucket: str, by: list[str], family: str) -> DataFrame:
+def change_point(df: DataFrame, x: str, ts: str, bucket: str, by: list[str], family: str,
+                 priors: dict | None = None) -> DataFrame:
     """Posterior over no change and each single change bucket per group.
 
     ``bucket`` is 'day' (UTC calendar days of ``ts``) or the name of a column
-    holding an orderable bucket.
+    holding an orderable bucket.  ``priors`` sets the family's prior parameters
+    by name, the same on both sides of a split.
     """
     from evidentia.functions.timecols import utc_day
 
     src = df.filter(F.col(x).isNotNull())
     b = utc_day(src, ts) if bucket == "day" else F.col(bucket)
     stats = changepoint.bucket_stats(src, by, b, _checked(F.col(x), family), family)
-    return changepoint.change_point(stats, by, family).select(*by, "change_bucket", "score", "posterior")
+    return changepoint.change_point(stats, by, family, **(priors or {})).select(*by, "change_bucket", "score", "posterior")
 
 
 def monitor_evidence(df: DataFrame, x: str, ts: str, by: list[str], families: list[str],
-                     window: str | None = None, slide: str | None = None, watermark: str | None = None) -> DataFrame:
+                     window: str | None = None, slide: str | None = None, watermark: str | None = None,
+                     priors: dict[str, dict] | None = None) -> DataFrame:
     """Evidence and posterior of each family per group, running or per event-time window.
 
     Works on batch and streaming DataFrames alike: one aggregate per group (and
     window), then an in-row ranking, which needs no window function.  A model
     whose data are out of its support (negative values for the exponential
-    model) is left out of the group's comparison.
+    model) is left out of the group's comparison.  ``priors`` maps a family to
+    its prior parameters; those left out keep their defaults.
     """
+    prior = {f: (priors or {}).get(f, {}) for f in FAMILIES}
     src = df.withWatermark(ts, watermark) if watermark else df
     src = src.filter(F.col(x).isNotNull() & ~F.isnan(F.col(x).cast("double")))
     keys = list(by)
@@ -365,12 +378,12 @@ def monitor_evidence(df: DataFrame, x: str, ts: str, by: list[str], families: li
         aggs.append(F.sum(F.when(~v.isin(0.0, 1.0), 1).otherwise(0)).alias("_nonbin"))
     agg = src.groupBy(*keys).agg(*aggs)
     ev = {
-        "bernoulli": F.when(F.col("_nonbin") == 0, beta_bernoulli(F.col("n"), F.col("_s")))
+        "bernoulli": F.when(F.col("_nonbin") == 0, beta_bernoulli(F.col("n"), F.col("_s"), **prior["bernoulli"]))
         if "bernoulli" in families else None,
-        "poisson": F.when(F.col("_nonint") == 0, gamma_poisson(F.col("n"), F.col("_s"), F.col("_lf")))
+        "poisson": F.when(F.col("_nonint") == 0, gamma_poisson(F.col("n"), F.col("_s"), F.col("_lf"), **prior["poisson"]))
         if "poisson" in families else None,
-        "exponential": F.when(F.col("_min") >= 0, gamma_exponential(F.col("n"), F.col("_s"))),
-        "normal": normal_gamma(F.col("n"), F.col("_mean"), F.col("_m2")),
+        "exponential": F.when(F.col("_min") >= 0, gamma_exponential(F.col("n"), F.col("_s"), **prior["exponential"])),
+        "normal": normal_gamma(F.col("n"), F.col("_mean"), F.col("_m2"), **prior["normal"]),
     }
     ranked = rank_in_row([(f, ev[f]) for f in families])
     head = [*by] + ([F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end")] if window else [])

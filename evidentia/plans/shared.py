@@ -19,6 +19,7 @@ from evidentia.operators.logistic import logistic_evidence
 from evidentia.operators.moments import real_moments
 from evidentia.operators.pooling import pooling_test
 from evidentia.operators.sequences import order_evidence, transition_counts
+from evidentia.sources.tables import run_dir, write_table
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -179,7 +180,8 @@ def label_quality_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     ).filter(F.col("_w") > 0)
     labels = _read(spark, data_dir, "labels").filter(F.col("quality").isNotNull()).select("doc_id", F.col("quality").alias("label"))
     feats = labels.join(docs, "doc_id").select("label", "f1", (F.col("_dw") / F.col("_w")).alias("f2"))
-    feats = feats.withColumn("_all", F.lit(0))
+    # Written once: texts are split a single time, and the joins below see how small their other side is.
+    feats = write_table(feats.withColumn("_all", F.lit(0)), run_dir(spark, "document_quality"))
     scale = feats.groupBy("_all").agg(
         F.avg("f1").alias("m1"), F.stddev_pop("f1").alias("s1"), F.avg("f2").alias("m2"), F.stddev_pop("f2").alias("s2"))
     std = feats.join(scale, "_all").select(

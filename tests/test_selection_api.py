@@ -174,3 +174,27 @@ def test_a_model_without_prior_weight_has_posterior_zero(spark):
     ev = spark.createDataFrame(rows, "g string, model string, n long, log_evidence double, weight double")
     got = {r["model"]: r["posterior"] for r in sel.compare_models(ev, ["g"], "weight").collect()}
     assert got == {"a": 0.5, "b": 0.0, "c": 0.5}
+
+
+@pytest.mark.parametrize(("family", "priors"), [
+    ("bernoulli", {"a": 3.0, "b": 0.5}), ("poisson", {"a": 2.0, "b": 4.0}), ("exponential", {"a": 0.5, "b": 3.0}),
+    ("normal", {"m0": 2.0, "k0": 0.1, "a": 3.0, "b": 2.0}), ("categorical", {"alpha": 0.3})])
+def test_priors_reach_every_comparison(spark, family, priors):
+    """Pooling, folds, change points and monitors follow from the evidence of parts under the same prior."""
+    df = spark.createDataFrame([(0, 1), (0, 0), (0, 1), (1, 0), (1, 0), (2, 1), (2, 1)], "part int, x int")
+    levels = {"levels": 3} if family == "categorical" else {}
+    evidence = getattr(sel, f"{family}_evidence")
+
+    def of(condition):
+        return evidence(df.filter(condition), "x", [], **levels, **priors).first()["log_evidence"]
+
+    whole, parts = of("true"), [of(f"part = {p}") for p in range(3)]
+    pooled = sel.pooling_test(df, "x", "part", [], family, priors=priors, **levels).first()["log_bf_differ"]
+    assert pooled == pytest.approx(sum(parts) - whole, rel=1e-9)
+    folds = sel.cv_score(df, "x", "part", [], family, priors=priors, **levels).first()["cv_score"]
+    assert folds == pytest.approx(sum(whole - of(f"part <> {p}") for p in range(3)), rel=1e-9)
+    if family != "categorical":
+        splits = {r["change_bucket"]: r["score"] for r in sel.change_point(df, "x", "", "part", [], family, priors=priors).collect()}
+        assert splits == pytest.approx({None: whole, 1: parts[0] + of("part > 0"), 2: of("part < 2") + parts[2]}, rel=1e-9)
+        seen = sel.monitor_evidence(df, "x", "", [], [family], priors={family: priors}).first()
+        assert seen["log_evidence"] == pytest.approx(whole, rel=1e-9)
