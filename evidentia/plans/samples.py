@@ -9,12 +9,16 @@ update every candidate of every dataset in the same pass.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, mul
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from evidentia.operators.best_subsets import best_regressions
 from evidentia.operators.compare import compare_models, rank_by
 from evidentia.operators.criteria import information_criteria
-from evidentia.operators.gram import cross_moments
+from evidentia.operators.gram import cross_moments, vector_moments
 from evidentia.operators.linear import (
     INTERCEPT,
     Candidate,
@@ -27,6 +31,7 @@ from evidentia.operators.linear import (
 )
 from evidentia.operators.logistic import logistic_evidence as logistic_operator
 from evidentia.sources.tables import read_table, run_dir, write_table
+from evidentia.sources.trials import finite
 
 FEATURES = [f"x{i}" for i in range(1, 9)]
 
@@ -235,3 +240,12 @@ def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
         needs = F.when(is_cand, ok) if needs is None else needs.when(is_cand, ok)
     return samples.filter(needs).select(
         "sample_id", "dataset", "model", (F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))).alias("p"))
+
+
+def curve_term_search(spark: SparkSession, data_dir: str, powers: int = 3, top: int = 10) -> DataFrame:
+    """Per dataset: the best regressions of y on any of the features and their powers."""
+    rows = samples_of(spark, data_dir)
+    rows = rows.filter(reduce(and_, [finite(F.col(c)) for c in ["y", *FEATURES]]))
+    terms = {f if k == 1 else f"{f}^{k}": reduce(mul, [F.col(f)] * k) for k in range(1, powers + 1) for f in FEATURES}
+    vectors = rows.select("dataset", F.array(*terms.values(), F.col("y")).alias("v"))
+    return best_regressions(vector_moments(vectors, ["dataset"], "v", len(terms) + 1), ["dataset"], list(terms), top)
