@@ -18,7 +18,7 @@ no task holds the summaries of all partitions.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -48,13 +48,15 @@ def cross_moments(df: DataFrame, by: list[str], columns: dict[str, Column]) -> D
     )
 
 
-def _partial_moments(batches: Iterator[pd.DataFrame], by: list[str], vec: str, dim: int) -> Iterator[pd.DataFrame]:
+def _partial_moments(batches: Iterator[pd.DataFrame], by: list[str], vec: str, dim: int,
+                     expand: Callable[[np.ndarray], np.ndarray] | None) -> Iterator[pd.DataFrame]:
     acc: dict[tuple, tuple[int, np.ndarray, np.ndarray]] = {}
     for pdf in batches:
         if pdf.empty:
             continue
         keys = [tuple(r) for r in pdf[by].itertuples(index=False, name=None)] if by else [()] * len(pdf)
         x = np.vstack(pdf[vec].to_numpy()).astype(float).reshape(-1, dim)
+        x = expand(x) if expand else x
         order: dict[tuple, list[int]] = {}
         for i, key in enumerate(keys):
             order.setdefault(key, []).append(i)
@@ -99,16 +101,18 @@ def _merge_moments(pdf: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
-def vector_moments(df: DataFrame, by: list[str], vec: str, dim: int) -> DataFrame:
+def vector_moments(df: DataFrame, by: list[str], vec: str, dim: int,
+                   expand: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
     """One row per group: n, mean array (dim) and population covariance array (dim*dim).
 
-    Rows must already hold vectors of exactly ``dim`` finite values.
+    Rows must already hold vectors of exactly ``dim`` finite values.  ``expand``
+    turns an array of them, one per row, into the longer vectors to summarise.
     """
     by_fields = [df.schema[c] for c in by]
     summary = [T.StructField("n", T.LongType()), T.StructField("mean", T.ArrayType(T.DoubleType())),
                T.StructField("m2", T.ArrayType(T.DoubleType()))]
     partial = df.select(*by, vec).mapInPandas(
-        lambda it: _partial_moments(it, by, vec, dim), schema=T.StructType(by_fields + summary))
+        lambda it: _partial_moments(it, by, vec, dim, expand), schema=T.StructType(by_fields + summary))
     branch = T.StructField("_branch", T.IntegerType())
     partial = partial.withColumn("_branch", F.spark_partition_id() % MERGE_BRANCHES)
     merged = partial.groupBy(*by, "_branch").applyInPandas(_merge_moments, schema=T.StructType(by_fields + summary + [branch]))

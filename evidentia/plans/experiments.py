@@ -32,6 +32,7 @@ from evidentia.operators.categorical import dirichlet_evidence, independence_tes
 from evidentia.operators.changepoint import bucket_stats, change_point
 from evidentia.operators.crossval import cv_additive, cv_normal
 from evidentia.operators.dependence import pair_evidence, strongest_tree
+from evidentia.operators.forecast import decision_chances
 from evidentia.operators.moments import real_moments
 from evidentia.operators.pooling import categorical_pooling_test, normal_pooling_test, pooling_test
 from evidentia.operators.segments import differs, effect_groups
@@ -693,3 +694,8 @@ def trial_attribute_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _conversions(trials_of(spark, data_dir)).select(
         "experiment_id", "arm", F.col("converted").cast("string").alias("converted"), *[clean_text(F.col(c)).alias(c) for c in texts]).dropna()
     return strongest_tree(pair_evidence(t, "experiment_id", ["arm", "converted", *texts]), "experiment_id")
+
+
+def decision_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment: the chance that running it as long again would settle whether conversion differs between arms."""
+    return decision_chances(_conversion_stats(trials_of(spark, data_dir), KEYS), "experiment_id")

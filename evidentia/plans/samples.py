@@ -30,6 +30,7 @@ from evidentia.operators.linear import (
     subset_bayes_factors as subset_operator,
 )
 from evidentia.operators.logistic import logistic_evidence as logistic_operator
+from evidentia.operators.smooth import smooth_predictions
 from evidentia.sources.tables import read_table, run_dir, write_table
 from evidentia.sources.trials import finite
 
@@ -249,3 +250,10 @@ def curve_term_search(spark: SparkSession, data_dir: str, powers: int = 3, top:
     terms = {f if k == 1 else f"{f}^{k}": reduce(mul, [F.col(f)] * k) for k in range(1, powers + 1) for f in FEATURES}
     vectors = rows.select("dataset", F.array(*terms.values(), F.col("y")).alias("v"))
     return best_regressions(vector_moments(vectors, ["dataset"], "v", len(terms) + 1), ["dataset"], list(terms), top)
+
+
+def nonlinear_predictions(spark: SparkSession, data_dir: str, folds: int = 4) -> DataFrame:
+    """Per sample: y predicted by a smooth regression on the features, learnt from the dataset's other folds."""
+    rows = samples_of(spark, data_dir).filter(reduce(and_, [finite(F.col(c)) for c in FEATURES]))
+    rows = rows.withColumn("fold", F.pmod("sample_id", F.lit(folds)).cast("int"))
+    return smooth_predictions(rows, "sample_id", "dataset", "fold", folds, FEATURES, "y")
