@@ -104,8 +104,11 @@ def block_bounds(index: Index, edges: np.ndarray, terms: np.ndarray, at_once: in
     return out
 
 
-def retrieve(index: Index, texts: pa.Array) -> pd.DataFrame:
-    """Items that pass their threshold in a passage of a text: text (its place), item, score, question_overlap, answer_overlap."""
+def retrieve(index: Index, texts: pa.Array, at_once: int = 1 << 20) -> pd.DataFrame:
+    """Items that pass their threshold in a passage of a text: text (its place), item, score, question_overlap, answer_overlap.
+
+    About ``at_once`` postings and scores are held at a time.
+    """
     words = hashed_words(texts, PUNCTUATION)
     counts, n_terms, n_items = np.diff(words.first), len(index.terms), len(index.ids)
     keys, _, codes = distinct(words.hashes)
@@ -130,16 +133,19 @@ def retrieve(index: Index, texts: pa.Array) -> pd.DataFrame:
     near = np.flatnonzero(open_.any(axis=1))
     at, passage = expand(edges[begin[near]], edges[end[near] + 1])
     passage, of = np.divmod(np.unique(passage * n_terms + terms[at]), n_terms)
-    at, owner = expand(index.at[of], index.at[of + 1])
-    passage, item = passage[owner], index.items[at]
-    chosen = open_[near[passage], item // index.block_items]
-    passage, item, impact = passage[chosen], item[chosen], index.impacts[at[chosen]]
+    edge = np.searchsorted(passage, np.arange(len(near) + 1))
+    postings = np.concatenate([[0], np.cumsum(index.at[of + 1] - index.at[of])])[edge]
+    # Frequent words have long postings, so only some passages are scored at once.
+    part = (postings[1:] + n_items * np.arange(1, len(near) + 1)) // at_once
+    cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
     hits = []
-    rows = max((1 << 22) // n_items, 1)
-    for low in range(0, len(near), rows):
-        a, b = np.searchsorted(passage, (low, low + rows))
-        size = min(rows, len(near) - low)
-        score = np.bincount((passage[a:b] - low) * n_items + item[a:b], impact[a:b], size * n_items).reshape(size, n_items)
+    for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+        a, b = edge[low], edge[high]
+        at, owner = expand(index.at[of[a:b]], index.at[of[a:b] + 1])
+        row, item = passage[a:b][owner] - low, index.items[at]
+        chosen = open_[near[low + row], item // index.block_items]
+        cell = row[chosen] * n_items + item[chosen]
+        score = np.bincount(cell, index.impacts[at[chosen]], (high - low) * n_items).reshape(high - low, n_items)
         p, i = np.nonzero(score >= index.thresholds)
         hits += zip(near[low + p], i, score[p, i], strict=True)
     found = []

@@ -9,13 +9,16 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from evidentia.llm.decontamination import find_leaks
+from evidentia.llm.decontamination import build_index, find_leaks, retrieve
 from evidentia.llm.exact_dedup import exact_duplicates
 from evidentia.llm.language_model import load_pieces, score_texts
 from evidentia.llm.mixing import fit_budget, mix_sources, source_targets
@@ -24,6 +27,7 @@ from evidentia.llm.personal_data import find_personal_data
 from evidentia.llm.queries import fold, word_count
 from evidentia.llm.token_files import pack, read_token_files, unpack, write_token_files
 from evidentia.llm.toxicity import score_toxicity, train_toxicity
+from evidentia.llm.words import PUNCTUATION, hashed_words
 
 KIND = "doc_id long, text string, source string, key string, size string, n string, hash string, score string"
 SPACE = r"[\x20\x09-\x0D]+"
@@ -190,6 +194,23 @@ def test_leaks(spark):
     assert find_leaks(documents(spark, texts), table.limit(0)).count() == 0
 
 
+def test_search_holds_few_postings_of_frequent_words():
+    """1,000 items share 20 words, and every passage of the text has these."""
+    shared = " ".join(f"common{j}" for j in range(20))
+    items = pd.DataFrame({"item_id": range(1000), "text": [f"{shared} own{i}" for i in range(1000)]})
+    frequency = Counter(hashed_words(pa.array(items["text"]), PUNCTUATION).hashes.tolist())
+    index = build_index(items, frequency, 1000, 21, 21, 0.5)
+    text = pa.array([" ".join(items["text"])])
+    tracemalloc.start()
+    found = retrieve(index, text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(found["item"]) == set(range(1000)) and (found["question_overlap"] == 1).any()
+    assert peak < 100 << 20
+    parts = retrieve(index, text, at_once=1)
+    assert parts.equals(found)
+
+
 def test_toxicity_on_held_out_rows(spark):
     texts = [sentence(i, 40) + (" you Nitwit, " if i % 4 == 0 else " you there ") + sentence(-i, 10) for i in range(600)] + [None, ""]
     docs = documents(spark, texts)
