@@ -43,18 +43,21 @@ def _latest(versions: Column) -> Column:
 
 
 def signed_changes(batch: DataFrame, by: list[str]) -> DataFrame:
-    """Per touched trial: retract the receipt counted before this batch, add the current one, each under its own ``by``."""
-    now = batch.agg(F.max(F.array_max(F.transform("versions", lambda v: v["batch_ts"])))).first()[0]
-    before = F.filter("versions", lambda v: v["batch_ts"] < F.lit(now))
+    """Per touched trial: retract the receipt counted before this batch, add the current one, each under its own ``by``.
+
+    ``now`` is the time that receipts of this batch are tagged with.  Both changes
+    of a trial come from its one row, so the batch is read once.
+    """
+    before = F.filter("versions", lambda v: v["batch_ts"] < F.col("now"))
     t = batch.select(_latest(before).alias("old"), _latest(F.col("versions")).alias("new"))
     changed = t.filter(F.col("old").isNull() | (F.col("old.received_ts") != F.col("new.received_ts")))
-    retract = changed.filter(F.col("old.counted")).select(
-        *[F.col(f"old.{c}").alias(c) for c in by],
-        F.lit(-1).cast("long").alias("dn"), (-F.col("old.converted")).cast("long").alias("ds"))
-    add = changed.filter(F.col("new.counted")).select(
-        *[F.col(f"new.{c}").alias(c) for c in by],
-        F.lit(1).cast("long").alias("dn"), F.col("new.converted").cast("long").alias("ds"))
-    return retract.unionByName(add)
+
+    def change(receipt: str, sign: int) -> Column:
+        return F.struct(
+            *[F.col(f"{receipt}.{c}").alias(c) for c in [*by, "counted"]],
+            F.lit(sign).cast("long").alias("dn"), (F.lit(sign) * F.col(f"{receipt}.converted")).cast("long").alias("ds"))
+
+    return changed.select(F.inline(F.array(change("old", -1), change("new", 1)))).filter("counted").drop("counted")
 
 
 def fold_trials(spark: SparkSession, source: str, experiments_path: str, out_dir: str, by: list[str],
@@ -83,7 +86,7 @@ def fold_trials(spark: SparkSession, source: str, experiments_path: str, out_dir
             F.when(counted, F.col("converted")).otherwise(F.lit(0)).alias("converted"),
         ).alias("receipt"),
     )
-    per_trial = receipts.groupBy("trial_id").agg(F.collect_set("receipt").alias("versions"))
+    per_trial = receipts.groupBy("trial_id").agg(F.collect_set("receipt").alias("versions")).withColumn("now", F.current_timestamp())
     stats_path, report_path = f"{out_dir}/arm_stats", f"{out_dir}/readout"
 
     def fold(batch: DataFrame, batch_id: int) -> None:

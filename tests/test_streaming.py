@@ -17,7 +17,7 @@ from evidentia.plans.reference_sql import (
     INGEST_READINGS_STREAM,
 )
 from evidentia.streaming import readings as streams
-from evidentia.streaming.trials import decision_stream, readout_stream
+from evidentia.streaming.trials import decision_stream, readout_stream, signed_changes
 from tests.compare import assert_same, duck
 
 
@@ -164,3 +164,22 @@ def test_decisions_follow_corrections_across_restarts(spark, data_root, scratch,
     expected = duck(data_dir, f"SELECT * FROM ({FIRST_DECISIVE_DAY}) WHERE decided_day IS NOT NULL")
     assert len(final)
     assert_same(final, expected, ["experiment_id"], 1e-6, 1e-6)
+
+
+def test_changes_of_a_batch_come_from_one_scan(spark, scratch):
+    """New, corrected, outdated, withdrawn and never counted trials, all made up for the test."""
+    receipt = "struct<received_ts:timestamp,batch_ts:timestamp,arm:string,counted:boolean,converted:int>"
+    day = [pd.Timestamp(f"2026-03-0{d}").to_pydatetime() for d in range(1, 6)]
+    first, now = day[3], day[4]
+    trials = [
+        (1, [(day[0], now, "a", True, 1)]),
+        (2, [(day[0], first, "a", True, 0), (day[1], now, "b", True, 1)]),
+        (3, [(day[1], first, "a", True, 1), (day[0], now, "b", True, 1)]),
+        (4, [(day[0], first, "b", True, 1), (day[1], now, None, False, 0)]),
+        (5, [(day[0], now, None, False, 0)]),
+    ]
+    path = f"{scratch}/batch"
+    spark.createDataFrame([(*t, now) for t in trials], f"trial_id long, versions array<{receipt}>, now timestamp").write.parquet(path)
+    changes = signed_changes(spark.read.parquet(path), ["arm"])
+    assert sorted(tuple(r) for r in changes.collect()) == [("a", -1, 0), ("a", 1, 1), ("b", -1, -1), ("b", 1, 1)]
+    assert changes._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
