trial_attribute_tree: count pairs of values once, without joins

Symptom: the search for linked attributes shuffles far more than it reads, and cleans the trials twice.
Evidence: on 1.5 million trials (43 MB) it wrote 135 MB of shuffle and read 243 MB; the counts of pairs were joined with themselves, with 49 exchanges and 21 broadcasts in the plan, and picking each trial's latest receipt ran twice.
Fix: sums over one side of the counted pairs (grouping sets) give the other side's own counts, and a window gives the number of values, so the counts are used once and only the planned arms are broadcast.
Effect: at 1 GB of input CPU 501 -> 350 s, shuffle 0.91 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 539 -> 273 MB; at 6 GB of input CPU 1763 -> 1082 s, shuffle 5.59 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 568 -> 318 s, shuffle 0.91 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from itertools import combinations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evidentia.functions.evidence import dirichlet_term, dirichlet_total
@@ -16,31 +16,30 @@ def pair_evidence(rows: DataFrame, by: str, attributes: list[str]) -> DataFrame:
     """Log Bayes factor that two attributes depend on each other, for every pair in each group.
 
     ``attributes`` hold text without nulls.  Returns by, attribute_a, attribute_b, n
-    and log_bf.  One pass counts all pairs of values; an attribute paired with
-    itself gives its own counts.  Attributes with a single value are left out.
+    and log_bf.  One pass counts all pairs of values; summed over one side, these
+    give the other side's own counts, so ``rows`` are read once and never joined.
+    Attributes with a single value are left out, and so are rows without a group.
     """
-    names = sorted(attributes)
-    pairs = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).alias("x"), F.col(b).alias("y")) for a, b in [*combinations(names, 2), *zip(names, names)]]
+    pairs = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).alias("x"), F.col(b).alias("y")) for a, b in combinations(sorted(attributes), 2)]
     # Equal rows are counted first, so that few are copied for each pair.
-    cells = rows.groupBy(by, *names).agg(F.count("*").alias("_rows"))
-    counts = cells.select(by, "_rows", F.explode(F.array(*pairs)).alias("_pair")).groupBy(by, "_pair").agg(F.sum("_rows").alias("c")).select(by, "_pair.*", "c")
-    single = counts.filter("a = b").groupBy(by, "a").agg(F.count("*").alias("levels")).filter("levels > 1")
-    left = single.withColumnRenamed("levels", "r")
-    right = single.select(by, F.col("a").alias("b"), F.col("levels").alias("k"))
-    joint = (counts.filter("a <> b").groupBy(by, "a", "b").agg(F.sum("c").alias("n"), F.sum(dirichlet_term("c")).alias("terms"))
-             .join(left, [by, "a"]).join(right, [by, "b"]))
-
-    def margin(own: str, levels: str, other: str) -> DataFrame:
-        """Evidence of one side alone; each of its values weighs as many prior counts as the other side has values."""
-        values = counts.filter("a = b").select(by, F.col("a").alias(own), "c")
-        weight = F.col(other).cast("double")
-        terms = values.join(joint.select(by, "a", "b", "n", "r", "k"), [by, own])
-        return terms.groupBy(by, "a", "b").agg(
-            (F.sum(lgamma(weight + F.col("c")) - lgamma(weight)) + F.first(lgamma(F.col(levels) * weight) - lgamma(F.col(levels) * weight + F.col("n")))).alias(f"of_{own}"))
-
-    both = joint.join(margin("a", "r", "k"), [by, "a", "b"]).join(margin("b", "k", "r"), [by, "a", "b"])
-    log_bf = dirichlet_total("n", F.col("r") * F.col("k"), term_sum="terms") - F.col("of_a") - F.col("of_b")
-    return both.select(by, F.col("a").alias("attribute_a"), F.col("b").alias("attribute_b"), "n", log_bf.alias("log_bf"))
+    cells = rows.filter(F.col(by).isNotNull()).groupBy(by, *sorted(attributes)).agg(F.count("*").alias("_rows"))
+    # A single attribute has no pairs; its empty list needs a type.
+    copies = F.array(*pairs) if pairs else F.array().cast("array<struct<a:string,b:string,x:string,y:string>>")
+    pair = [by, "a", "b"]
+    counts = cells.select(by, "_rows", F.inline(copies)).groupBy(*pair, "x", "y").agg(F.sum("_rows").alias("c"))
+    sums = counts.groupingSets([[*pair, "x", "y"], [*pair, "x"], [*pair, "y"]], *pair, "x", "y").agg(
+        F.sum("c").alias("c"), F.grouping("y").alias("only_x"), F.grouping("x").alias("only_y"))
+
+    in_pair = Window.partitionBy(*pair)
+    levels = sums.withColumn("r", F.sum("only_x").over(in_pair)).withColumn("k", F.sum("only_y").over(in_pair)).filter("r > 1 and k > 1")
+    # Each value of one side alone weighs as many prior counts as the other side has values.
+    weight = F.when(F.col("only_x") == 1, F.col("k")).otherwise(F.col("r")).cast("double")
+    joint = F.col("only_x") + F.col("only_y") == 0
+    term = F.when(joint, dirichlet_term("c")).otherwise(lgamma(weight) - lgamma(weight + F.col("c")))
+    links = levels.groupBy(*pair, "r", "k").agg(F.sum(F.when(joint, F.col("c"))).alias("n"), F.sum(term).alias("terms"))
+    # Both sides alone and the pairs have the same total prior count, r * k.
+    log_bf = F.col("terms") - dirichlet_total("n", F.col("r") * F.col("k"))
+    return links.select(by, F.col("a").alias("attribute_a"), F.col("b").alias("attribute_b"), "n", log_bf.alias("log_bf"))
 
 
 def strongest_tree(links: DataFrame, by: str) -> DataFrame:

@@ -43,6 +43,21 @@ def test_a_planted_tree_is_recovered(spark):
     assert {(r["attribute_a"], r["attribute_b"]): r["log_bf"] for r in got} == pytest.approx(plain_tree(rows, list("abcdef")))
 
 
+def test_rows_are_read_once_whatever_they_lack(spark, scratch):
+    """A missing text counts as a value, a missing group leaves the row out, a single attribute has no links."""
+    rows = [("g", "u", "v"), ("g", "u", "v"), ("g", None, "w"), ("g", "x", "w"), (None, "u", "v"), (None, "x", "w"), ("h", "u", "v"), ("h", "u", "w")]
+    spark.createDataFrame(rows, "g string, a string, b string").write.parquet(f"{scratch}/rows")
+    stored = spark.read.parquet(f"{scratch}/rows")
+    links = pair_evidence(stored, "g", ["a", "b"])
+    got = [tuple(r) for r in links.collect()]
+    want = dirichlet([2, 1, 1], 1, 6) - dirichlet([2, 1, 1], 2, 3) - dirichlet([2, 2], 3, 2)
+    assert got == [("g", "a", "b", 4, pytest.approx(want))]
+    assert pair_evidence(stored, "g", ["a"]).collect() == []
+    plan = links._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 1
+    assert "Join" not in plan
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_job_on_trials(spark, data_root, scale):
     folder, texts = os.path.join(data_root, scale), ["device", "channel", "country", "segment"]
