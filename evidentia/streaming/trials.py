@@ -55,7 +55,7 @@ def signed_changes(batch: DataFrame, by: list[str]) -> DataFrame:
     def change(receipt: str, sign: int) -> Column:
         return F.struct(
             *[F.col(f"{receipt}.{c}").alias(c) for c in [*by, "counted"]],
-            F.lit(sign).cast("long").alias("dn"), (F.lit(sign) * F.col(f"{receipt}.converted")).cast("long").alias("ds"))
+            F.lit(sign).cast("long").alias("n"), (F.lit(sign) * F.col(f"{receipt}.converted")).cast("long").alias("conversions"))
 
     return changed.select(F.inline(F.array(change("old", -1), change("new", 1)))).filter("counted").drop("counted")
 
@@ -90,20 +90,15 @@ def fold_trials(spark: SparkSession, source: str, experiments_path: str, out_dir
     stats_path, report_path = f"{out_dir}/arm_stats", f"{out_dir}/readout"
 
     def fold(batch: DataFrame, batch_id: int) -> None:
+        # One action takes in the batch, so nothing of it is cached or computed again.
         session = batch.sparkSession
-        batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            delta = signed_changes(batch, by).groupBy(*by).agg(F.sum("dn").alias("n"), F.sum("ds").alias("conversions"))
-            previous = _versions_before(session, stats_path, batch_id)
-            if previous is not None:
-                base = session.read.schema(delta.schema).parquet(f"{stats_path}/batch_id={previous}")
-                delta = base.unionByName(delta).groupBy(*by).agg(F.sum("n").alias("n"), F.sum("conversions").alias("conversions"))
-            current = write_table(delta.filter(F.col("n") > 0), f"{stats_path}/batch_id={batch_id}")
-            write_table(report(current), f"{report_path}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        stats = signed_changes(batch, by)
+        previous = _versions_before(session, stats_path, batch_id)
+        if previous is not None:
+            stats = stats.unionByName(session.read.schema(stats.schema).parquet(f"{stats_path}/batch_id={previous}"))
+        stats = stats.groupBy(*by).agg(F.sum("n").alias("n"), F.sum("conversions").alias("conversions"))
+        current = write_table(stats.filter(F.col("n") > 0), f"{stats_path}/batch_id={batch_id}")
+        write_table(report(current), f"{report_path}/batch_id={batch_id}")
 
     q = (per_trial.writeStream.outputMode("update").foreachBatch(fold)
          .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start())

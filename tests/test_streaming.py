@@ -17,7 +17,7 @@ from evidentia.plans.reference_sql import (
     INGEST_READINGS_STREAM,
 )
 from evidentia.streaming import readings as streams
-from evidentia.streaming.trials import decision_stream, readout_stream, signed_changes
+from evidentia.streaming.trials import decision_stream, fold_trials, readout_stream, signed_changes
 from tests.compare import assert_same, duck
 
 
@@ -183,3 +183,29 @@ def test_changes_of_a_batch_come_from_one_scan(spark, scratch):
     changes = signed_changes(spark.read.parquet(path), ["arm"])
     assert sorted(tuple(r) for r in changes.collect()) == [("a", -1, 0), ("a", 1, 1), ("b", -1, -1), ("b", 1, 1)]
     assert changes._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
+def test_trials_are_folded_without_a_cached_copy(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    before, during = len(spark.sparkContext._jsc.getPersistentRDDs()), []
+
+    def report(arms):
+        during.append(len(spark.sparkContext._jsc.getPersistentRDDs()))
+        return arms
+
+    trials, experiments = (os.path.join(data_dir, f"{name}.parquet") for name in ("trials", "experiments"))
+    got = fold_trials(spark, trials, experiments, f"{scratch}/out", ["experiment_id", "arm"], report).toPandas()
+    want = duck(data_dir, EXPERIMENT_READOUT)[["experiment_id", "arm", "n", "conversions"]]
+    assert_same(got, want, ["experiment_id", "arm"], 0, 0)
+    assert during == [before]
+
+
+def test_batches_of_copies_or_no_trials_change_nothing(spark, data_root, scratch):
+    data_dir, live = os.path.join(data_root, "sf0.001"), f"{scratch}/live"
+    os.makedirs(live)
+    trials, experiments = (os.path.join(data_dir, f"{name}.parquet") for name in ("trials", "experiments"))
+    table = pq.read_table(trials)
+    for name, rows in {"a": table, "b": table, "c": table.slice(0, 0)}.items():
+        pq.write_table(rows, f"{live}/{name}.parquet")
+        final = readout_stream(spark, live, experiments, f"{scratch}/out").toPandas()
+        assert_same(final, duck(data_dir, EXPERIMENT_READOUT), ["experiment_id", "arm"], 1e-6, 1e-6)
